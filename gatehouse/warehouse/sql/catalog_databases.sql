@@ -1,0 +1,4 @@
+SELECT 'browse_people' AS database_name, 2::BIGINT AS table_count,
+       (SELECT count(*) FROM accounts) + (SELECT count(*) FROM scores) AS row_count
+UNION ALL SELECT 'browse_facts', 1, count(*) FROM daily_facts
+UNION ALL SELECT 'browse_empty', 0, 0
