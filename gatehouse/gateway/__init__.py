@@ -1,0 +1,6 @@
+"""Jobs on what the REST gateway leaves behind: settings, responses, sessions and statements.
+
+These tables repeat rows. A job first reduces each row to its id and the few values it needs, and
+only then calls ``distinct``, so raw bodies and whole logs stay out of the shuffle. Where only a
+first or last row matters, repeats change nothing and that step is left out.
+"""

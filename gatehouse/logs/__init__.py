@@ -1,0 +1 @@
+"""Jobs on session logs and application logs: reading them, and finding out why sessions fail."""

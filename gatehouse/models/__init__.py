@@ -1,0 +1 @@
+"""Models that learn from past connections and statements, trained and applied with Spark ML."""

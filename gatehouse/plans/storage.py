@@ -27,13 +27,13 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._files.getFileStatus(self._path).isDirectory()
-
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        return self._files.getContentSummary(self._path).getFileCount()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

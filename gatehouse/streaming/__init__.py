@@ -1,0 +1,7 @@
+"""Tables that Structured Streaming keeps current.
+
+Rows reach these feeds weeks late and more than once, and each must still count exactly once.
+A watermark would drop them, and stream state without one would grow for ever. The streams are
+therefore stateless: each batch is reduced and merged into a stored table, which a restart, a
+resized cluster or a batch query can all pick up as it is.
+"""

@@ -16,6 +16,9 @@ from gatehouse.sources.dataset import SCHEMAS, load
 from gatehouse.sources.local import collect
 from gatehouse.sources.stored import Load, StoredTable
 
+# A count and a mean in a form that can be added up.
+TALLY_SCHEMA = "total bigint, measured bigint, measure_sum double"
+
 
 def current_facts(spark: SparkSession, path: str) -> StoredTable:
     """The stored table that holds the highest revision of each fact, whatever the load order."""
@@ -44,6 +47,25 @@ def facts_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
     return table.read()
 
 
+def row_tally() -> list[Column]:
+    """The tally of a single fact row."""
+    return [
+        F.lit(1).alias("total"),
+        F.col("measure").isNotNull().cast("int").alias("measured"),
+        F.col("measure").alias("measure_sum"),
+    ]
+
+
+def added_tallies() -> dict[str, Column]:
+    """The aggregates that add tallies up."""
+    return {name: F.sum(name) for name in ("total", "measured", "measure_sum")}
+
+
+def tally_mean() -> Column:
+    """The mean measure in a tally; null if it counted none."""
+    return F.try_divide("measure_sum", "measured").alias("mean_value")
+
+
 class DailySummary:
     """A stored count and mean per day and group, refreshed from new loads alone.
 
@@ -51,9 +73,7 @@ class DailySummary:
     without reading that day's facts again. Days that a load does not touch keep their figures.
     """
 
-    SCHEMA = """
-        fact_date date, group_key string, total bigint, measured bigint, measure_sum double,
-        last_loaded_at timestamp_ntz"""
+    SCHEMA = f"fact_date date, group_key string, {TALLY_SCHEMA}, last_loaded_at timestamp_ntz"
     KEYS = ("fact_date", "group_key")
 
     def __init__(self, spark: SparkSession, path: str):
@@ -61,22 +81,14 @@ class DailySummary:
 
     def refresh(self, facts: DataFrame, delivery: Load) -> bool:
         """Add a load's facts. Returns False, and adds nothing, if the load is already counted."""
-        contributions = facts.select(
-            *self.KEYS,
-            F.lit(1).alias("total"),
-            F.col("measure").isNotNull().cast("int").alias("measured"),
-            F.col("measure").alias("measure_sum"),
-            F.col("loaded_at").alias("last_loaded_at"),
-        )
-        return self.table.merge(contributions, delivery)
+        tallies = facts.select(*self.KEYS, *row_tally(), F.col("loaded_at").alias("last_loaded_at"))
+        return self.table.merge(tallies, delivery)
 
     def read(self) -> DataFrame:
-        mean = F.try_divide("measure_sum", "measured").alias("mean_value")
-        return self.table.read().select(*self.KEYS, "total", mean, "last_loaded_at")
+        return self.table.read().select(*self.KEYS, "total", tally_mean(), "last_loaded_at")
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
-        sums = {name: F.sum(name) for name in ("total", "measured", "measure_sum")}
-        return summarize(rows, self.KEYS, **sums, last_loaded_at=F.max("last_loaded_at"))
+        return summarize(rows, self.KEYS, **added_tallies(), last_loaded_at=F.max("last_loaded_at"))
 
 
 @job
