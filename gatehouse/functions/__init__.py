@@ -1,7 +1,7 @@
 """Column functions. All are built-in Spark expressions; none calls back into Python."""
 
 from gatehouse.functions.columns import as_column, as_names, named, quote
-from gatehouse.functions.numbers import bucket, is_finite, length_or_zero, widen
+from gatehouse.functions.numbers import bucket, is_finite, is_one_of, length_or_zero, widen
 from gatehouse.functions.text import (
     concat_text,
     contains_any,
@@ -30,6 +30,7 @@ __all__ = [
     "hour_start",
     "is_finite",
     "is_missing",
+    "is_one_of",
     "iso_date",
     "length_or_zero",
     "mask_digits",

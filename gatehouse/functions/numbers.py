@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gatehouse.functions.columns import as_column
+from gatehouse.functions.columns import as_column, quote
 
 
 def widen(value: Column | str) -> Column:
@@ -26,6 +28,12 @@ def is_finite(value: Column | str) -> Column:
     return (number > float("-inf")) & (number < float("inf"))
 
 
+def is_one_of(name: str, numbers: Iterable[int]) -> Column:
+    """Whether a column holds one of many integers. ``isin`` would send them to Spark one by one."""
+    listed = ", ".join(f"{number:d}" for number in sorted(numbers))
+    return F.expr(f"{quote(name)} IN ({listed})") if listed else F.lit(False)
+
+
 def length_or_zero(array: Column | str) -> Column:
     """The length of an array, counting a null array as empty."""
     return F.coalesce(F.array_size(array), F.lit(0))

@@ -54,14 +54,19 @@ def request_kind() -> Column:
     return F.coalesce(*(F.when(is_request(kind), kind) for kind in REQUESTS), F.lit("other"))
 
 
+def _number_in_path(lead: str) -> Column:
+    digits = F.regexp_extract("url_path", rf"\A{lead}(-?[0-9]+)", 1)
+    return F.nullif(digits, F.lit("")).try_cast("bigint")
+
+
 def path_session() -> Column:
     """The session id in a request's path, if it has one."""
-    return F.split_part("url_path", F.lit("/"), F.lit(3)).try_cast("bigint")
+    return _number_in_path("/sessions/")
 
 
 def path_statement() -> Column:
     """The statement number in a request's path, if it has one."""
-    return F.split_part("url_path", F.lit("/"), F.lit(5)).try_cast("bigint")
+    return _number_in_path("/sessions/[0-9]+/statements/")
 
 
 def session_path(session_id: Column | str, suffix: str = "") -> Column:

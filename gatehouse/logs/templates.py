@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.functions import mask_digits
+from gatehouse.functions import mask_digits, widen
 from gatehouse.logs.format import PROBLEM_LEAD
 from gatehouse.logs.session_logs import session_lines
 from gatehouse.operators.joins import balanced_join
@@ -17,14 +17,16 @@ from gatehouse.sources.dataset import load
 
 WILDCARD = "<*>"
 
+# A word that is a parameter on sight: it is quoted, or holds a digit or a slash.
+_OBVIOUS_PARAMETER = r"""(?<!\S)(?:'[^']*+'|"[^"]*+"|[^\s0-9/]*+[0-9/])\S*+"""
+
 # A word can be learned as a parameter only if this many fixed words remain beside it.
 _MIN_FIXED_WORDS = 2
 
 
 def line_shape(text: Column | str) -> Column:
-    """A line's words, with a wildcard for each that holds a digit or a slash: ids, times, paths."""
-    words = F.trim(F.regexp_replace(text, r"\s{2,}|[^\S ]", " "))
-    return F.regexp_replace(words, r"(?<![^ ])[^ 0-9/]*+[0-9/][^ ]*+", WILDCARD)
+    """A line with a wildcard for each of its ids, numbers, times, paths and quoted values."""
+    return F.regexp_replace(text, _OBVIOUS_PARAMETER, WILDCARD)
 
 
 def learn_templates(shapes: DataFrame, min_variants: int = 4) -> DataFrame:
@@ -35,7 +37,7 @@ def learn_templates(shapes: DataFrame, min_variants: int = 4) -> DataFrame:
     has a wildcard there already. That can make further templates differ in one place only, so
     it is repeated until nothing changes.
     """
-    labelled = shapes.withColumn("template", F.col("shape"))
+    labelled = shapes.withColumn("template", F.trim(F.regexp_replace("shape", r"\s+", " ")))
     while True:
         changes = materialize(_generalize(labelled.select("template").distinct(), min_variants))
         if changes.isEmpty():
@@ -44,44 +46,51 @@ def learn_templates(shapes: DataFrame, min_variants: int = 4) -> DataFrame:
         labelled = joined.withColumn("template", F.coalesce("general", "template")).drop("general")
 
 
-def _generalize(templates: DataFrame, min_variants: int) -> DataFrame:
-    """``(template, general)`` for each template in which a new parameter is found.
+def _slots(templates: DataFrame) -> DataFrame:
+    """One row per word that could be a parameter, with ``context``: a hash of all other words.
 
-    Templates that differ in one position are found by grouping, never by comparing pairs. The
-    group key is a hash of all other words, which one XOR takes out of the whole line's hash.
+    A line's hash is the XOR of its words' hashes, so one more XOR takes a word out again and the
+    work stays linear in the length of the line.
     """
     words = F.split("template", " ")
-    word_hashes = F.transform(words, lambda word, position: F.xxhash64(word, position))
-    known = templates.withColumn("id", F.xxhash64("template"))
-    slots = (
-        known.where(F.array_size(F.array_remove(words, WILDCARD)) >= _MIN_FIXED_WORDS)
-        .select(
-            "id",
-            words.alias("words"),
-            (F.array_size(F.array_remove(words, WILDCARD)) > _MIN_FIXED_WORDS).alias("has_spare"),
-            F.aggregate(word_hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)).alias("all"),
-        )
-        .select("id", "has_spare", "all", F.posexplode("words").alias("position", "word"))
-        .where(F.col("has_spare") | (F.col("word") == WILDCARD))
+    hashes = F.transform(words, lambda word, position: F.xxhash64(word, position))
+    lines = templates.select(
+        "id",
+        words.alias("words"),
+        F.array_size(F.array_remove(words, WILDCARD)).alias("fixed"),
+        F.aggregate(hashes, widen(F.lit(0)), lambda a, b: a.bitwiseXOR(b)).alias("line_hash"),
+    )
+    is_wild = F.col("word") == WILDCARD
+    return (
+        lines.select("id", "fixed", "line_hash", F.posexplode("words").alias("position", "word"))
+        .where(F.col("fixed") - (~is_wild).cast("int") >= _MIN_FIXED_WORDS)
         .select(
             "id",
             "position",
-            (F.col("word") == WILDCARD).alias("is_wild"),
-            F.col("all").bitwiseXOR(F.xxhash64("word", "position")).alias("context"),
+            is_wild.alias("is_wild"),
+            F.col("line_hash").bitwiseXOR(F.xxhash64("word", "position")).alias("context"),
         )
     )
-    parameters = summarize(
-        slots, ["context", "position"], variants=F.count("*"), any_wild=F.bool_or("is_wild")
-    ).where(F.col("variants") >= F.when(F.col("any_wild"), 2).otherwise(min_variants))
-    learned = balanced_join(
-        slots.where(~F.col("is_wild")), parameters, ["context", "position"], "left_semi"
-    )
-    masked = F.transform(
-        words, lambda word, at: F.when(F.array_contains("positions", at), WILDCARD).otherwise(word)
-    )
-    return known.join(summarize(learned, "id", positions=F.collect_set("position")), "id").select(
-        "template", F.array_join(masked, " ").alias("general")
-    )
+
+
+def _generalize(templates: DataFrame, min_variants: int) -> DataFrame:
+    """``(template, general)`` for each template in which a new parameter is found.
+
+    Templates that differ in one position are found by grouping, never by comparing pairs.
+    """
+    known = templates.withColumn("id", F.xxhash64("template"))
+    slots, place = _slots(known), ["context", "position"]
+    variety = summarize(slots, place, variants=F.count("*"), any_wild=F.bool_or("is_wild"))
+    needed = F.when(F.col("any_wild"), 2).otherwise(min_variants)
+    parameters = variety.where(F.col("variants") >= needed)
+    learned = balanced_join(slots.where(~F.col("is_wild")), parameters, place, "left_semi")
+
+    def mask(word: Column, position: Column) -> Column:
+        return F.when(F.array_contains("positions", position), WILDCARD).otherwise(word)
+
+    general = F.array_join(F.transform(F.split("template", " "), mask), " ")
+    positions = summarize(learned, "id", positions=F.collect_set("position"))
+    return known.join(positions, "id").select("template", general.alias("general"))
 
 
 def count_templates(sessions: DataFrame, app_logs: DataFrame, rare_share: float) -> DataFrame:
@@ -102,7 +111,7 @@ def count_templates(sessions: DataFrame, app_logs: DataFrame, rare_share: float)
             session_line_count=F.count_if("in_session"),
             example=F.min("line_text"),
         )
-    ).where(F.col("shape") != "")
+    ).where(F.col("shape").rlike(r"\S"))
     templates = summarize(
         learn_templates(shapes),
         "template",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.functions import matches, named
+from gatehouse.functions import is_missing, matches, named
 from gatehouse.functions.times import CLOCK_TIME, ISO_DATE
 
 _INTEGER = "[+-]?[0-9]+"
@@ -19,30 +19,31 @@ _SPELLINGS = {
     "timestamp_ntz": rf"{ISO_DATE}[T ]{CLOCK_TIME}(?:\.[0-9]{{1,6}})?",
     "boolean": "true|false|TRUE|FALSE",
 }
-_NUMBERS = ("bigint", "decimal(38,0)", "double")
+_TYPES = (*_SPELLINGS, "string")
+_NUMBERS = {"bigint", "decimal(38,0)", "double"}
 
 
 def infer_types(text_rows: DataFrame) -> DataFrame:
     """Give each text column the narrowest type that fits all its non-empty values.
 
     Values must be spelled exactly: codes such as ``12d`` or `` 7``, which Spark's own inference
-    reads as numbers, stay text. One aggregation finds the few types that occur in each column.
+    reads as numbers, stay text. One aggregation finds the types that occur in each column.
     """
     columns = [named(name) for name in text_rows.columns]
-    found = text_rows.select(*(F.collect_set(_narrowest_type(column)) for column in columns)).first()
-    typed = (column.try_cast(_common_type(set(types))) for column, types in zip(columns, found))
+    found = text_rows.select(*(F.bit_or(_type_bit(column)) for column in columns)).first()
+    typed = (column.try_cast(_common_type(bits or 0)) for column, bits in zip(columns, found))
     return text_rows.select(*typed).toDF(*text_rows.columns)
 
 
-def _narrowest_type(text: Column) -> Column:
-    chosen = F.when(text.isNull() | (text == ""), None)
-    for type_name, spelling in _SPELLINGS.items():
-        fits = matches(text, spelling) & text.try_cast(type_name).isNotNull()
-        chosen = chosen.when(fits, type_name)
-    return chosen.otherwise("string")
+def _type_bit(text: Column) -> Column:
+    """The bit that stands for a value's narrowest type; none for an empty value."""
+    bit = F.when(is_missing(text), 0)
+    for place, (type_name, spelling) in enumerate(_SPELLINGS.items()):
+        bit = bit.when(matches(text, spelling) & text.try_cast(type_name).isNotNull(), 1 << place)
+    return bit.otherwise(1 << _TYPES.index("string"))
 
 
-def _common_type(types: set[str]) -> str:
-    if types and types.issubset(_NUMBERS):
-        return max(types, key=_NUMBERS.index)
-    return types.pop() if len(types) == 1 else "string"
+def _common_type(bits: int) -> str:
+    types = [name for place, name in enumerate(_TYPES) if bits >> place & 1]
+    agree = len(types) == 1 or (types and _NUMBERS.issuperset(types))
+    return types[-1] if agree else "string"

@@ -18,7 +18,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from gatehouse.functions import as_column, matches
+from gatehouse.functions import as_column, is_missing, matches
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_payload"
@@ -27,7 +27,7 @@ _NON_STRING_JSON = r"true|false|-?[0-9][0-9.eE+-]*+|(?s)\{.*\}|\[.*\]"
 
 def is_empty_payload(text: Column | str) -> Column:
     """Whether a payload is null, empty or only line feeds. Never null itself."""
-    return as_column(text).isNull() | (F.btrim(text, F.lit("\n")) == "")
+    return is_missing(text) | (as_column(text).startswith("\n") & matches(text, r"\n++"))
 
 
 def encode_json(members: Mapping[str, Column | str]) -> Column:

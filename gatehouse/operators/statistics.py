@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,25 +21,30 @@ _SKETCH_MERGE_GROUPS = 512
 def profile(rows: DataFrame) -> DataFrame:
     """One row per column: its nulls, its exact distinct values, and the range and mean of numbers.
 
-    The table is scanned once. Each task removes its own repeats before values are shuffled.
+    Each column is read and counted on its own. On a columnar table that reads the same bytes as
+    one scan, and is several times faster than one aggregation with many distinct counts, which
+    widens every value to a whole row. Materialize any other input first.
     """
-    return rows.agg(F.array(*map(_profile_column, rows.schema)).alias("all")).select(F.inline("all"))
+    return reduce(DataFrame.union, (_profile_column(rows, field) for field in rows.schema))
 
 
-def _profile_column(field: StructField) -> Column:
-    value = named(field.name)
-    comparable = F.sort_array(F.map_entries(value)) if isinstance(field.dataType, MapType) else value
-    is_number = isinstance(field.dataType, NumericType)
-    figures = {"min_value": F.min, "max_value": F.max, "mean_value": F.avg}
-    return F.struct(
+def _profile_column(rows: DataFrame, field: StructField) -> DataFrame:
+    column = named(field.name)
+    if isinstance(field.dataType, MapType):
+        column = F.sort_array(F.map_entries(column))
+    counted = summarize(rows.select(column.alias("value")), "value", times=F.count("*"))
+
+    value, times = F.col("value"), F.col("times")
+    number = (value if isinstance(field.dataType, NumericType) else F.lit(None)).cast("double")
+    filled = F.sum(F.when(value.isNotNull(), times))
+    return counted.select(
         F.lit(field.name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        F.count_if(value.isNull()).alias("null_count"),
-        F.count_distinct(comparable).alias("distinct_count"),
-        *(
-            (figure(value) if is_number else F.lit(None)).cast("double").alias(name)
-            for name, figure in figures.items()
-        ),
+        F.zeroifnull(F.sum(times)).alias("row_count"),
+        F.zeroifnull(F.sum(F.when(value.isNull(), times))).alias("null_count"),
+        F.count(value).alias("distinct_count"),
+        F.min(number).alias("min_value"),
+        F.max(number).alias("max_value"),
+        (F.sum(number * times) / filled).alias("mean_value"),
     )
 
 

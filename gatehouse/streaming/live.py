@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gatehouse.functions import is_one_of
 from gatehouse.sources.local import collect
 from gatehouse.sources.stored import Load, StoredTable
 
@@ -87,7 +88,7 @@ class Ledger(StoredTable):
         """The stored rows within ``reach`` zones of any row of the batch."""
         touched = collect(batch.select("zone").distinct())
         zones = {zone + offset for (zone,) in touched for offset in range(-reach, reach + 1)}
-        return self.read().where(F.col("zone").isin(sorted(zones)))
+        return self.read().where(is_one_of("zone", zones))
 
     @contextmanager
     def admit(self, batch: DataFrame, identity: Sequence[str], load: Load) -> Iterator[DataFrame]:

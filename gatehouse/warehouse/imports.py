@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from gatehouse.functions import is_missing, iso_date, matches, named
 from gatehouse.plans.workspace import output_folder, scratch_folder
@@ -52,8 +52,10 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     split by the declared schema, because the quarantine needs the raw text of lines that have
     the right shape but a bad value.
     """
-    files = spark.read.schema("line string, file_id bigint").text(str(folder), lineSep="\n")
-    line = F.col("line")
+    # A folder without deliveries has no file_id column to discover, and `to` supplies it.
+    columns = StructType.fromDDL("value string, file_id bigint")
+    files = spark.read.text(str(folder), lineSep="\n").to(columns)
+    line = F.col("value")
     records = files.where((F.trim(line) != "") & (line != ",".join(DELIVERY_FIELDS)))
     schema = ", ".join(f"{name} string" for name in (*DELIVERY_FIELDS, "misshapen"))
     options = CSV_DIALECT | {"columnNameOfCorruptRecord": "misshapen"}

@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 
 from gatehouse import build_session
+from gatehouse.operators.windows import MIN_BLOCK_ROWS_SETTING
+from gatehouse.sources.stored import SMALL_PART_SETTING
+from tests.awkward_data import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +52,29 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def like_a_cluster(configure):
+    """Make small tables take the paths of large ones, in a session with other defaults."""
+    configure(
+        {
+            MIN_BLOCK_ROWS_SETTING: "1",
+            SMALL_PART_SETTING: "0",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.files.openCostInBytes": "0",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.ansi.enabled": "false",
+        }
+    )
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
