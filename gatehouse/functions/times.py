@@ -19,6 +19,12 @@ from gatehouse.functions.text import matches
 ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK_TIME = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
+# Options for Spark's CSV and JSON writers, which otherwise stop at milliseconds.
+EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def iso_date(text: Column | str) -> Column:
     """The date that text spells exactly as ``yyyy-MM-dd``; null for any other text."""
@@ -28,15 +34,15 @@ def iso_date(text: Column | str) -> Column:
 def on_or_after(value: Column | str, value_type: DataType, cutoff: str) -> Column:
     """Whether a date, timestamp or ISO text is on or after the ISO date ``cutoff``.
 
-    The result is null for nulls and for text that is not a date. The cutoff is converted, not
-    the column, so the comparison can skip files and partitions.
+    The result is null for nulls and for text that is not a date. Dates and timestamps are
+    compared as they are stored, so the comparison can skip files and partitions.
     """
     if not re.fullmatch(ISO_DATE, cutoff):
         raise ValueError(f"cutoff must have the form yyyy-MM-dd, got {cutoff!r}")
     day = F.lit(date.fromisoformat(cutoff).isoformat())
     column = as_column(value)
     if isinstance(value_type, StringType):
-        return F.when(iso_date(column).isNotNull(), column >= day)
+        return iso_date(column) >= day.cast("date")
     if isinstance(value_type, (DateType, TimestampType, TimestampNTZType)):
         return column >= day.cast(value_type)
     raise TypeError(f"cannot compare {value_type.simpleString()} with a date")

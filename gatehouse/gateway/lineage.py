@@ -72,10 +72,10 @@ def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_tables(statements: DataFrame) -> DataFrame:
     """Each linked table with its group's least name and size."""
-    members = rename(connected_groups(derivations(statements)), table_name="node", group_name="root")
-    sizes = summarize(members, "group_name", group_size=F.count("*") + 1)
-    namesakes = sizes.withColumn("table_name", F.col("group_name"))
-    return balanced_join(members, sizes, "group_name").unionByName(namesakes)
+    groups = connected_groups(derivations(statements))
+    members = rename(groups, table_name="node", group_name="root")
+    sizes = summarize(members, "group_name", group_size=F.count("*"))
+    return balanced_join(members, sizes, "group_name")
 
 
 @job

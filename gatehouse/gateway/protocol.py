@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from gatehouse.functions import as_column, matches
-from gatehouse.operators.payloads import decode_json, is_empty_payload
+from gatehouse.operators.payloads import decode_json, is_empty_payload, typed
 
 # Session states, and the kind of session that clients ask for.
 FAILED_STATES = ("dead", "error", "killed", "shutting_down")
@@ -22,6 +23,10 @@ FINISHED_STATE = "available"
 CONNECT_TIMEOUT_SECONDS = 300
 STATEMENT_TIMEOUT_SECONDS = 1800
 
+# A client's pause between polls of one statement doubles from the first value to the second.
+FIRST_PAUSE_MS = 1
+LONGEST_PAUSE_MS = 5000
+
 MAX_ID = 10**18 - 1
 _ID = "[0-9]{1,18}"
 
@@ -128,18 +133,15 @@ def statement_answers(responses: DataFrame) -> DataFrame:
     decoded = decode_json(
         responses.where(is_request("post_statement") | is_request("get_statement")),
         "body",
-        "id bigint, state string, output struct<status string>",
-    )
-    # An output that is not an object decodes to null, but still ends the wait.
-    has_output = (
-        F.col("record.output").isNotNull() | F.get_json_object("body", "$.output").isNotNull()
+        "id bigint, state string, output variant",
     )
+    output = F.col("record.output")
     return decoded.select(
         path_session().alias("session_id"),
         F.when(submits, F.col("record.id")).otherwise(path_statement()).alias("statement_no"),
         *ARRIVAL,
         submits.alias("is_submission"),
         "record.state",
-        is_pending(F.col("record.state"), has_output).alias("is_pending"),
-        F.col("record.output.status").alias("output_status"),
+        is_pending(F.col("record.state"), output.isNotNull()).alias("is_pending"),
+        typed(F.variant_get(output, "$.status", "variant"), StringType()).alias("output_status"),
     ).where(F.col("statement_no").between(0, MAX_ID))

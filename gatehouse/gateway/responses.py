@@ -13,7 +13,7 @@ from gatehouse.gateway.protocol import (
     path_session,
 )
 from gatehouse.operators.joins import balanced_join
-from gatehouse.operators.payloads import decode_json, variant_as
+from gatehouse.operators.payloads import decode_json
 from gatehouse.operators.verbs import summarize
 from gatehouse.plans.workspace import output_folder
 from gatehouse.registry import job
@@ -23,7 +23,8 @@ from gatehouse.sources.quarantine import save_with_quarantine
 
 RESPONSE_MEMBERS = """
     id bigint, state string, kind string, appId string, msg string, output struct<status string>,
-    log array<string>"""
+    log array<variant>"""
+LIST_MEMBERS = "sessions array<struct<id bigint, state string, owner string, proxyUser string>>"
 
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
@@ -65,23 +66,19 @@ def decode_responses(
 def unpack_session_lists(responses: DataFrame) -> DataFrame:
     """One row per listed session; an answer that lists none gives one row with ``item_no`` 0."""
     answers = responses.where(is_request("list_sessions")).select("response_id", "body").distinct()
-    items = decode_json(answers, "body", "sessions array<variant>").select(
+    items = decode_json(answers, "body", LIST_MEMBERS).select(
         "response_id",
         F.col("record.sessions").isNotNull().alias("has_list"),
         F.posexplode_outer("record.sessions").alias("index", "item"),
     )
-
-    def member(name: str, type_name: str) -> Column:
-        return variant_as(F.variant_get("item", f"$.{name}", "variant"), type_name)
-
     return items.select(
         "response_id",
         F.coalesce(F.col("index") + 1, F.lit(0)).alias("item_no"),
         "has_list",
-        member("id", "BIGINT").alias("session_id"),
-        member("state", "STRING").alias("state"),
-        member("owner", "STRING").alias("owner_name"),
-        member("proxyUser", "STRING").alias("proxy_user"),
+        F.col("item.id").alias("session_id"),
+        "item.state",
+        F.col("item.owner").alias("owner_name"),
+        F.col("item.proxyUser").alias("proxy_user"),
     )
 
 

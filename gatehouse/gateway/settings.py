@@ -115,6 +115,30 @@ def validate_connection_settings(
     return checked.select("attempt_id", "is_valid", "problems", "timeout_s", "spark_version")
 
 
+def check_archives(attempts: DataFrame) -> DataFrame:
+    """Judge whether a cluster without internet access could use each attempt's helper archive."""
+    source, built_for = F.col("jar_source"), F.col("archive_version")
+    verdict = (
+        F.when(source == "none", "missing")
+        .when(source == "web", "needs_internet")
+        .when(built_for.isNull(), "unversioned")
+        .when(built_for != F.col("spark_version"), "wrong_version")
+        .otherwise("usable")
+    )
+    return attempts.select(
+        "attempt_id",
+        jar_source().alias("jar_source"),
+        spark_version().alias("spark_version"),
+        archive_version().alias("archive_version"),
+    ).withColumn("verdict", verdict)
+
+
+@job
+def helper_archive_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find attempts whose helper archive is missing, on the web or built for another Spark."""
+    return check_archives(load(spark, data_dir, "connect_attempts"))
+
+
 def creation_requests(attempts: DataFrame) -> DataFrame:
     """The JSON request that creates a session, for each attempt with valid settings."""
     properties = {key: F.col(column).cast("string") for column, key, _ in RESOURCE_SETTINGS}

@@ -8,13 +8,24 @@ from pyspark.sql import functions as F
 from gatehouse.functions import millis_between
 from gatehouse.gateway.protocol import (
     ARRIVAL,
+    FIRST_PAUSE_MS,
+    LONGEST_PAUSE_MS,
     STATEMENT,
     STATEMENT_TIMEOUT_SECONDS,
+    is_request,
+    path_session,
+    path_statement,
     settled_outcome,
     statement_answers,
 )
-from gatehouse.operators.verbs import summarize
-from gatehouse.operators.windows import SplitWindow, running_count, running_min
+from gatehouse.operators.verbs import derive, summarize
+from gatehouse.operators.windows import (
+    SplitWindow,
+    previous,
+    row_number,
+    running_count,
+    running_min,
+)
 from gatehouse.plans.workspace import materialize
 from gatehouse.registry import job
 from gatehouse.sources.dataset import load
@@ -69,3 +80,37 @@ def statement_wait_result(
 ) -> DataFrame:
     """Follow each submitted statement through its polls to a result, a failure or the timeout."""
     return wait_results(load(spark, data_dir, "gateway_responses"), timeout_seconds)
+
+
+def backoff_profile(responses: DataFrame) -> DataFrame:
+    """For each pause in the clients' polling schedule, the gaps that were really seen.
+
+    What a gap has beyond its pause is time spent in the client, the network and the gateway. A
+    gap shorter than its pause is ``early``: the mark of a client that does not back off.
+    """
+    polls = responses.where(is_request("get_statement")).select(
+        path_session().alias("session_id"), path_statement().alias("statement_no"), *ARRIVAL
+    )
+    placed = SplitWindow.fit(polls, STATEMENT, ARRIVAL).apply(
+        polls.distinct(), poll_no=row_number(), prior_at=previous("received_at")
+    )
+    doubled = FIRST_PAUSE_MS * F.pow(F.lit(2), F.col("poll_no") - 2)
+    gaps = derive(
+        placed.where(F.col("poll_no") > 1),
+        pause_ms=F.least(doubled, F.lit(LONGEST_PAUSE_MS)).cast("int"),
+        gap_ms=millis_between("prior_at", "received_at"),
+    )
+    return summarize(
+        gaps,
+        "pause_ms",
+        poll_count=F.count("*"),
+        early_count=F.count_if(F.col("gap_ms") < F.col("pause_ms")),
+        mean_overhead_ms=F.avg(F.col("gap_ms") - F.col("pause_ms")),
+        max_gap_ms=F.max("gap_ms"),
+    )
+
+
+@job
+def poll_backoff_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the gaps between statement polls with the doubling pauses that clients should keep."""
+    return backoff_profile(load(spark, data_dir, "gateway_responses"))

@@ -82,7 +82,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     )
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
-    return links
+    return links.union(links.select("root").distinct().select("root", "root"))
 
 
 def _least_roots(links: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Finding the types of text columns from all of their values."""
+"""Turning text columns into typed ones, and finding those types from all of their values."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from gatehouse.functions import is_missing, matches, named
+from gatehouse.functions import concat_text, is_missing, matches, named, quote
 from gatehouse.functions.times import CLOCK_TIME, ISO_DATE
 
 _INTEGER = "[+-]?[0-9]+"
@@ -23,16 +24,31 @@ _TYPES = (*_SPELLINGS, "string")
 _NUMBERS = {"bigint", "decimal(38,0)", "double"}
 
 
-def infer_types(text_rows: DataFrame) -> DataFrame:
-    """Give each text column the narrowest type that fits all its non-empty values.
+def infer_schema(text_rows: DataFrame) -> StructType:
+    """For each text column, the narrowest type that fits all its non-empty values.
 
     Values must be spelled exactly: codes such as ``12d`` or `` 7``, which Spark's own inference
     reads as numbers, stay text. One aggregation finds the types that occur in each column.
     """
-    columns = [named(name) for name in text_rows.columns]
-    found = text_rows.select(*(F.bit_or(_type_bit(column)) for column in columns)).first()
-    typed = (column.try_cast(_common_type(bits or 0)) for column, bits in zip(columns, found))
-    return text_rows.select(*typed).toDF(*text_rows.columns)
+    names = text_rows.columns
+    found = text_rows.select(*(F.bit_or(_type_bit(named(name))) for name in names)).first()
+    return StructType.fromDDL(
+        ", ".join(f"{quote(name)} {_common_type(bits or 0)}" for name, bits in zip(names, found))
+    )
+
+
+def convert(text_rows: DataFrame, schema: StructType) -> DataFrame:
+    """Give text columns their types. Empty text becomes null, and a misfit fails the job."""
+
+    def converted(field: StructField) -> Column:
+        text = named(field.name)
+        if isinstance(field.dataType, StringType):
+            return text
+        misfit = concat_text(f"{field.name} is not a valid {field.dataType.simpleString()}: ", text)
+        value = F.coalesce(text.try_cast(field.dataType), F.raise_error(misfit))
+        return F.when(~is_missing(text), value).alias(field.name)
+
+    return text_rows.select(*map(converted, schema))
 
 
 def _type_bit(text: Column) -> Column:

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +10,8 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
-    StringType,
+    FractionalType,
+    IntegralType,
     StructField,
     StructType,
     VariantType,
@@ -21,8 +20,7 @@ from pyspark.sql.types import (
 from gatehouse.functions import as_column, is_missing, matches
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_end_of_payload"
-_NON_STRING_JSON = r"true|false|-?[0-9][0-9.eE+-]*+|(?s)\{.*\}|\[.*\]"
+_END_MARK = StructField("_end_of_payload", BooleanType())
 
 
 def is_empty_payload(text: Column | str) -> Column:
@@ -40,72 +38,81 @@ def json_object(members: Mapping[str, Column | str]) -> Column:
     return F.struct(*(as_column(value).alias(name) for name, value in members.items()))
 
 
-def decode_json(rows: DataFrame, text: Column | str, schema: str, into: str = "record") -> DataFrame:
+def decode_json(
+    rows: DataFrame, text: Column | str, schema: str, into: str = "record"
+) -> DataFrame:
     """Add ``decode_status`` and the struct ``into``, which has the members named in ``schema``.
 
     The status is ``ok`` for exactly one valid JSON object, ``empty`` for no content and
     ``malformed`` for all else. The struct is null unless ``ok``. A member that is absent or of
-    another JSON type than its column is null: the number 5 is not the string "5". Arrays may hold
-    ``string`` or ``variant`` elements.
+    another JSON type than its column is null: the number 5 is not the string "5".
 
-    ``from_json`` is more lenient in two ways. It ignores whatever follows the first value, so the
-    text is parsed as the first of two array elements and must end where the second begins. It
-    also turns any value into text for a string column, so the rare rows in which a string looks
-    like another JSON type are parsed again, with types preserved.
+    Plain ``from_json`` would accept broken text and turn any value into a string, so the text is
+    parsed as a variant, which keeps JSON's types.
     """
     wanted = StructType.fromDDL(schema)
     empty = is_empty_payload(text)
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-
-    def parse(members: StructType) -> Column:
-        element = StructType([*members.fields, StructField(_END_MARK, BooleanType())])
-        return F.from_json(framed, ArrayType(element), _STANDARD_JSON)
-
-    def judge(parsed: Column) -> Column:
-        record = F.get(parsed, 0)
-        valid = (F.array_size(parsed) == 2) & record.isNotNull() & F.get(parsed, 1)[_END_MARK]
-        typed = F.transform(parse(_keeping_types(wanted)), lambda value: _exact(value, wanted))
-        members = F.when(_looks_coerced(record, wanted), F.get(typed, 0))
-        return F.struct(
-            F.when(valid, "ok").when(empty, "empty").otherwise("malformed").alias("decode_status"),
-            F.when(valid, members.otherwise(record.dropFields(_END_MARK))).alias(into),
-        )
-
-    # As a generator's output, the record is parsed once. As a plain column, the parse would be
+    # As a generator's output, the text is parsed once. As a plain column, the parse would be
     # copied into every filter on one of its members.
-    return rows.select("*", F.inline(F.transform(F.array(F.when(~empty, parse(wanted))), judge)))
-
-
-def variant_as(value: Column, type_name: str) -> Column:
-    """A variant's value if it has exactly the type ``STRING`` or ``BIGINT``, else null."""
-    return F.when(F.schema_of_variant(value) == type_name, value.try_cast(type_name))
-
-
-def _keeping_types(wanted: DataType) -> DataType:
-    """The same shape with variants, which keep their JSON type, in place of strings."""
+    once = F.explode(F.array(F.when(~empty, _parse_framed(text, _with_variants(wanted)))))
+    parsed = F.col("_parsed")
+    valid = _is_one_object(parsed)
+    return rows.withColumn("_parsed", once).withColumns(
+        {
+            "decode_status": F.when(valid, "ok").when(empty, "empty").otherwise("malformed"),
+            into: F.when(valid, typed(F.get(parsed, 0), wanted)),
+        }
+    ).drop("_parsed")
+
+
+def typed(value: Column, wanted: DataType) -> Column:
+    """A variant, or a struct or array of them, as ``wanted``; null where the JSON type differs."""
     if isinstance(wanted, StructType):
-        return StructType([StructField(f.name, _keeping_types(f.dataType)) for f in wanted])
+        members = (typed(value[field.name], field.dataType).alias(field.name) for field in wanted)
+        return F.when(value.isNotNull(), F.struct(*members))
     if isinstance(wanted, ArrayType):
-        if not isinstance(wanted.elementType, (StringType, VariantType)):
-            raise TypeError(f"decode {wanted.simpleString()} as array<variant>")
-        return ArrayType(VariantType())
-    return VariantType() if isinstance(wanted, StringType) else wanted
-
-
-def _exact(value: Column, wanted: DataType) -> Column:
-    """Turn a value parsed by :func:`_keeping_types` into the wanted type."""
+        if isinstance(wanted.elementType, VariantType):
+            return value
+        return F.transform(value, lambda element: typed(element, wanted.elementType))
+    if isinstance(wanted, VariantType):
+        return F.when(~F.is_variant_null(value), value)
+
+    found = F.schema_of_variant(value)
+    if isinstance(wanted, FractionalType):
+        fits = found.rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    elif isinstance(wanted, IntegralType):
+        fits = found == "BIGINT"
+    else:
+        fits = found == ("BOOLEAN" if isinstance(wanted, BooleanType) else "STRING")
+    return F.when(fits, value.try_cast(wanted))
+
+
+def _with_variants(wanted: DataType) -> DataType:
+    """The same structs and arrays with a variant at every leaf."""
     if isinstance(wanted, StructType):
-        members = (_exact(value[f.name], f.dataType).alias(f.name) for f in wanted)
-        return F.when(value.isNotNull(), F.struct(*members))
+        return StructType([StructField(f.name, _with_variants(f.dataType)) for f in wanted])
     if isinstance(wanted, ArrayType):
-        return F.transform(value, lambda element: _exact(element, wanted.elementType))
-    return variant_as(value, "STRING") if isinstance(wanted, StringType) else value
+        return ArrayType(_with_variants(wanted.elementType))
+    return VariantType()
 
 
-def _looks_coerced(value: Column, wanted: DataType) -> Column:
-    """Whether some string in the value could be the text of a JSON value of another type."""
-    if isinstance(wanted, StructType):
-        return reduce(or_, (_looks_coerced(value[f.name], f.dataType) for f in wanted))
-    if isinstance(wanted, ArrayType):
-        return F.exists(value, lambda element: _looks_coerced(element, wanted.elementType))
-    return matches(value, _NON_STRING_JSON) if isinstance(wanted, StringType) else F.lit(False)
+def _parse_framed(text: Column | str, members: StructType) -> Column:
+    """Parse text as the first of two array elements.
+
+    Spark's parsers ignore whatever follows a complete value. Inside an array, the text must end
+    just where the end mark begins.
+    """
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK.name}":true}}]'))
+    shape = ArrayType(StructType([*members, _END_MARK]))
+    # JSON allows a name twice in one object but a variant does not. For text that the variant
+    # parser refuses, from_json checks the syntax, which it does strictly for members it skips.
+    syntax = F.from_json(framed, ArrayType(StructType([_END_MARK])), _STANDARD_JSON)
+    return F.coalesce(
+        F.try_parse_json(framed).try_cast(shape),
+        F.when(_is_one_object(syntax), F.from_json(framed, shape, _STANDARD_JSON)),
+    )
+
+
+def _is_one_object(parsed: Column) -> Column:
+    ends_at_mark = (F.array_size(parsed) == 2) & F.get(parsed, 1)[_END_MARK.name]
+    return ends_at_mark & F.get(parsed, 0).isNotNull()

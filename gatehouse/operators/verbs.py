@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from gatehouse.functions import as_names, named, on_or_after
 from gatehouse.plans.workspace import materialize
@@ -38,7 +39,10 @@ def rename(rows: DataFrame, /, **new_names: str) -> DataFrame:
 
 def since(rows: DataFrame, column: str, cutoff: str) -> DataFrame:
     """Keep the rows dated on or after an ISO date. The column is a date, timestamp or text."""
-    return rows.where(on_or_after(named(column), rows.schema[column].dataType, cutoff))
+    kind = rows.schema[column].dataType
+    recent = rows.where(on_or_after(named(column), kind, cutoff))
+    # ISO dates sort as text, and only this plain comparison can skip files.
+    return recent.where(named(column) >= cutoff) if isinstance(kind, StringType) else recent
 
 
 def before(rows: DataFrame, column: str, cutoff: str) -> DataFrame:

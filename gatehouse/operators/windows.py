@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from gatehouse.functions import as_column, as_names
+from gatehouse.functions.times import EXACT_TIMES
 
 MIN_BLOCK_ROWS_SETTING = "spark.gatehouse.window.minBlockRows"
 MIN_BLOCK_ROWS = 50_000
@@ -29,10 +30,6 @@ MAX_BLOCKS = 32_768
 _BLOCKS_PER_PARTITION = 8
 _DRAWS_PER_BLOCK = 24
 _BLOCK = "_block"
-_MICROSECONDS = {
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
 
 
 @dataclass(frozen=True)
@@ -137,7 +134,7 @@ class SplitWindow:
         if blocks < 2:
             return cls(by, order)
 
-        group = F.xxhash64(*by)
+        group = F.xxhash64(F.struct(*by))
         place = F.struct(group.alias("_group"), *order)
         draws = min(_DRAWS_PER_BLOCK, total // blocks)
         cuts = (
@@ -149,13 +146,13 @@ class SplitWindow:
             .where(F.col("draw") % draws == 0)
         )
         encoded, groups, count = cuts.select(
-            F.to_json(F.sort_array(F.collect_list("place")), _MICROSECONDS),
+            F.to_json(F.sort_array(F.collect_list("place")), EXACT_TIMES),
             F.collect_set("place._group"),
             F.count("*"),
         ).first()
         if count == 0:
             return cls(by, order)
-        places = F.from_json(F.lit(encoded), ArrayType(cuts.schema["place"].dataType), _MICROSECONDS)
+        places = F.from_json(F.lit(encoded), ArrayType(cuts.schema["place"].dataType), EXACT_TIMES)
         return cls(by, order, group.isin(groups), _bisect(places, count, place))
 
     def apply(self, rows: DataFrame, /, **functions: WindowFunction) -> DataFrame:

@@ -9,24 +9,22 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from gatehouse.operators.inference import infer_types
+from gatehouse.functions import named
+from gatehouse.functions.times import EXACT_TIMES
+from gatehouse.operators.inference import convert, infer_schema
 from gatehouse.sources.catalog import register_view
 
 # RFC 4180: quotes are doubled, backslashes are ordinary and spaces belong to the value.
 CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Spark's text writers stop at milliseconds unless told otherwise.
-EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
 
 def read_parquet(
     spark: SparkSession, path: str, name: str | None = None, schema: StructType | str | None = None
@@ -53,13 +51,15 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files that begin with a header.
 
-    An empty field is null and a quoted empty field is empty text. With a ``schema``, a record
-    that does not fit fails the job. Without one, an extra pass over all rows finds the types.
-    ``multi_line`` allows line breaks in quoted fields, but then one task reads each whole file.
+    An empty field is null; in a text column, a quoted empty field is empty text. With a
+    ``schema``, a record that does not fit fails the job. Without one, an extra pass over all rows
+    finds the types. ``multi_line`` allows line breaks in quoted fields, but then one task reads
+    each whole file.
     """
-    rows = spark.read.options(**CSV_DIALECT).csv(
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = spark.read.options(**CSV_DIALECT).csv(
         str(path),
-        schema=schema,
+        schema=declared and StructType([StructField(n, StringType()) for n in declared.names]),
         sep=delimiter,
         header=True,
         multiLine=multi_line,
@@ -68,12 +68,19 @@ def read_csv(
         # holds, only unquoted empty fields are null.
         nullValue=uuid4().hex,
     )
-    rows = rows if schema else infer_types(rows)
+    rows = convert(fields, declared or infer_schema(fields))
     return register_view(rows, name) if name else rows
 
 
 def write_csv(rows: DataFrame, path: str, mode: str | None = None, delimiter: str = ",") -> None:
-    """Write UTF-8 CSV files, each with a header, that :func:`read_csv` reads back unchanged."""
+    """Write UTF-8 CSV files, each with a header, that :func:`read_csv` reads back unchanged.
+
+    There is one exception. In a table of one column a null would be a blank line, which readers
+    skip, so it is written as empty text.
+    """
+    if len(rows.columns) == 1:
+        (only,) = rows.columns
+        rows = rows.select(F.coalesce(named(only).cast("string"), F.lit("")).alias(only))
     writer = rows.write.options(**CSV_DIALECT, **EXACT_TIMES)
     writer.csv(str(path), mode=mode, sep=delimiter, header=True, lineSep="\n")
 

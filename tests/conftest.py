@@ -1,13 +1,20 @@
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
+from hypothesis import settings as hypothesis_settings
 
 from gatehouse import build_session
 from gatehouse.operators.windows import MIN_BLOCK_ROWS_SETTING
+from gatehouse.plans.storage import Location
 from gatehouse.sources.stored import SMALL_PART_SETTING
 from tests.awkward_data import awkward_tables, write_tables
 
+hypothesis_settings.register_profile("spark", deadline=None, database=None, derandomize=True)
+hypothesis_settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -78,3 +85,23 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """A ``with`` block in which a job must die just before its n-th commit to a stored table."""
+
+    @contextmanager
+    def stopping(n):
+        publish, commits = Location.publish_text, count(1)
+
+        def publish_or_stop(location, text):
+            if next(commits) == n:
+                raise RuntimeError("stopped by the test")
+            publish(location, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Location, "publish_text", publish_or_stop)
+            yield
+
+    return stopping

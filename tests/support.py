@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql.types import StructType
 
+from gatehouse.plans.inspection import PlanReport
 from gatehouse.registry import specification
 from gatehouse.sources.dataset import SCHEMAS
 from gatehouse.sources.local import local_table
@@ -60,10 +61,12 @@ def assert_rows(actual, expected):
 
 
 def assert_meets_specification(spark, job, data_dir):
-    """A job returns the columns, types and rows that its SQL states."""
+    """A job returns the columns, types and rows that its SQL states, by a sound plan."""
     with duck(data_dir) as connection:
         stated = connection.sql(specification(job))
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in stated.types]
         result = job(spark, str(data_dir))
+        plan = PlanReport.of(result)
+        assert not plan.runs_python and not plan.pairs_all_rows
         assert result.dtypes == list(zip(stated.columns, types))
         assert_rows(result, stated.fetchall())
