@@ -24,7 +24,7 @@ from gatehouse.operators.verbs import derive, summarize
 from gatehouse.operators.windows import SplitWindow, running_count
 from gatehouse.plans.workspace import materialize
 from gatehouse.registry import job
-from gatehouse.sources.dataset import load
+from gatehouse.sources.dataset import load, load_for_parsing
 
 
 def attempt_outcomes(attempts: DataFrame, responses: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def attempt_outcomes(attempts: DataFrame, responses: DataFrame) -> DataFrame:
 def connect_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each attempt through its status polls to success, failure or the timeout."""
     attempts = load(spark, data_dir, "connect_attempts")
-    return attempt_outcomes(attempts, load(spark, data_dir, "gateway_responses"))
+    return attempt_outcomes(attempts, load_for_parsing(spark, data_dir, "gateway_responses"))
 
 
 def _traffic_per_session(responses: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def trace_connections(attempts: DataFrame, responses: DataFrame) -> DataFrame:
 def connection_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each connection: settings, session creation, readiness, statements and disconnect."""
     attempts = load(spark, data_dir, "connect_attempts")
-    return trace_connections(attempts, load(spark, data_dir, "gateway_responses"))
+    return trace_connections(attempts, load_for_parsing(spark, data_dir, "gateway_responses"))
 
 
 def failure_streaks(attempts: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from gatehouse.operators.verbs import summarize
 from gatehouse.plans.workspace import output_folder
 from gatehouse.registry import job
 from gatehouse.sources.catalog import fresh_database
-from gatehouse.sources.dataset import load
+from gatehouse.sources.dataset import load, load_for_parsing
 from gatehouse.sources.quarantine import save_with_quarantine
 
 RESPONSE_MEMBERS = """
@@ -55,7 +55,7 @@ def decode_responses(
 ) -> DataFrame:
     """Store the raw responses as typed records, with malformed ones in a quarantine table."""
     return save_with_quarantine(
-        decode_bodies(load(spark, data_dir, "gateway_responses")),
+        decode_bodies(load_for_parsing(spark, data_dir, "gateway_responses")),
         rejected=F.col("decode_status") == "malformed",
         table=table or f"{fresh_database(spark, 'gateway')}.decoded_responses",
         folder=output_folder(spark, "decoded_responses", output),
@@ -142,7 +142,7 @@ def judge_polls(responses: DataFrame) -> DataFrame:
 @job
 def session_poll_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each status answer has a state and the id asked for, and flag failures."""
-    return judge_polls(load(spark, data_dir, "gateway_responses"))
+    return judge_polls(load_for_parsing(spark, data_dir, "gateway_responses"))
 
 
 def _with_client(rows: DataFrame, attempts: DataFrame) -> DataFrame:

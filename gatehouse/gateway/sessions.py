@@ -25,7 +25,7 @@ from gatehouse.operators.verbs import summarize
 from gatehouse.operators.windows import SplitWindow, following, previous, running_count
 from gatehouse.plans.workspace import materialize, output_folder
 from gatehouse.registry import job
-from gatehouse.sources.dataset import load
+from gatehouse.sources.dataset import load, load_for_parsing
 from gatehouse.sources.files import write_json
 
 # The shell command that prints an application's full logs, up to the application id.
@@ -124,7 +124,7 @@ def state_periods(responses: DataFrame) -> DataFrame:
 @job
 def session_state_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn status polls into each session's history of states."""
-    return state_periods(load(spark, data_dir, "gateway_responses"))
+    return state_periods(load_for_parsing(spark, data_dir, "gateway_responses"))
 
 
 def find_abandoned(sessions: DataFrame, statements: DataFrame, responses: DataFrame) -> DataFrame:

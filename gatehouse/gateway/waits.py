@@ -28,7 +28,7 @@ from gatehouse.operators.windows import (
 )
 from gatehouse.plans.workspace import materialize
 from gatehouse.registry import job
-from gatehouse.sources.dataset import load
+from gatehouse.sources.dataset import load, load_for_parsing
 
 
 def _answers_since_submission(responses: DataFrame) -> tuple[DataFrame, SplitWindow]:
@@ -79,7 +79,7 @@ def statement_wait_result(
     spark: SparkSession, data_dir: str, timeout_seconds: int = STATEMENT_TIMEOUT_SECONDS
 ) -> DataFrame:
     """Follow each submitted statement through its polls to a result, a failure or the timeout."""
-    return wait_results(load(spark, data_dir, "gateway_responses"), timeout_seconds)
+    return wait_results(load_for_parsing(spark, data_dir, "gateway_responses"), timeout_seconds)
 
 
 def backoff_profile(responses: DataFrame) -> DataFrame:

@@ -40,25 +40,35 @@ def _problems_per_log(lines: DataFrame, log: list[str]) -> DataFrame:
     )
 
 
-def _mentions(sessions: DataFrame, app_logs: DataFrame) -> DataFrame:
-    """One row per session and template it logged, telling whether that ended one of its logs."""
-    judged = sessions.withColumn("failed", has_failed())
-    own = _problems_per_log(session_lines(judged, "failed"), ["session_id", "failed"])
-    owners = judged.select("session_id", "failed", "app_id").distinct()
-    of_apps = balanced_join(_problems_per_log(app_logs, CONTAINER), owners, "app_id")
-    problems = materialize(of_apps.drop("app_id").unionByName(own, allowMissingColumns=True))
-
-    closing = last_per_key(problems, ["session_id", "container_no"], "last_line_no")
+def _templates_per_source(sessions: DataFrame, app_logs: DataFrame) -> DataFrame:
+    """The templates logged by each session or application, and whether each ended a log."""
+    own = _problems_per_log(session_lines(sessions), ["session_id"])
+    of_apps = _problems_per_log(app_logs, CONTAINER)
+    problems = materialize(own.unionByName(of_apps, allowMissingColumns=True))
+    closing = last_per_key(problems, ["session_id", *CONTAINER], "last_line_no")
     marked = problems.withColumn("is_last", F.lit(False)).union(
         closing.withColumn("is_last", F.lit(True))
     )
     templates = learn_templates(problems.select("shape").distinct(), min_variants=3)
+    return _per_template(balanced_join(marked, templates, "shape"), "session_id", "app_id")
+
+
+def _per_template(rows: DataFrame, *keys: str) -> DataFrame:
     return summarize(
-        balanced_join(marked, templates, "shape"),
-        ["session_id", "failed", "template"],
-        is_last=F.bool_or("is_last"),
-        evidence=F.min("evidence"),
+        rows, [*keys, "template"], is_last=F.bool_or("is_last"), evidence=F.min("evidence")
+    )
+
+
+def _mentions(sessions: DataFrame, app_logs: DataFrame) -> DataFrame:
+    """One row per session and template in its own log or in its application's."""
+    owners = sessions.select(F.col("session_id").alias("owner"), has_failed().alias("failed"), "*")
+    sources = owners.select("owner", "failed", "session_id").unionByName(
+        owners.select("owner", "failed", "app_id").where(F.col("app_id").isNotNull()),
+        allowMissingColumns=True,
     )
+    logged = _templates_per_source(sessions, app_logs)
+    owned = balanced_join(logged, sources.distinct(), ["session_id", "app_id"], match_nulls=True)
+    return _per_template(owned, "owner", "failed").withColumnRenamed("owner", "session_id")
 
 
 def failure_stories(sessions: DataFrame, app_logs: DataFrame, min_weight: float = 0.2) -> DataFrame:

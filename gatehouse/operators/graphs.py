@@ -32,7 +32,7 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     while True:
         rim = newest.where(F.col("hops") == depth).select("source", F.col("target").alias("via"))
         onward = known.withColumnRenamed("source", "via")
-        stride = _affordable_stride(rim, onward, depth)
+        stride = _affordable_stride(rim, onward, depth) if depth > 1 else 1
         if stride == 0:
             return known
         longer = (

@@ -38,6 +38,8 @@ SCHEMAS = {
     "app_logs": "app_id string, container_no int, line_no int, line_text string",
 }
 
+_PARSERS_PER_SPLIT = 4
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table of the data set lies."""
@@ -49,6 +51,19 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, table), schema=SCHEMAS.get(table))
 
 
+def load_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Like :func:`load`, for work that costs far more per row than reading it does.
+
+    A table that is read by too few tasks to keep half the cores busy is dealt out to more of
+    them. A large table is never shuffled here.
+    """
+    rows = load(spark, data_dir, table)
+    splits, cores = rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    if not 0 < 2 * splits < cores:
+        return rows
+    return rows.repartition(min(cores, splits * _PARSERS_PER_SPLIT))
+
+
 def dataset_database(spark: SparkSession, data_dir: str) -> str:
     """The catalog database for one data folder, created on first use."""
     name = "dataset_" + hashlib.sha256(str(data_dir).encode()).hexdigest()[:12]

@@ -12,7 +12,6 @@ from gatehouse.operators.verbs import summarize
 from gatehouse.plans.workspace import output_folder
 from gatehouse.registry import job
 from gatehouse.sources.stored import Load
-from gatehouse.streaming.feeds import replay
 from gatehouse.streaming.live import Ledger, LiveTable
 
 # Lines carry no time of their own, so the ledger is zoned by a hash of the application.
@@ -26,6 +25,7 @@ class AppErrors(LiveTable):
     a set of them for any application.
     """
 
+    SOURCE = "app_logs"
     SCHEMA = """
         app_id string, container_no int, error_count bigint,
         first_line struct<container_no int, line_no int, line_text string>"""
@@ -63,7 +63,9 @@ class AppErrors(LiveTable):
 
 
 @job
-def stream_app_log_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_app_log_errors(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Stream application logs into each application's count of error lines and the first one."""
-    errors = AppErrors(spark, output_folder(spark, "app_errors"))
-    return errors.catch_up(replay(spark, data_dir, "app_logs"))
+    errors = AppErrors(spark, output_folder(spark, "app_errors", output))
+    return errors.backfill(data_dir)

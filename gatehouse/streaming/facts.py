@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gatehouse.operators.verbs import since, summarize
 from gatehouse.plans.workspace import output_folder
 from gatehouse.registry import job
-from gatehouse.streaming.feeds import replay
 from gatehouse.streaming.live import LiveTable
 from gatehouse.warehouse.defaults import REPORTING_START
 from gatehouse.warehouse.loads import TALLY_SCHEMA, added_tallies, row_tally, tally_mean
@@ -17,6 +16,7 @@ from gatehouse.warehouse.loads import TALLY_SCHEMA, added_tallies, row_tally, ta
 class GroupSummary(LiveTable):
     """Count, mean and latest date per group of the facts dated on or after ``cutoff``."""
 
+    SOURCE = "daily_facts"
     SCHEMA = f"group_key string, {TALLY_SCHEMA}, latest_date date"
 
     def __init__(self, spark: SparkSession, folder: str, cutoff: str = REPORTING_START):
@@ -36,8 +36,8 @@ class GroupSummary(LiveTable):
 
 @job
 def stream_group_summary(
-    spark: SparkSession, data_dir: str, cutoff: str = REPORTING_START
+    spark: SparkSession, data_dir: str, cutoff: str = REPORTING_START, output: str | None = None
 ) -> DataFrame:
     """Stream the facts into a stored count and mean per group since a date."""
-    summary = GroupSummary(spark, output_folder(spark, "group_summary"), cutoff)
-    return summary.catch_up(replay(spark, data_dir, "daily_facts"))
+    summary = GroupSummary(spark, output_folder(spark, "group_summary", output), cutoff)
+    return summary.backfill(data_dir)

@@ -7,8 +7,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from gatehouse.plans.storage import Location
-from gatehouse.plans.workspace import scratch_folder
 from gatehouse.sources.dataset import SCHEMAS, load, table_path
+from gatehouse.sources.stored import Load, StoredTable
 
 _MIN_REPLAY_FILE_BYTES = 256 * 2**10
 
@@ -23,16 +23,18 @@ def read_feed(
     return reader.parquet(str(folder))
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """A whole table as a stream of about so many batches, to fill a live table from history.
+def replay(spark: SparkSession, data_dir: str, table: str, work: str, batches: int = 3) -> DataFrame:
+    """A whole table as a stream of about so many batches.
 
-    A table of many files is streamed where it lies. One of too few files is split up first.
+    A folder is streamed where it lies, so a resumed stream also finds the files added since. A
+    table that is one file is split up below ``work``, once however often the stream resumes.
     """
     source = Location(spark, table_path(data_dir, table))
-    folder, files = str(source), source.file_count()
-    if files <= batches:
+    if not source.is_folder():
         per_batch = source.size() // (batches * _MIN_REPLAY_FILE_BYTES)
-        files = batches * max(1, min(per_batch, spark.sparkContext.defaultParallelism))
-        folder = scratch_folder(spark)
-        load(spark, data_dir, table).repartition(files).write.parquet(folder)
-    return read_feed(spark, folder, table, math.ceil(files / batches))
+        pieces = batches * max(1, min(per_batch, spark.sparkContext.defaultParallelism))
+        split = StoredTable(spark, work, SCHEMAS[table])
+        split.merge(load(spark, data_dir, table).repartition(pieces), Load("whole table"))
+        source = Location(spark, split.parts()[0])
+    # One of the files is usually Spark's success marker.
+    return read_feed(spark, source, table, max(1, math.ceil((source.file_count() - 1) / batches)))

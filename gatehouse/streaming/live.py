@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatehouse.functions import is_one_of
+from gatehouse.operators.joins import balanced_join
 from gatehouse.sources.local import collect
 from gatehouse.sources.stored import Load, StoredTable
+from gatehouse.streaming.feeds import replay
 
 
 class LiveTable(ABC):
@@ -22,9 +24,11 @@ class LiveTable(ABC):
     the stored tables recognise by its number and skip.
     """
 
+    SOURCE: str
     SCHEMA: str
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.folder = str(folder)
         self.table = StoredTable(spark, f"{folder}/table", self.SCHEMA, self.combine)
 
@@ -59,6 +63,10 @@ class LiveTable(ABC):
         self.follow(stream).awaitTermination()
         return self.read()
 
+    def backfill(self, data_dir: str) -> DataFrame:
+        """Catch up with all of the ``SOURCE`` table in a data folder."""
+        return self.catch_up(replay(self.spark, data_dir, self.SOURCE, f"{self.folder}/replay"))
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -84,20 +92,28 @@ class Ledger(StoredTable):
     def __init__(self, spark: SparkSession, path: str, schema: str, sort_by: Sequence[str] = ()):
         super().__init__(spark, path, f"{schema}, zone int", sort_by=["zone", *sort_by])
 
-    def near(self, batch: DataFrame, reach: int = 0) -> DataFrame:
-        """The stored rows within ``reach`` zones of any row of the batch."""
+    def lookup(self, batch: DataFrame, keys: Sequence[str], reach: int = 0) -> DataFrame:
+        """The stored rows that have a key of the batch and lie within ``reach`` of its zones.
+
+        Spark knows a cached batch's size, so it sends a small one to the stored rows and does
+        not shuffle those.
+        """
+        if not self.parts():
+            return self.read()
         touched = collect(batch.select("zone").distinct())
         zones = {zone + offset for (zone,) in touched for offset in range(-reach, reach + 1)}
-        return self.read().where(is_one_of("zone", zones))
+        nearby = self.read().where(is_one_of("zone", zones))
+        return balanced_join(nearby, batch.select(*keys).distinct(), keys, "left_semi")
 
     @contextmanager
-    def admit(self, batch: DataFrame, identity: Sequence[str], load: Load) -> Iterator[DataFrame]:
+    def admit(self, batch: DataFrame, identity: list[str], load: Load) -> Iterator[DataFrame]:
         """Give a ``with`` block the batch's unseen rows, once each, and record them after it.
 
         Recording comes last so that a batch repeated after a stop finds the same rows unseen.
         """
-        with cached(batch) as arrived:
-            unseen = arrived.distinct().join(self.near(arrived), list(identity), "left_anti")
-            with cached(unseen) as fresh:
+        with cached(batch.dropDuplicates(identity)) as arrived:
+            repeats = self.lookup(arrived, identity)
+            with cached(repeats.select(*identity)) as seen:
+                fresh = arrived.join(seen, identity, "left_anti")
                 yield fresh
                 self.merge(fresh, load)

@@ -17,13 +17,13 @@ from gatehouse.logs.format import ERROR_PREFIXES
 from gatehouse.operators.verbs import first_per_key, summarize
 from gatehouse.plans.workspace import output_folder
 from gatehouse.registry import job
-from gatehouse.streaming.feeds import replay
 from gatehouse.streaming.live import LiveTable
 
 
 class SessionStates(LiveTable):
     """Each polled session's latest state. A disconnect waits in the table for the first poll."""
 
+    SOURCE = "gateway_responses"
     SCHEMA = """
         session_id bigint, is_disconnected boolean,
         poll struct<received_at timestamp_ntz, response_id bigint, state string, app_id string>"""
@@ -51,15 +51,18 @@ class SessionStates(LiveTable):
 
 
 @job
-def stream_session_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_session_state(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Stream polls and disconnects into a stored table of each session's latest state."""
-    states = SessionStates(spark, output_folder(spark, "session_states"))
-    return states.catch_up(replay(spark, data_dir, "gateway_responses"))
+    states = SessionStates(spark, output_folder(spark, "session_states", output))
+    return states.backfill(data_dir)
 
 
 class FailureAlerts(LiveTable):
     """One alert per failed session, raised by the first poll to arrive, corrected by earlier ones."""
 
+    SOURCE = "gateway_responses"
     SCHEMA = """
         session_id bigint, failed_at timestamp_ntz, response_id bigint, state string,
         account_id bigint, error_line string"""
@@ -84,7 +87,9 @@ class FailureAlerts(LiveTable):
 
 
 @job
-def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failure_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Stream polls into one stored alert per failed session, with its first error line."""
-    alerts = FailureAlerts(spark, output_folder(spark, "failure_alerts"))
-    return alerts.catch_up(replay(spark, data_dir, "gateway_responses"))
+    alerts = FailureAlerts(spark, output_folder(spark, "failure_alerts", output))
+    return alerts.backfill(data_dir)

@@ -16,7 +16,6 @@ from gatehouse.operators.verbs import summarize
 from gatehouse.plans.workspace import output_folder
 from gatehouse.registry import job
 from gatehouse.sources.stored import Load
-from gatehouse.streaming.feeds import replay
 from gatehouse.streaming.live import Ledger, LiveTable, cached, day_zone
 
 _ANSWER = """
@@ -33,6 +32,7 @@ class StatementCompletions(LiveTable):
     comes second finds the other in the ledger's same or neighbouring day.
     """
 
+    SOURCE = "gateway_responses"
     SCHEMA = f"session_id bigint, statement_no bigint, submitted_at timestamp_ntz, {_ANSWER}"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -51,11 +51,9 @@ class StatementCompletions(LiveTable):
         )
 
     def absorb(self, batch: DataFrame, load: Load) -> None:
-        with cached(batch) as arrived:
+        with cached(batch) as arrived, cached(self.events.lookup(arrived, STATEMENT, 1)) as earlier:
+            self.table.merge(_pair_up(arrived.unionByName(earlier)), load)
             self.events.merge(arrived, load)
-            touched = arrived.select(*STATEMENT).distinct()
-            nearby = self.events.near(arrived, reach=1)
-            self.table.merge(_pair_up(nearby, touched), load)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         """Keep the earliest submission and, among the rows that have it, the earliest answer."""
@@ -72,11 +70,10 @@ class StatementCompletions(LiveTable):
         )
 
 
-def _pair_up(events: DataFrame, statements: DataFrame) -> DataFrame:
-    """The given statements' earliest submissions among the events, alone and with each answer."""
+def _pair_up(events: DataFrame) -> DataFrame:
+    """Each statement's earliest submission among the events, alone and with each timely answer."""
     submissions = events.where(F.col("submitted_at").isNotNull())
     earliest = summarize(submissions, STATEMENT, submitted_at=F.min("submitted_at"))
-    earliest = earliest.join(statements, list(STATEMENT), "left_semi")
     answers = events.where(F.col("answer").isNotNull()).select(*STATEMENT, "answer")
     deadline = F.col("submitted_at") + F.make_dt_interval(secs=F.lit(STATEMENT_TIMEOUT_SECONDS))
     in_time = F.col("answer.received_at").between(F.col("submitted_at"), deadline)
@@ -85,7 +82,9 @@ def _pair_up(events: DataFrame, statements: DataFrame) -> DataFrame:
 
 
 @job
-def stream_statement_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_statement_completion(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Stream submissions and answers into a table that shows which statements finished in time."""
-    completions = StatementCompletions(spark, output_folder(spark, "statement_completions"))
-    return completions.catch_up(replay(spark, data_dir, "gateway_responses"))
+    completions = StatementCompletions(spark, output_folder(spark, "statement_completions", output))
+    return completions.backfill(data_dir)

@@ -12,13 +12,13 @@ from gatehouse.operators.verbs import summarize
 from gatehouse.plans.workspace import output_folder
 from gatehouse.registry import job
 from gatehouse.sources.stored import Load, StoredTable
-from gatehouse.streaming.feeds import replay
 from gatehouse.streaming.live import Ledger, LiveTable, day_zone
 
 
 class ResponseArchive(LiveTable):
     """Every response once, by kind of request. ``quarantine`` keeps the malformed bodies."""
 
+    SOURCE = "gateway_responses"
     SCHEMA = """
         response_id bigint, attempt_id bigint, received_at timestamp_ntz, request_kind string,
         session_id bigint, decode_status string, state string"""
@@ -52,15 +52,18 @@ class ResponseArchive(LiveTable):
 
 
 @job
-def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_response_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Stream raw responses into a stored table, each once, with malformed bodies set aside."""
-    archive = ResponseArchive(spark, output_folder(spark, "response_archive"))
-    return archive.catch_up(replay(spark, data_dir, "gateway_responses"))
+    archive = ResponseArchive(spark, output_folder(spark, "response_archive", output))
+    return archive.backfill(data_dir)
 
 
 class HourlyHealth(LiveTable):
     """Traffic, errors and latency per clock hour. A late response corrects its own hour."""
 
+    SOURCE = "gateway_responses"
     SCHEMA = """
         hour_start timestamp_ntz, response_count bigint, http_error_count bigint,
         dropped_count bigint, empty_count bigint, timed_count bigint, elapsed_sum bigint,
@@ -103,7 +106,9 @@ class HourlyHealth(LiveTable):
 
 
 @job
-def stream_gateway_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gateway_health(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Stream responses into hourly figures of traffic, errors, empty answers and latency."""
-    health = HourlyHealth(spark, output_folder(spark, "hourly_health"))
-    return health.catch_up(replay(spark, data_dir, "gateway_responses"))
+    health = HourlyHealth(spark, output_folder(spark, "hourly_health", output))
+    return health.backfill(data_dir)

@@ -57,7 +57,7 @@ class _Maker(random.Random):
     def key(self, keys):
         return 1 if self.random() < 1 / 3 else self.randrange(keys)
 
-    def reference(self, keys):
+    def link(self, keys):
         return self.pick(None, 9999, *[self.key(keys)] * 10)
 
     def moment(self, era=None):
@@ -76,7 +76,7 @@ class _Maker(random.Random):
         day = self.pick(None, date(2023, 12, 31), date(2024, 1, 1), date(2024, 2, 29))
         measure = self.pick(None, 0.0, -0.0, 20.0, 500.0, 1 / 3, -1234.5, 1e7, 2.5e-9)
         units = self.pick(None, 0, -7, 20, 21, 32767, -32768)
-        text, note, account = self.choice(TEXTS), self.choice(TEXTS), self.reference(12)
+        text, note, account = self.choice(TEXTS), self.choice(TEXTS), self.link(12)
         return fact_id, revision, day, text, measure, units, note, account, self.moment()
 
     def csv_line(self):
@@ -95,7 +95,7 @@ class _Maker(random.Random):
         counts = (None, None, 1, 2, 2, 4, 8, 0, -1, 100_000)
         return (
             attempt_id,
-            self.reference(6),
+            self.link(6),
             self.moment(attempt_id),
             self.pick(None, "", "kim", "kim", 'k"é\\'),
             self.pick(None, "", "https://g/SPARK2", "https://g/spark2/spark3", "https://g/"),
@@ -112,7 +112,7 @@ class _Maker(random.Random):
     def session(self, session_id):
         return (
             session_id,
-            self.reference(80),
+            self.link(80),
             self.choice(SESSION_STATES),
             self.pick(None, "spark"),
             self.pick(None, "", "kim", "KIM"),
@@ -196,8 +196,8 @@ class _Maker(random.Random):
         body = json.dumps(content, indent=self.pick(None, None, 1))
         return (
             response_id,
-            self.pick(self.reference(80), *[session] * 5),
-            self.reference(12),
+            self.pick(self.link(80), *[session] * 5),
+            self.link(12),
             self.moment(session),
             self.moment(),
             method,
@@ -217,7 +217,7 @@ class _Maker(random.Random):
         return {
             "accounts": [(n, f"user{n}", self.choice(TEXTS[:-1])) for n in range(15)],
             "scores": [
-                (self.reference(9), self.choice(points), self.choice(dates)) for _ in range(120)
+                (self.link(9), self.choice(points), self.choice(dates)) for _ in range(120)
             ],
             "daily_facts": self.with_copies([self.fact(*identity) for identity in revisions]),
             "csv_lines": [(self.key(4), n + 1, self.csv_line()) for n in range(400)],
@@ -230,9 +230,9 @@ class _Maker(random.Random):
                 [(f"app_{app}", box, line, self.choice(LOG_LINES)) for app, box, line in places]
             ),
             "nation": [(n, f"nation{n % 3}") for n in range(4)],
-            "customer": [(n, self.reference(4), self.pick(None, "A", "a")) for n in range(40)],
+            "customer": [(n, self.link(4), self.pick(None, "A", "a")) for n in range(40)],
             "orders": [
-                (n, self.reference(40), self.pick(None, 9.75, 100.0), self.choice(order_days))
+                (n, self.link(40), self.pick(None, 9.75, 100.0), self.choice(order_days))
                 for n in range(150)
             ],
             "events": list(enumerate(props)),

@@ -2,7 +2,6 @@ import random
 import shutil
 
 import pytest
-from pyspark.sql import functions as F
 
 from gatehouse.plans.inspection import PlanReport
 from gatehouse.registry import specification
@@ -15,21 +14,22 @@ from tests.awkward_data import awkward_tables, write_tables
 from tests.support import assert_rows, at, duck, table
 
 RESPONSES = "gateway_responses"
-LIVE_TABLES = [
-    (facts.GroupSummary, "daily_facts", facts.stream_group_summary),
-    (traffic.ResponseArchive, RESPONSES, traffic.stream_response_ingest),
-    (traffic.HourlyHealth, RESPONSES, traffic.stream_gateway_health),
-    (sessions.SessionStates, RESPONSES, sessions.stream_session_state),
-    (sessions.FailureAlerts, RESPONSES, sessions.stream_failure_alerts),
-    (statements.StatementCompletions, RESPONSES, statements.stream_statement_completion),
-    (app_logs.AppErrors, "app_logs", app_logs.stream_app_log_errors),
-]
-
-
-@pytest.mark.parametrize(("live_table", "source", "job"), LIVE_TABLES)
+LIVE_TABLES = {
+    facts.GroupSummary: facts.stream_group_summary,
+    traffic.ResponseArchive: traffic.stream_response_ingest,
+    traffic.HourlyHealth: traffic.stream_gateway_health,
+    sessions.SessionStates: sessions.stream_session_state,
+    sessions.FailureAlerts: sessions.stream_failure_alerts,
+    statements.StatementCompletions: statements.stream_statement_completion,
+    app_logs.AppErrors: app_logs.stream_app_log_errors,
+}
+
+
+@pytest.mark.parametrize(("live_table", "job"), LIVE_TABLES.items())
 def test_table_is_current_after_each_run_and_survives_a_stop(
-    spark, tmp_path, stop_at_commit, live_table, source, job
+    spark, tmp_path, stop_at_commit, live_table, job
 ):
+    source = live_table.SOURCE
     rows = awkward_tables(seed=2)[source]
     random.Random(0).shuffle(rows)
     landing, staging, delivered = tmp_path / "landing", tmp_path / "staging", []
@@ -60,8 +60,18 @@ def test_table_is_current_after_each_run_and_survives_a_stop(
     assert_rows(run(), expected())
 
 
+@pytest.mark.parametrize(("live_table", "job"), LIVE_TABLES.items())
+def test_a_batch_that_spark_repeats_counts_once(spark, awkward_dir, tmp_path, live_table, job):
+    live = live_table(spark, tmp_path)
+    batch = live.prepare(load(spark, awkward_dir, live.SOURCE))
+    for _ in range(2):
+        live.absorb(batch, Load("stream", 0))
+    assert_rows(live.read(), duck(awkward_dir).execute(specification(job)).fetchall())
+
+
 def test_replay_makes_several_batches(spark, data_dir, tmp_path):
-    query = facts.GroupSummary(spark, tmp_path).follow(replay(spark, data_dir, "daily_facts"))
+    stream = replay(spark, data_dir, "daily_facts", tmp_path / "work")
+    query = facts.GroupSummary(spark, tmp_path).follow(stream)
     query.awaitTermination()
     assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
 
@@ -70,18 +80,25 @@ def test_replay_reads_a_table_of_many_files_in_place(spark, awkward_dir, tmp_pat
     path = tmp_path / "daily_facts.parquet"
     load(spark, awkward_dir, "daily_facts").repartition(8).write.parquet(str(path))
     summary = facts.GroupSummary(spark, tmp_path / "live")
-    query = summary.follow(replay(spark, tmp_path, "daily_facts"), every="10 milliseconds")
+    stream = replay(spark, tmp_path, "daily_facts", tmp_path / "work")
+    query = summary.follow(stream, every="10 milliseconds")
     query.processAllAvailable()
     query.stop()
     assert str(path) in query.lastProgress.sources[0].description
     assert_rows(summary.read(), facts.stream_group_summary(spark, awkward_dir))
 
 
+def test_a_stream_job_resumes_in_its_output_folder(spark, awkward_dir, tmp_path, stop_at_commit):
+    expected = facts.stream_group_summary(spark, awkward_dir).collect()
+    with stop_at_commit(3):
+        facts.stream_group_summary(spark, awkward_dir, output=tmp_path)
+    for _ in range(2):
+        assert_rows(facts.stream_group_summary(spark, awkward_dir, output=tmp_path), expected)
+
+
 def test_malformed_bodies_are_quarantined_once(spark, awkward_dir, tmp_path):
     archive = traffic.ResponseArchive(spark, tmp_path)
-    malformed = archive.catch_up(replay(spark, awkward_dir, RESPONSES)).where(
-        "decode_status = 'malformed'"
-    )
+    malformed = archive.backfill(awkward_dir).where("decode_status = 'malformed'")
     bodies = load(spark, awkward_dir, RESPONSES).join(malformed, "response_id", "left_semi")
     assert not bodies.isEmpty()
     assert_rows(
@@ -112,9 +129,9 @@ def test_an_earlier_submission_moves_the_window_across_midnight(spark, tmp_path)
 
 
 def test_a_ledger_lookup_reaches_the_files(spark, tmp_path):
-    rows = spark.range(100).select("id", (F.col("id") % 10).cast("int").alias("zone"))
-    ledger = Ledger(spark, tmp_path, "id bigint")
+    rows = spark.range(100).selectExpr("id div 10 AS k", "int(id % 10) AS zone")
+    ledger = Ledger(spark, tmp_path, "k bigint")
     ledger.merge(rows, Load("all"))
-    nearby = ledger.near(rows.where("zone = 4"), reach=1)
-    assert nearby.count() == 30
-    assert PlanReport.of(nearby).pushed_filters == ["In(zone, [3,4,5])"]
+    found = ledger.lookup(rows.where("k = 7 AND zone = 4"), ["k"], reach=1)
+    assert PlanReport.of(found).pushed_filters == ["In(zone, [3,4,5])"]
+    assert_rows(found, [(7, 3), (7, 4), (7, 5)])
