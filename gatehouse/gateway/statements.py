@@ -132,9 +132,8 @@ def transcripts(statements: DataFrame) -> DataFrame:
         "session_id", "submitted_at", "record_id", *(t.alias(kind) for kind, t in texts.items())
     ).distinct()
     entry_count = sum(F.col(kind).isNotNull().cast("int") for kind in texts)
-    entries = F.array(
-        *(F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("text")) for kind in texts)
-    )
+    labelled = (F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("text")) for kind in texts)
+    entries = F.filter(F.array(*labelled), lambda entry: entry["text"].isNotNull())
     window = SplitWindow.fit(statements, "session_id", ["submitted_at", "record_id"])
     return (
         window.apply(records, entries_so_far=running_sum(entry_count))
@@ -142,7 +141,7 @@ def transcripts(statements: DataFrame) -> DataFrame:
             "session_id",
             "record_id",
             (F.col("entries_so_far") - entry_count).alias("entries_before"),
-            F.posexplode(F.filter(entries, lambda e: e["text"].isNotNull())).alias("index", "entry"),
+            F.posexplode(entries).alias("index", "entry"),
         )
         .select(
             "session_id",

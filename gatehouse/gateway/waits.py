@@ -88,11 +88,12 @@ def backoff_profile(responses: DataFrame) -> DataFrame:
     What a gap has beyond its pause is time spent in the client, the network and the gateway. A
     gap shorter than its pause is ``early``: the mark of a client that does not back off.
     """
-    polls = responses.where(is_request("get_statement")).select(
-        path_session().alias("session_id"), path_statement().alias("statement_no"), *ARRIVAL
+    statement = (path_session().alias("session_id"), path_statement().alias("statement_no"))
+    polls = materialize(
+        responses.where(is_request("get_statement")).select(*statement, *ARRIVAL).distinct()
     )
     placed = SplitWindow.fit(polls, STATEMENT, ARRIVAL).apply(
-        polls.distinct(), poll_no=row_number(), prior_at=previous("received_at")
+        polls, poll_no=row_number(), prior_at=previous("received_at")
     )
     doubled = FIRST_PAUSE_MS * F.pow(F.lit(2), F.col("poll_no") - 2)
     gaps = derive(
@@ -112,5 +113,5 @@ def backoff_profile(responses: DataFrame) -> DataFrame:
 
 @job
 def poll_backoff_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the gaps between statement polls with the doubling pauses that clients should keep."""
+    """Compare the gaps between statement polls with the doubling pauses clients should keep."""
     return backoff_profile(load(spark, data_dir, "gateway_responses"))

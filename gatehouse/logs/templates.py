@@ -17,8 +17,13 @@ from gatehouse.sources.dataset import load
 
 WILDCARD = "<*>"
 
-# A word that is a parameter on sight: it is quoted, or holds a digit or a slash.
-_OBVIOUS_PARAMETER = r"""(?<!\S)(?:'[^']*+'|"[^"]*+"|[^\s0-9/]*+[0-9/])\S*+"""
+# A word that is a parameter on sight: it is quoted, or holds a digit or a slash. The character
+# classes are spelled out because Java matches them several times faster than ranges and \s.
+_OBVIOUS_PARAMETER = (
+    r"(?<![^ \t\r\n])"
+    r"""(?:'[^']*+'|"[^"]*+"|[^ \t\r\n0123456789/]*+[0123456789/])"""
+    r"[^ \t\r\n]*+"
+)
 
 # A word can be learned as a parameter only if this many fixed words remain beside it.
 _MIN_FIXED_WORDS = 2

@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 from gatehouse.functions import as_column, is_missing, matches
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_WHITE_SPACE = " \t\r\n"
 _END_MARK = StructField("_end_of_payload", BooleanType())
 
 
@@ -51,18 +52,18 @@ def decode_json(
     parsed as a variant, which keeps JSON's types.
     """
     wanted = StructType.fromDDL(schema)
-    empty = is_empty_payload(text)
+    # A failed parse costs an exception, so text that is plainly no object is not tried.
+    trimmed = F.btrim(text, F.lit(_JSON_WHITE_SPACE))
+    promising = _is_braced(as_column(text)) | _is_braced(trimmed)
     # As a generator's output, the text is parsed once. As a plain column, the parse would be
     # copied into every filter on one of its members.
-    once = F.explode(F.array(F.when(~empty, _parse_framed(text, _with_variants(wanted)))))
+    once = F.explode(F.array(F.when(promising, _parse_framed(text, _with_variants(wanted)))))
+
     parsed = F.col("_parsed")
     valid = _is_one_object(parsed)
-    return rows.withColumn("_parsed", once).withColumns(
-        {
-            "decode_status": F.when(valid, "ok").when(empty, "empty").otherwise("malformed"),
-            into: F.when(valid, typed(F.get(parsed, 0), wanted)),
-        }
-    ).drop("_parsed")
+    status = F.when(valid, "ok").when(is_empty_payload(text), "empty").otherwise("malformed")
+    added = {"decode_status": status, into: F.when(valid, typed(F.get(parsed, 0), wanted))}
+    return rows.withColumn("_parsed", once).withColumns(added).drop("_parsed")
 
 
 def typed(value: Column, wanted: DataType) -> Column:
@@ -87,6 +88,10 @@ def typed(value: Column, wanted: DataType) -> Column:
     return F.when(fits, value.try_cast(wanted))
 
 
+def _is_braced(text: Column) -> Column:
+    return text.startswith("{") & text.endswith("}")
+
+
 def _with_variants(wanted: DataType) -> DataType:
     """The same structs and arrays with a variant at every leaf."""
     if isinstance(wanted, StructType):

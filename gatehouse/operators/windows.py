@@ -43,11 +43,13 @@ class WindowFunction:
 
 
 def _running(value: Column, aggregate: Callable, combine: Callable) -> WindowFunction:
-    start = Window.unboundedPreceding
+    def up_to(offset: int, column: Column, window: WindowSpec) -> Column:
+        return aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, offset))
+
     return WindowFunction(
-        within_block=lambda rows: aggregate(value).over(rows.rowsBetween(start, 0)),
+        within_block=lambda rows: up_to(0, value, rows),
         block_summary=lambda position: aggregate(value),
-        across_blocks=lambda summary, blocks: aggregate(summary).over(blocks.rowsBetween(start, -1)),
+        across_blocks=lambda summary, blocks: up_to(-1, summary, blocks),
         combine=combine,
     )
 
@@ -193,8 +195,12 @@ def _bisect(ascending: Column, length: int, value: Column) -> Column:
     """How many elements of a sorted array are at most ``value``."""
     strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(length.bit_length()))))
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(ascending, passed + stride - 1) <= value
-        return F.when(reached, passed + stride).otherwise(passed)
+    def search(sought: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            reached = F.get(ascending, passed + stride - 1) <= sought
+            return F.when(reached, passed + stride).otherwise(passed)
+
+        return F.aggregate(strides, F.lit(0), advance)
 
-    return F.aggregate(strides, F.lit(0), advance)
+    # As a lambda's argument, the value is computed once and not at every stride.
+    return F.transform(F.array(value), search)[0]

@@ -37,6 +37,7 @@ def read_sorted(
     )
     sizes = dict(sorted(collect(rows.groupBy("_file").count(), MAX_FILES)))
     starts = zip(sizes, accumulate(sizes.values(), initial=1))
-    placed = rows.join(F.broadcast(local_table(spark, starts, "_file string, _start long")), "_file")
+    files = local_table(spark, starts, "_file string, _start bigint")
+    placed = rows.join(F.broadcast(files), "_file")
     place = F.col("_start") + F.col("_index")
     return placed.select(place.alias(number), "*").drop("_file", "_index", "_start")

@@ -23,7 +23,9 @@ def read_feed(
     return reader.parquet(str(folder))
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, work: str, batches: int = 3) -> DataFrame:
+def replay(
+    spark: SparkSession, data_dir: str, table: str, work: str, batches: int = 3
+) -> DataFrame:
     """A whole table as a stream of about so many batches.
 
     A folder is streamed where it lies, so a resumed stream also finds the files added since. A

@@ -46,8 +46,13 @@ class SessionStates(LiveTable):
 
     def read(self) -> DataFrame:
         polled = self.table.read().where(F.col("poll").isNotNull())
-        polled_at = F.col("poll.received_at").alias("polled_at")
-        return polled.select("session_id", "poll.state", "poll.app_id", polled_at, "is_disconnected")
+        return polled.select(
+            "session_id",
+            "poll.state",
+            "poll.app_id",
+            F.col("poll.received_at").alias("polled_at"),
+            "is_disconnected",
+        )
 
 
 @job
@@ -60,7 +65,7 @@ def stream_session_state(
 
 
 class FailureAlerts(LiveTable):
-    """One alert per failed session, raised by the first poll to arrive, corrected by earlier ones."""
+    """One alert per failed session, raised at once and corrected if an earlier poll arrives."""
 
     SOURCE = "gateway_responses"
     SCHEMA = """

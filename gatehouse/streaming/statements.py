@@ -51,7 +51,10 @@ class StatementCompletions(LiveTable):
         )
 
     def absorb(self, batch: DataFrame, load: Load) -> None:
-        with cached(batch) as arrived, cached(self.events.lookup(arrived, STATEMENT, 1)) as earlier:
+        with (
+            cached(batch.distinct()) as arrived,
+            cached(self.events.lookup(arrived, STATEMENT, reach=1)) as earlier,
+        ):
             self.table.merge(_pair_up(arrived.unionByName(earlier)), load)
             self.events.merge(arrived, load)
 

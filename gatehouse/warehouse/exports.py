@@ -63,7 +63,7 @@ def try_export(rows: DataFrame, path: str, mode: str | None = None) -> bool:
 def export_write_modes(
     spark: SparkSession, data_dir: str, cutoff: str = REPORTING_START
 ) -> DataFrame:
-    """Export old and new facts to one new folder in every mode, and show what it holds each time."""
+    """Export old and new facts to one folder in every mode, and show what it holds each time."""
     facts = load(spark, data_dir, "daily_facts")
     old, new = before(facts, "loaded_at", cutoff), since(facts, "loaded_at", cutoff)
     path = output_folder(spark, "export_write_modes")

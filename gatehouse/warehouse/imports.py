@@ -30,7 +30,9 @@ SESSIONS_BY_STATE = """
 
 
 @job
-def import_parquet(spark: SparkSession, data_dir: str, name: str = "imported_sessions") -> DataFrame:
+def import_parquet(
+    spark: SparkSession, data_dir: str, name: str = "imported_sessions"
+) -> DataFrame:
     """Register the nested session records under a name, and summarise them by state in SQL."""
     read_parquet(spark, table_path(data_dir, "session_records"), name)
     return query(spark, SESSIONS_BY_STATE, sessions=name)

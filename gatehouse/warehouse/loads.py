@@ -28,7 +28,7 @@ def current_facts(spark: SparkSession, path: str) -> StoredTable:
 
 
 def monthly_loads(facts: DataFrame) -> Iterator[tuple[Load, DataFrame]]:
-    """Divide facts by the month they were loaded in, oldest first, with filters that prune files."""
+    """Divide facts by their month of loading, oldest first, with filters that prune files."""
     for (month,) in sorted(collect(facts.select(month_start("loaded_at")).distinct())):
         next_month = (month + timedelta(days=31)).replace(day=1)
         rows = since(facts, "loaded_at", month.isoformat())

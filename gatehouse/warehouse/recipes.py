@@ -90,7 +90,9 @@ def catalog_databases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def catalog_tables(spark: SparkSession, data_dir: str, database: str = "browse_people") -> DataFrame:
+def catalog_tables(
+    spark: SparkSession, data_dir: str, database: str = "browse_people"
+) -> DataFrame:
     """List one database's tables with their sizes."""
     set_up_browse_databases(spark, data_dir)
     listing = browse(spark, database).where(F.col("database_name") == database)

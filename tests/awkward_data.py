@@ -24,8 +24,8 @@ ALL_SCHEMAS = SCHEMAS | {
 
 TEXTS = [
     None, "", " ", "general", "General", "general ", "NA", "null", "\\N", "a,b", 'say "hi"', '"',
-    "back\\slash\\", "two\nlines", "cr\rlf\r\n", "\ttab", "café", "café", "\U0001f600",
-    "￮", "#hash", "bell\x07\x1f",
+    "back\\slash\\", "two\nlines", "cr\rlf\r\n", "\ttab", "caf\u00e9", "cafe\u0301", "\U0001f600",
+    "\uffee", "#hash", "bell\x07\x1f",
 ]
 SESSION_STATES = [
     None, "starting", "starting", "idle", "idle", "busy", "success", "dead", "error", "killed",
@@ -37,9 +37,10 @@ LOG_LINES = [
     "may not IMPERSONATE kim", "Permission denied", "JAR not found", "ClassNotFoundException: a.B",
     "Unknown queue 'x'", "insufficient resources", "Caused by: disk 7 full", "Caused by: ",
     "caused by: lower", "\tat a.B(c.scala:1)", "2024-03-10 02:30:00 INFO in the skipped hour",
-    "2024-01-01 10:00:00 ERROR two\nlines ", "2024-01-01 10:00:00 WARN ", "2024-01-01 10:00:00 WARN",
+    "2024-01-01 10:00:00 ERROR two\nlines ", "2024-01-01 10:00:00 WARN ",
+    "2024-01-01 10:00:00 WARN", "2024-01-01 10:00:00 TRACE other level",
     "2024-02-30 10:00:00 INFO no such day", "2024-01-01 24:00:00 INFO no such hour",
-    "2024-01-01 10:00:60 INFO no such second", "2024-01-01 10:00:00 TRACE other level",
+    "2024-01-01 10:00:60 INFO no such second",
 ]
 BROKEN_BODIES = [
     None, "", "\n\n", " ", "\r\n", "{}", "<html>", '"text"', "null", "[]", '[{"id":1}]', '{"id":1',
@@ -156,8 +157,9 @@ class _Maker(random.Random):
         )
 
     def session_body(self, session):
+        wrong_ids = (session + 1, str(session), float(session), 2**63, None)
         return {
-            "id": self.pick(*[session] * 12, session + 1, str(session), float(session), 2**63, None),
+            "id": self.pick(*[session] * 12, *wrong_ids),
             "state": self.pick(*SESSION_STATES, 5, "5", {"state": "idle"}),
             "kind": self.pick("spark", "spark", "spark", "Spark", None, True),
             "appId": self.pick(None, "app é\n", 7, "[1]"),
@@ -179,6 +181,7 @@ class _Maker(random.Random):
     def response(self, response_id):
         session, number = self.key(40), self.key(4)
         path = f"/sessions/{session}"
+        odd_paths = (path + "\n", path + "/", f"/sessions/0{session}", "/sessions/" + "1" * 19)
         listed = self.pick(None, "x", [], [self.session_body(session), 5, None, "{}", []])
         method, url, content = self.pick(
             ("GET", "/sessions", {"sessions": listed}),
@@ -187,11 +190,7 @@ class _Maker(random.Random):
             ("DELETE", path, {"msg": "deleted"}),
             *[("POST", f"{path}/statements", self.statement_body(number))] * 3,
             *[("GET", f"{path}/statements/{number}", self.statement_body(number))] * 7,
-            (
-                self.pick("GET", "get"),
-                self.pick(path + "\n", path + "/", f"/sessions/0{session}", "/sessions/" + "1" * 19),
-                self.session_body(session),
-            ),
+            (self.pick("GET", "get"), self.choice(odd_paths), self.session_body(session)),
         )
         body = json.dumps(content, indent=self.pick(None, None, 1))
         return (

@@ -43,8 +43,8 @@ def test_concat_text_spells_numbers_and_keeps_nulls(apply):
 
 def test_contains_any_takes_markers_literally_and_folds_only_ascii(apply):
     found = fn.contains_any("v", ["unknown queue", "a.b"])
-    kelvin = "un\N{KELVIN SIGN}nown queue"
-    assert apply(found, "string", "UNKNOWN Queue", kelvin, "axb", None) == [True, False, False, None]
+    texts = ("UNKNOWN Queue", "un\N{KELVIN SIGN}nown queue", "axb", None)
+    assert apply(found, "string", *texts) == [True, False, False, None]
     assert apply(fn.contains_any("v", []), "string", "any") == [False]
 
 

@@ -5,7 +5,15 @@ from datetime import date
 
 import pytest
 
-from gatehouse.gateway import capacity, connections, responses, sessions, settings, statements, waits
+from gatehouse.gateway import (
+    capacity,
+    connections,
+    responses,
+    sessions,
+    settings,
+    statements,
+    waits,
+)
 from gatehouse.sources.catalog import fresh_database
 from gatehouse.sources.dataset import load
 from tests.support import assert_rows, at, table
@@ -112,9 +120,10 @@ def test_how_a_wait_ends(spark, seconds, answer, expected):
 
 
 def test_pauses_double_up_to_five_seconds(spark):
-    polls = traffic(spark, *((1, second, "GET /sessions/1/statements/0", {}) for second in range(20)))
+    polls = [(1, second, "GET /sessions/1/statements/0", {}) for second in range(20)]
+    profile = waits.backoff_profile(traffic(spark, *polls))
     expected = [(2**n, 1, int(2**n > 1000)) for n in range(13)] + [(5000, 6, 6)]
-    assert_rows(waits.backoff_profile(polls).select("pause_ms", "poll_count", "early_count"), expected)
+    assert_rows(profile.select("pause_ms", "poll_count", "early_count"), expected)
 
 
 def test_streaks_end_at_a_healthy_session(spark):
@@ -137,9 +146,9 @@ def test_queue_load_across_midnight_and_back_to_back(spark):
         }
         for n, (start, end) in enumerate(hours)
     ]
-    load_per_day = capacity.daily_queue_load(table(spark, "session_records", held), attempts(spark, 1))
+    days = capacity.daily_queue_load(table(spark, "session_records", held), attempts(spark, 1))
     assert_rows(
-        load_per_day.drop("queue_name"),
+        days.drop("queue_name"),
         [
             (date(2024, 1, 1), 1, 48.0, 4),
             (date(2024, 1, 2), 3, 144.0, 8),
@@ -161,7 +170,7 @@ def test_creation_request_in_full(spark):
 
 def test_creation_requests_are_saved_as_json_lines(spark, awkward_dir, tmp_path):
     requests = settings.session_request_bodies(spark, awkward_dir, tmp_path / "out")
-    assert sorted(json_lines(tmp_path / "out")) == sorted(r.request_body for r in requests.collect())
+    assert_rows(zip(json_lines(tmp_path / "out")), requests.select("request_body"))
 
 
 def test_statement_requests_decode_to_their_code(spark, awkward_dir):

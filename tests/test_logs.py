@@ -42,7 +42,8 @@ def test_other_prefixes(spark):
 
 
 def test_planted_templates_are_recovered(spark):
-    lines = [f"user {a} joined  team {b} after {n} ms" for n, (a, b) in enumerate(product(NAMES, NAMES))]
+    pairs = enumerate(product(NAMES, NAMES))
+    lines = [f"user {user} joined  team {team} after {n} ms" for n, (user, team) in pairs]
     lines += [f"opened /data/{name} as 'my {name}'" for name in NAMES] * 2
     lines += ["the cache is warm", "the cache is cold", "Error: disk 3 melted", *NAMES, None, " "]
     app_lines = [{"app_id": "a", "container_no": 1, "line_no": 1, "line_text": lines[0]}] * 2
@@ -50,7 +51,7 @@ def test_planted_templates_are_recovered(spark):
         sessions_with(spark, lines), table(spark, "app_logs", app_lines), rare_share=0.05
     )
     assert_rows(
-        found.select("template", "session_line_count", "app_line_count", "is_rare", "worth_reading"),
+        found.drop("template_id", "line_count", "example", "line_share"),
         [
             ("user <*> joined team <*> after <*> ms", 25, 1, False, False),
             ("opened <*> as <*>", 10, 0, False, False),
@@ -92,7 +93,8 @@ def test_planted_stories_are_recovered(spark):
         if failed and (cause := planted.setdefault(n, rng.choice(list(causes)))):
             message = causes[cause].format(name=rng.choice(NAMES), n=n)
             wrapped = ["Exception in main: a.StopException: giving up", "\tat a.B(B.scala:1)"]
-            trace = rng.choice([[f"Error: {message}"], [*wrapped, f"Caused by: a.BError: {message}"]])
+            nested = [*wrapped, f"Caused by: a.BError: {message}"]
+            trace = rng.choice([[f"Error: {message}"], nested])
             if rng.random() < 0.3:
                 log += wrapped
                 app_lines += [
@@ -109,7 +111,8 @@ def test_planted_stories_are_recovered(spark):
     ).collect()
     sizes = Counter(planted.values())
     assert len(found) == 120
-    assert {(planted[r.session_id], r.story, r.story_size, r.known_cause, r.is_new) for r in found} == {
+    told = {(planted[r.session_id], r.story, r.story_size, r.known_cause, r.is_new) for r in found}
+    assert told == {
         ("disk", "volume of <*> filled up at <*> gib", sizes["disk"], None, True),
         ("licence", "licence server <*> refused", sizes["licence"], None, True),
         ("queue", "unknown queue <*>", sizes["queue"], "wrong_queue", False),

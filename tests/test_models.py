@@ -57,7 +57,8 @@ def test_runtime_error_is_half_that_of_a_constant(spark, data_root, tmp_path, sc
     typical = f"""
         SELECT avg(ln(1 + epoch(completed_at - submitted_at)))
         FROM (SELECT DISTINCT ON (record_id) * FROM statement_records)
-        WHERE code_text IS NOT NULL AND submitted_at < '{CUTOFF}' AND completed_at >= submitted_at"""
+        WHERE code_text IS NOT NULL AND submitted_at < '{CUTOFF}'
+          AND completed_at >= submitted_at"""
     (constant,) = duck(folder).execute(typical).fetchone()
     result = statement_runtime.predict_statement_runtime(spark, folder, output=tmp_path / "model")
     timed = result.where("actual_seconds IS NOT NULL").toPandas()

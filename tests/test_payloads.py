@@ -2,7 +2,6 @@ import json
 import random
 from datetime import date
 
-import pytest
 from pyspark.sql import functions as F
 
 from gatehouse.operators.payloads import decode_json, encode_json, json_object
@@ -47,7 +46,7 @@ def test_known_traps(spark):
     texts = [
         None, "", "\n\n", " ", "\r\n", "{}", " {}\r\n\t", "{bad", "null", "5", '"a"', "[]", "[{}]",
         "{} x", "{}{}", "{},{}", "{}]", "{},", "{'id':1}", '{"id":NaN}', '{"id":1,}', '{"id":01}',
-        '{"a":"\\x"}', '{"a":"\t"}', '{"a":1}//', "﻿{}", '{"id":1,"id":2}', '{"ID":1}',
+        '{"a":"\\x"}', '{"a":"\t"}', '{"a":1}//', "\ufeff{}", '{"id":1,"id":2}', '{"ID":1}',
         '{"id":1.0}', '{"id":1e2}', '{"id":"1"}', '{"id":""}', '{"id":9223372036854775807}',
         '{"id":9223372036854775808,"state":"x"}', '{"state":"\\u00e9\\n\\"\\ud83d\\ude00"}',
         '{"state":"true"}', '{"state":true}', '{"state":1e999}', '{"state":"{}"}',

@@ -1,9 +1,14 @@
 """The shape of the physical plans, which is what decides whether a job scales."""
 
+import re
+
 import pytest
 
+import gatehouse as gh
 from gatehouse.plans.inspection import PlanReport
 from gatehouse.registry import jobs
+from gatehouse.sources.dataset import load, load_for_parsing
+from gatehouse.warehouse.reports import summarize_since
 
 SHUFFLE_BUDGETS = {
     "daily_extract": 0,
@@ -66,3 +71,24 @@ def test_a_cutoff_on_text_reaches_the_files(plan_of):
 )
 def test_no_table_is_broadcast_regardless_of_its_size(plan_of, name):
     assert "Broadcast" not in plan_of(name).tree
+
+
+def test_verbs_give_the_plan_of_the_same_sql(spark, data_dir):
+    facts = gh.register_view(load(spark, data_dir, "daily_facts"), "planned_facts")
+    text = """
+        SELECT group_key, count(*) AS total, avg(measure) AS mean_value FROM planned_facts
+        WHERE fact_date >= '2024-01-01' GROUP BY group_key ORDER BY total DESC, group_key"""
+    by_verbs = summarize_since(facts, "fact_date", "2024-01-01", "group_key", "measure")
+    first, second = (
+        re.sub(r"#\d+|plan_id=\d+", "", PlanReport.of(rows).text)
+        for rows in (by_verbs, gh.query(spark, text))
+    )
+    assert first == second
+
+
+def test_only_a_table_with_few_splits_is_dealt_out(spark, data_dir, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    scores = load(spark, data_dir, "scores")
+    gh.write_parquet(scores.repartition(cores), tmp_path / "scores.parquet")
+    assert PlanReport.of(load_for_parsing(spark, tmp_path, "scores")).shuffles == 0
+    assert PlanReport.of(load_for_parsing(spark, data_dir, "scores")).shuffles == int(cores > 2)

@@ -51,8 +51,10 @@ def test_frequent_values_keep_their_bounds_when_the_sketch_overflows(spark):
 
 
 def test_frequent_log_messages(spark, any_dir):
-    patterns = "SELECT regexp_replace(line_text, '[0-9]+', '#', 'g') FROM app_logs"
-    exact = Counter(text for (text,) in duck(any_dir).execute(patterns).fetchall() if text is not None)
+    patterns = """
+        SELECT regexp_replace(line_text, '[0-9]+', '#', 'g'), count(*)
+        FROM app_logs WHERE line_text IS NOT NULL GROUP BY 1"""
+    exact = Counter(dict(duck(any_dir).execute(patterns).fetchall()))
     total = exact.total()
     found = dict(approx_frequent_log_messages(spark, any_dir).collect())
     assert {text for text, count in exact.items() if count >= 0.01 * total} <= found.keys()

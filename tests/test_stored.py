@@ -82,12 +82,14 @@ def test_upserts_give_one_table_in_any_order(spark, tmp_path):
     def fact(fact_id, revision, note):
         return {"fact_id": fact_id, "revision": revision, "extra": note, "loaded_at": at()}
 
-    loads = [[fact(1, 1, "first"), fact(2, 1, "only")] * 2, [fact(1, 3, None)], [fact(1, 2, "late")]]
+    originals = [fact(1, 1, "first"), fact(2, 1, "only")]
+    loads = [originals * 2, [fact(1, 3, None)], [fact(1, 2, "late")]]
     for number, order in enumerate(permutations(loads)):
         facts = current_facts(spark, tmp_path / str(number))
         for step, rows in enumerate([*order, order[0]]):
             facts.merge(table(spark, "daily_facts", rows), Load("feed", step))
-        assert_rows(facts.read().select("fact_id", "revision", "extra"), [(1, 3, None), (2, 1, "only")])
+        stored = facts.read().select("fact_id", "revision", "extra")
+        assert_rows(stored, [(1, 3, None), (2, 1, "only")])
 
 
 @pytest.mark.parametrize("job", [facts_upsert, daily_summary_refresh])

@@ -108,10 +108,8 @@ def test_script_job_keeps_the_tables_before_its_error(spark, awkward_dir, tmp_pa
         .fetchone()
     )
     report = sql_work.run_sql_script(spark, awkward_dir, tmp_path)
-    assert_rows(
-        report.drop("message"),
-        [(1, "ok", kept), (2, "ok", best), (3, "ok", above), (4, "error", None), (5, "skipped", None)],
-    )
+    done = [(1, "ok", kept), (2, "ok", best), (3, "ok", above)]
+    assert_rows(report.drop("message"), [*done, (4, "error", None), (5, "skipped", None)])
     assert {folder.name for folder in tmp_path.iterdir()} == {"kept", "best"}
     assert spark.catalog.currentDatabase() == "default"
 
