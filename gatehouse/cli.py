@@ -5,9 +5,11 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Sequence
 
-from gatehouse.registry import jobs
+from gatehouse.plans.inspection import PlanReport
+from gatehouse.registry import Job, jobs
 from gatehouse.session import build_session
 from gatehouse.sources.files import write_parquet
 
@@ -45,18 +47,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _print_jobs() -> None:
-    for name, job in jobs().items():
-        options = list(inspect.signature(job).parameters.values())[2:]
-        print(name, *(f"[{option.name}={option.default!r}]" for option in options))
-        print("   ", inspect.getdoc(job).splitlines()[0])
+def _describe(job: Job) -> str:
+    options = list(inspect.signature(job).parameters.values())[2:]
+    usage = " ".join([job.__name__, *(f"[{o.name}={o.default!r}]" for o in options)])
+    return f"{usage}\n    {inspect.getdoc(job).splitlines()[0]}\n"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        _print_jobs()
+        sys.stdout.write("".join(map(_describe, jobs().values())))
         return
 
     job, options = jobs()[arguments.job], dict(arguments.set)
@@ -69,6 +70,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.save:
         write_parquet(result, arguments.save)
     elif arguments.explain:
-        result.explain("formatted")
+        plan = PlanReport.of(result)
+        print(plan.text.rstrip(), plan.summary(), sep="\n\n")
     else:
         result.show(arguments.show, truncate=60)

@@ -61,13 +61,13 @@ def _per_template(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _mentions(sessions: DataFrame, app_logs: DataFrame) -> DataFrame:
     """One row per session and template in its own log or in its application's."""
-    owners = sessions.select(F.col("session_id").alias("owner"), has_failed().alias("failed"), "*")
-    sources = owners.select("owner", "failed", "session_id").unionByName(
-        owners.select("owner", "failed", "app_id").where(F.col("app_id").isNotNull()),
-        allowMissingColumns=True,
-    )
+    owners = sessions.withColumns({"owner": F.col("session_id"), "failed": has_failed()})
+    # A source of lines has either a session_id or an app_id, and the other is null.
+    own_logs = owners.select("owner", "failed", "session_id")
+    applications = owners.select("owner", "failed", "app_id").where(F.col("app_id").isNotNull())
+    sources = own_logs.unionByName(applications, allowMissingColumns=True).distinct()
     logged = _templates_per_source(sessions, app_logs)
-    owned = balanced_join(logged, sources.distinct(), ["session_id", "app_id"], match_nulls=True)
+    owned = balanced_join(logged, sources, ["session_id", "app_id"], match_nulls=True)
     return _per_template(owned, "owner", "failed").withColumnRenamed("owner", "session_id")
 
 

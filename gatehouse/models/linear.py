@@ -8,6 +8,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatehouse.plans.workspace import cached
+
 _FEATURE_PREFIX = "x_"
 
 # What a model of each family predicts when it has seen no example.
@@ -32,8 +34,7 @@ def fit(examples: DataFrame, label: Column, family: str, penalty: float) -> Pipe
     fades in a large one.
     """
     features = [name for name in examples.columns if name.startswith(_FEATURE_PREFIX)]
-    training = examples.select(*features, label.cast("double").alias("label")).persist()
-    try:
+    with cached(examples.select(*features, label.cast("double").alias("label"))) as training:
         count = training.count()
         if count == 0:
             constant = f"SELECT *, double({_UNINFORMED[family]}) AS prediction FROM __THIS__"
@@ -41,5 +42,3 @@ def fit(examples: DataFrame, label: Column, family: str, penalty: float) -> Pipe
         regression = GeneralizedLinearRegression(family=family, regParam=penalty / count, tol=1e-3)
         assembler = VectorAssembler(inputCols=features, outputCol="features")
         return Pipeline(stages=[assembler, regression]).fit(training)
-    finally:
-        training.unpersist()

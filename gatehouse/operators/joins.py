@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions import as_names, named
+from gatehouse.plans.inspection import is_broadcastable
 
 Keys = str | Iterable[str] | Mapping[str, str]
 
@@ -58,9 +59,10 @@ def left_join(
     sides takes the ``suffixes``.
 
     Spark cannot split the right side of a left join, so all matches of a hot key would go to one
-    task. The matches therefore come from an inner join, and the unmatched rows from an anti join
-    against the distinct right keys. That reads both sides twice, so they must be deterministic.
-    Pass ``many_matches=False`` for a single pass when no key is frequent on the right.
+    task. Unless Spark finds that side small enough to broadcast, the matches therefore come from
+    an inner join, and the unmatched rows from an anti join against the distinct right keys. That
+    reads both sides twice, so they must be deterministic. Pass ``many_matches=False`` for a
+    single pass when no key is frequent on the right.
     """
     pairs = _key_pairs(by)
     attached = [name for name in right.columns if name not in pairs.values()]
@@ -69,8 +71,9 @@ def left_join(
         {n: n + suffixes[0] for n in left.columns if n.lower() in shared and n not in pairs}
     )
     right = right.withColumnsRenamed({n: n + suffixes[1] for n in attached if n.lower() in shared})
-    if not many_matches:
-        return balanced_join(left, right, pairs, "left")
+    in_one_pass = balanced_join(left, right, pairs, "left")
+    if not many_matches or is_broadcastable(right):
+        return in_one_pass
     right_keys = right.select(*map(named, dict.fromkeys(pairs.values()))).distinct()
     unmatched = balanced_join(left, right_keys, pairs, "left_anti")
     return balanced_join(left, right, pairs).unionByName(unmatched, allowMissingColumns=True)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-import io
 import re
-from contextlib import redirect_stdout
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within the session's limit for automatic broadcasts."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 @dataclass(frozen=True)
 class PlanReport:
     """A DataFrame's formatted plan. After an action, it is the plan that really ran."""
@@ -18,9 +22,9 @@ class PlanReport:
 
     @classmethod
     def of(cls, rows: DataFrame) -> PlanReport:
-        with redirect_stdout(io.StringIO()) as printed:
-            rows.explain("formatted")
-        return cls(printed.getvalue())
+        # The text that DataFrame.explain prints; capturing stdout would not be safe in threads.
+        explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+        return cls(explain(rows._jdf.queryExecution(), "formatted"))
 
     @property
     def tree(self) -> str:
@@ -53,3 +57,14 @@ class PlanReport:
     def read_schemas(self) -> list[str]:
         """For each file scan, the columns that it reads."""
         return re.findall(r"^ReadSchema: struct<(.*)>$", self.text, re.MULTILINE)
+
+    def summary(self) -> str:
+        """One line with the counts and warning signs to look at before a large run."""
+        facts = {
+            "file scans": len(self.read_schemas),
+            "with pushed filters": sum(map(bool, self.pushed_filters)),
+            "shuffles": self.shuffles,
+            "runs Python": self.runs_python,
+            "pairs all rows": self.pairs_all_rows,
+        }
+        return ", ".join(f"{name}: {value}" for name, value in facts.items())

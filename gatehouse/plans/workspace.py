@@ -7,11 +7,14 @@ them.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gatehouse.plans.storage import Location
+from gatehouse.session import configured
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,3 +49,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a ``with`` block. Lost blocks are recomputed from lineage.
+
+    A cached plan normally keeps all its shuffle partitions, however small, and each would become
+    a task in every later pass and a file in every write. Here Spark may merge them.
+    """
+    mergeable = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with configured(rows.sparkSession, mergeable):
+        rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -69,12 +69,16 @@ def attach_parquet(
     A name that is taken is an error, unless ``repoint`` allows pointing that table at ``path``.
     No file is copied or removed.
     """
-    location = str(Location(spark, path))
+    values = {"name": name, "at": str(Location(spark, path))}
     if repoint and spark.catalog.tableExists(name):
-        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :at", {"name": name, "at": location})
-    else:
-        columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        spark.catalog.createTable(name, location, "parquet", columns)
+        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :at", values)
+        return
+    # Another job may attach the same table at this moment.
+    guard = "IF NOT EXISTS" if repoint else ""
+    declared = schema.toDDL() if isinstance(schema, StructType) else schema
+    columns = f"({declared})" if declared else ""
+    text = f"CREATE TABLE {guard} IDENTIFIER(:name) {columns} USING parquet LOCATION :at"
+    spark.sql(text, values)
 
 
 def databases(spark: SparkSession) -> DataFrame:

@@ -18,6 +18,9 @@ from gatehouse.sources.local import local_table
 SMALL_PART_SETTING = "spark.gatehouse.storedTable.smallPartBytes"
 SMALL_PART_BYTES = 16 * 2**20
 
+# No load rewrites more than this, however large the table is.
+MAX_REWRITE_BYTES = 64 * 2**30
+
 
 class Load(NamedTuple):
     """The identity of a delivery. A feed keeps one name and counts its deliveries in ``step``."""
@@ -37,7 +40,7 @@ def parts_to_rewrite(sizes: dict[str, int], small: int) -> list[str]:
     """The newest parts, for as long as each is small or at most twice those already taken."""
     taken, total = [], 0
     for part, size in reversed(sizes.items()):
-        if taken and size > max(small, 2 * total):
+        if total + size > MAX_REWRITE_BYTES or (taken and size > max(small, 2 * total)):
             break
         taken.append(part)
         total += size
@@ -45,14 +48,14 @@ def parts_to_rewrite(sizes: dict[str, int], small: int) -> list[str]:
 
 
 class StoredTable:
-    """A persistent table with one writer, kept as a few immutable Parquet folders.
+    """A persistent table with one writer, kept as immutable Parquet folders.
 
     ``combine`` reduces rows to one per key, for example by keeping the highest revision or by
     adding counts. It must be associative and keep the schema. Without it, loads are appended.
 
     A load is combined with the newest parts while those are small or of like size. A small table
     is thus simply rewritten. In a large one, a load costs about its own size, a row is rewritten
-    a logarithmic number of times, and :meth:`read` combines the few parts that remain.
+    a logarithmic number of times, and :meth:`read` combines the parts that remain.
 
     A load counts once a small commit file names it and the new list of parts. A run that stops
     earlier leaves the table as it was. Nothing is overwritten or removed, so a running query

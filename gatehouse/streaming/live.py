@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gatehouse.functions import is_one_of
 from gatehouse.operators.joins import balanced_join
+from gatehouse.plans.workspace import cached
 from gatehouse.sources.local import collect
 from gatehouse.sources.stored import Load, StoredTable
 from gatehouse.streaming.feeds import replay
@@ -68,15 +69,6 @@ class LiveTable(ABC):
         return self.catch_up(replay(self.spark, data_dir, self.SOURCE, f"{self.folder}/replay"))
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch in memory while it is used several times. Lost blocks are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def day_zone(moment: str) -> Column:
     """A :class:`Ledger` zone for rows that carry a time: the number of its day."""
     return F.unix_date(F.col(moment).cast("date")).alias("zone")

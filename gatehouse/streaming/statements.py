@@ -13,10 +13,10 @@ from gatehouse.gateway.protocol import (
 )
 from gatehouse.operators.joins import balanced_join
 from gatehouse.operators.verbs import summarize
-from gatehouse.plans.workspace import output_folder
+from gatehouse.plans.workspace import cached, output_folder
 from gatehouse.registry import job
 from gatehouse.sources.stored import Load
-from gatehouse.streaming.live import Ledger, LiveTable, cached, day_zone
+from gatehouse.streaming.live import Ledger, LiveTable, day_zone
 
 _ANSWER = """
     answer struct<received_at timestamp_ntz, response_id bigint, state string, output_status string>

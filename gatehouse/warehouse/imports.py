@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from gatehouse.functions import is_missing, iso_date, matches, named
+from gatehouse.functions import is_missing, iso_date, matches, named, quote
 from gatehouse.plans.workspace import output_folder, scratch_folder
 from gatehouse.registry import job
-from gatehouse.sources.catalog import fresh_database, open_table
+from gatehouse.sources.catalog import fresh_database
 from gatehouse.sources.dataset import load, table_path
 from gatehouse.sources.files import CSV_DIALECT, read_csv, read_parquet, write_csv
 from gatehouse.sources.quarantine import save_with_quarantine
@@ -35,7 +35,7 @@ def import_parquet(
 ) -> DataFrame:
     """Register the nested session records under a name, and summarise them by state in SQL."""
     read_parquet(spark, table_path(data_dir, "session_records"), name)
-    return query(spark, SESSIONS_BY_STATE, sessions=name)
+    return query(spark, SESSIONS_BY_STATE, sessions=quote(name))
 
 
 def lay_out_deliveries(lines: DataFrame, folder: str) -> None:
@@ -124,5 +124,4 @@ def import_csv_inferred(
     facts = load(spark, data_dir, "daily_facts")
     path = output_folder(spark, "import_csv_inferred", output)
     write_csv(facts.select("fact_id", "fact_date", "group_key", "measure", "units"), path)
-    read_csv(spark, path, name, multi_line=True)
-    return describe_columns(open_table(spark, name))
+    return describe_columns(read_csv(spark, path, name, multi_line=True))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions import bucket, month_start, named, widen
@@ -13,6 +13,7 @@ from gatehouse.registry import job
 from gatehouse.sources.catalog import open_table
 from gatehouse.sources.dataset import catalog_table, load, table_path
 from gatehouse.sources.files import read_parquet, write_csv, write_parquet
+from gatehouse.sources.local import DEFAULT_MAX_ROWS, collect
 from gatehouse.sources.statements import query
 from gatehouse.warehouse.defaults import REPORTING_START
 
@@ -58,6 +59,14 @@ def dated_group_summary(
     return summarize_since(facts, "fact_date", cutoff, "group_key", "measure")
 
 
+def fetch_group_summary(
+    spark: SparkSession, table: str, cutoff: str, max_rows: int = DEFAULT_MAX_ROWS
+) -> list[Row]:
+    """The group summary of a catalog table of facts as local rows, largest groups first."""
+    facts = open_table(spark, table)
+    return collect(summarize_since(facts, "fact_date", cutoff, "group_key", "measure"), max_rows)
+
+
 @job
 def bucket_statistics(spark: SparkSession, data_dir: str, buckets: int = 5) -> DataFrame:
     """Count, sum, average and bound twice the units for each remainder of the units."""

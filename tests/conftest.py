@@ -1,5 +1,5 @@
 import os
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import count
 from pathlib import Path
 
@@ -7,9 +7,8 @@ import pytest
 from hypothesis import settings as hypothesis_settings
 
 from gatehouse import build_session
-from gatehouse.operators.windows import MIN_BLOCK_ROWS_SETTING
 from gatehouse.plans.storage import Location
-from gatehouse.sources.stored import SMALL_PART_SETTING
+from gatehouse.session import configured
 from tests.awkward_data import awkward_tables, write_tables
 
 hypothesis_settings.register_profile("spark", deadline=None, database=None, derandomize=True)
@@ -22,8 +21,6 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # Many tiny queries never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -48,35 +45,8 @@ def data_dir(data_root):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    original = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            original.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in original.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
-
-
-@pytest.fixture
-def like_a_cluster(configure):
-    """Make small tables take the paths of large ones, in a session with other defaults."""
-    configure(
-        {
-            MIN_BLOCK_ROWS_SETTING: "1",
-            SMALL_PART_SETTING: "0",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.files.openCostInBytes": "0",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.ansi.enabled": "false",
-        }
-    )
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture(scope="session")

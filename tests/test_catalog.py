@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 import gatehouse as gh
-from gatehouse.plans.workspace import materialize, shared_folder
+from gatehouse.plans.workspace import cached, materialize, shared_folder
 from gatehouse.sources.catalog import attach_parquet, fresh_database, using_database
 from gatehouse.sources.dataset import catalog_table
 from tests.support import assert_rows
@@ -88,6 +88,13 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_caching_does_not_keep_thousands_of_empty_partitions(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    with cached(gh.sequence(spark, 100).selectExpr("id % 7").distinct()) as rows:
+        assert rows.rdd.getNumPartitions() == 1
+    assert not rows.is_cached
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

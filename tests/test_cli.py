@@ -17,7 +17,7 @@ def test_run_saves_the_result_of_a_job_with_options(spark, awkward_dir, tmp_path
     assert spark.read.parquet(saved).count() == 3
 
 
-@pytest.mark.parametrize(("flags", "printed"), [([], "user_name"), (["--explain"], "Scan")])
+@pytest.mark.parametrize(("flags", "printed"), [([], "user_name"), (["--explain"], "shuffles")])
 def test_run_prints(spark, awkward_dir, capsys, flags, printed):
     main(["run", "table_preview", "--data", awkward_dir, "--set", "table=accounts", *flags])
     assert printed in capsys.readouterr().out

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators.joins import audit_join, balanced_join, left_join
 from gatehouse.plans.inspection import PlanReport
+from gatehouse.session import configured
 from gatehouse.sources.local import local_table
 from tests.support import assert_rows
 
@@ -19,7 +20,8 @@ def test_left_join_and_its_audit_agree_with_nested_loops(spark, lefts, rights, m
     left = local_table(spark, lefts, "k int, v int")
     right = local_table(spark, rights, "j bigint, v int")
 
-    joined = left_join(left, right, {"k": "j"}, many_matches=many_matches)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = left_join(left, right, {"k": "j"}, many_matches=many_matches)
     assert joined.columns == ["k", "v_x", "v_y"]
     assert_rows(joined, expected)
 
@@ -43,6 +45,11 @@ def test_left_key_keeps_its_name_when_the_right_side_has_it_too(spark):
     assert left_join(left, right, {"id": "user_id"}).columns == ["id", "ID_y"]
 
 
+def test_a_small_right_side_is_joined_in_one_pass(spark):
+    plan = PlanReport.of(left_join(spark.range(10**9), spark.range(10), "id"))
+    assert plan.shuffles == 0 and plan.tree.count("Join") == 1
+
+
 def test_a_join_needs_keys(spark):
     with pytest.raises(ValueError):
         left_join(spark.range(1), spark.range(1), [])

@@ -1,36 +1,56 @@
 """Every job that has a statement in SQL returns exactly what that states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from gatehouse.operators.windows import MIN_BLOCK_ROWS_SETTING
 from gatehouse.registry import jobs, specification
+from gatehouse.session import configured
+from gatehouse.sources.stored import SMALL_PART_SETTING
 from tests.support import assert_meets_specification
 
-STATED = [pytest.param(job, id=name) for name, job in jobs().items() if specification(job)]
-UNSTATED = [pytest.param(job, id=name) for name, job in jobs().items() if not specification(job)]
-
-
-@pytest.mark.parametrize("job", STATED)
-def test_on_the_sample_data(spark, data_dir, job):
-    assert_meets_specification(spark, job, data_dir)
-
-
-@pytest.mark.parametrize("job", STATED)
-def test_on_awkward_data(spark, awkward_dir, job):
-    assert_meets_specification(spark, job, awkward_dir)
-
-
-@pytest.mark.parametrize("job", STATED)
-def test_on_awkward_data_with_large_table_plans(spark, awkward_dir, like_a_cluster, job):
-    assert_meets_specification(spark, job, awkward_dir)
-
-
-@pytest.mark.parametrize("job", STATED)
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_meets_specification(spark, job, empty_dir)
-
-
-@pytest.mark.parametrize("job", UNSTATED)
-def test_other_jobs_survive_awkward_and_empty_tables(spark, awkward_dir, empty_dir, job):
-    filled, empty = job(spark, awkward_dir), job(spark, empty_dir)
+STATED = [name for name, job in jobs().items() if specification(job)]
+UNSTATED = [name for name in jobs() if name not in STATED]
+
+# These make small tables take the plans of large ones, in a session with other defaults.
+LIKE_A_CLUSTER = {
+    MIN_BLOCK_ROWS_SETTING: "1",
+    SMALL_PART_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.openCostInBytes": "0",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.sql.ansi.enabled": "false",
+}
+
+# name: (the fixture that gives the data folder, session settings)
+TRIALS = {
+    "sample": ("data_dir", {}),
+    "awkward": ("awkward_dir", {}),
+    "awkward_like_a_cluster": ("awkward_dir", LIKE_A_CLUSTER),
+    "empty": ("empty_dir", {}),
+}
+
+
+@pytest.fixture(scope="module", params=TRIALS)
+def trial(request, spark):
+    """The finished checks of the selected jobs. Tiny jobs leave Spark idle, so they overlap."""
+    fixture, settings = TRIALS[request.param]
+    folder = request.getfixturevalue(fixture)
+    calls = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+    names = [call["name"] for call in calls if call.get("trial") == request.param]
+    with configured(spark, settings), ThreadPoolExecutor(6) as pool:
+        return {n: pool.submit(assert_meets_specification, spark, jobs()[n], folder) for n in names}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_job_meets_its_specification(trial, name):
+    trial[name].result()
+
+
+@pytest.mark.parametrize("name", UNSTATED)
+def test_other_jobs_survive_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
+    filled, empty = (jobs()[name](spark, folder) for folder in (awkward_dir, empty_dir))
     assert filled.dtypes == empty.dtypes
     assert len(filled.collect()) >= max(1, len(empty.collect()))

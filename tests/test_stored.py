@@ -78,6 +78,10 @@ def test_parts_and_rewrites_stay_logarithmic():
     assert written <= 100 * loads * math.log2(loads)
 
 
+def test_no_load_rewrites_a_huge_table():
+    assert parts_to_rewrite({"old": 2**40, "new": 2**40}, small=10) == []
+
+
 def test_upserts_give_one_table_in_any_order(spark, tmp_path):
     def fact(fact_id, revision, note):
         return {"fact_id": fact_id, "revision": revision, "extra": note, "loaded_at": at()}

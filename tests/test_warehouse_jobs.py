@@ -54,6 +54,13 @@ def test_nan_is_above_every_number(spark, tmp_path, job):
     assert_meets_specification(spark, job, write_tables(tmp_path, {"daily_facts": facts}))
 
 
+def test_group_summary_as_local_rows(spark, awkward_dir):
+    facts = catalog_table(spark, awkward_dir, "daily_facts")
+    rows = reports.fetch_group_summary(spark, facts, "2024-02-01")
+    assert [row.total for row in rows] == sorted((row.total for row in rows), reverse=True)
+    assert_rows(rows, reports.dated_group_summary(spark, awkward_dir, "2024-02-01"))
+
+
 def test_bare_and_qualified_names_open_the_same_table(spark, awkward_dir):
     qualified = catalog_table(spark, awkward_dir, "daily_facts")
     with using_database(spark, dataset_database(spark, awkward_dir)):
