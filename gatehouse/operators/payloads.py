@@ -18,6 +18,7 @@ from pyspark.sql.types import (
 )
 
 from gatehouse.functions import as_column, is_missing, matches
+from gatehouse.operators.verbs import derive_once
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_WHITE_SPACE = " \t\r\n"
@@ -55,15 +56,22 @@ def decode_json(
     # A failed parse costs an exception, so text that is plainly no object is not tried.
     trimmed = F.btrim(text, F.lit(_JSON_WHITE_SPACE))
     promising = _is_braced(as_column(text)) | _is_braced(trimmed)
-    # As a generator's output, the text is parsed once. As a plain column, the parse would be
-    # copied into every filter on one of its members.
-    once = F.explode(F.array(F.when(promising, _parse_framed(text, _with_variants(wanted)))))
+    parse = F.when(promising, _parse_framed(text, _with_variants(wanted)))
 
     parsed = F.col("_parsed")
     valid = _is_one_object(parsed)
     status = F.when(valid, "ok").when(is_empty_payload(text), "empty").otherwise("malformed")
-    added = {"decode_status": status, into: F.when(valid, typed(F.get(parsed, 0), wanted))}
-    return rows.withColumn("_parsed", once).withColumns(added).drop("_parsed")
+    record = F.when(valid, typed(F.get(parsed, 0), wanted))
+    decoded = derive_once(derive_once(rows, _parsed=parse), decode_status=status, **{into: record})
+    return decoded.drop("_parsed")
+
+
+def may_match(text: Column | str, pattern: str) -> Column:
+    """A cheap test before decoding: whether JSON text has, or could be hiding, a pattern.
+
+    Letters can hide in ``\\u`` escapes, so text with such an escape always passes.
+    """
+    return as_column(text).rlike(pattern) | as_column(text).contains("\\u")
 
 
 def typed(value: Column, wanted: DataType) -> Column:

@@ -29,6 +29,16 @@ def derive(rows: DataFrame, /, **assignments: Column | str) -> DataFrame:
     return rows
 
 
+def derive_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is computed once per row.
+
+    Spark copies a plain column's expression into every filter that mentions it. It leaves the
+    output of a generator alone, while filters on the other columns still reach the scan.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
 def rename(rows: DataFrame, /, **new_names: str) -> DataFrame:
     """Rename columns, given as ``new="old"``, all at once. An unknown column is an error."""
     renamed = {old: new for new, old in new_names.items()}

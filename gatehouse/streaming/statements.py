@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 
 from gatehouse.gateway.protocol import (
     ARRIVAL,
+    PENDING_STATES,
     STATEMENT,
     STATEMENT_TIMEOUT_SECONDS,
     statement_answers,
 )
 from gatehouse.operators.joins import balanced_join
+from gatehouse.operators.payloads import may_match
 from gatehouse.operators.verbs import summarize
 from gatehouse.plans.workspace import cached, output_folder
 from gatehouse.registry import job
 from gatehouse.sources.stored import Load
 from gatehouse.streaming.live import Ledger, LiveTable, day_zone
 
+# Most polls only say that the statement is still going, and need not be decoded.
+_NOT_PLAINLY_PENDING = f'"state"(?!:"(?:{"|".join(PENDING_STATES)})")'
+
 _ANSWER = """
     answer struct<received_at timestamp_ntz, response_id bigint, state string, output_status string>
 """
@@ -42,7 +47,8 @@ class StatementCompletions(LiveTable):
     def prepare(self, stream: DataFrame) -> DataFrame:
         submits = F.col("is_submission")
         is_final = F.col("state").isNotNull() & ~F.col("is_pending")
-        events = statement_answers(stream).where(submits | is_final)
+        relevant = (F.col("http_method") == "POST") | may_match("body", _NOT_PLAINLY_PENDING)
+        events = statement_answers(stream.where(relevant)).where(submits | is_final)
         return events.select(
             *STATEMENT,
             F.when(submits, F.col("received_at")).alias("submitted_at"),

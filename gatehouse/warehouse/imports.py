@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from gatehouse.functions import is_missing, iso_date, matches, named, quote
+from gatehouse.operators.verbs import derive_once
 from gatehouse.plans.workspace import output_folder, scratch_folder
 from gatehouse.registry import job
 from gatehouse.sources.catalog import fresh_database
@@ -15,7 +16,16 @@ from gatehouse.sources.files import CSV_DIALECT, read_csv, read_parquet, write_c
 from gatehouse.sources.quarantine import save_with_quarantine
 from gatehouse.sources.statements import query
 
-DELIVERY_FIELDS = ("fact_id", "fact_date", "group_key", "measure", "extra")
+DELIVERY_SCHEMA = {
+    "fact_id": "bigint",
+    "fact_date": "date",
+    "group_key": "string",
+    "measure": "double",
+    "extra": "string",
+}
+
+_FIELD = '(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_RECORD = ",".join([_FIELD] * len(DELIVERY_SCHEMA))
 
 TYPE_FAMILIES = {"long": "integer", "decimal": "integer", "double": "number", "date": "date"}
 
@@ -58,24 +68,25 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     columns = StructType.fromDDL("value string, file_id bigint")
     files = spark.read.text(str(folder), lineSep="\n").to(columns)
     line = F.col("value")
-    records = files.where((F.trim(line) != "") & (line != ",".join(DELIVERY_FIELDS)))
-    schema = ", ".join(f"{name} string" for name in (*DELIVERY_FIELDS, "misshapen"))
-    options = CSV_DIALECT | {"columnNameOfCorruptRecord": "misshapen"}
-    split = records.select("*", F.inline(F.array(F.from_csv(line, F.lit(schema), options))))
+    records = files.where((F.trim(line) != "") & (line != ",".join(DELIVERY_SCHEMA)))
+    # The CSV parser guesses at broken quoting and fails on a line of very many fields, so it
+    # gets only lines of the right shape.
+    as_text = F.lit(", ".join(f"{name} string" for name in DELIVERY_SCHEMA))
+    fields = F.when(matches(line, _RECORD), F.from_csv(line, as_text, CSV_DIALECT))
+    split = derive_once(records, fields=fields).select("*", "fields.*")
 
     status = (
-        F.when(F.col("misshapen").isNotNull(), "bad_shape")
+        F.when(F.col("fields").isNull(), "bad_shape")
         .when(F.col("fact_id").isNull() | ~matches("fact_id", "[0-9]{1,18}"), "bad_id")
         .when(F.col("fact_date").isNotNull() & iso_date("fact_date").isNull(), "bad_date")
         .when(~matches("measure", r"-?[0-9]+(?:\.[0-9]+)?"), "bad_measure")
         .otherwise("ok")
     )
     ok = F.col("status") == "ok"
-    types = ("bigint", "date", "string", "double", "string")
     return split.withColumn("status", status).select(
         "file_id",
         "status",
-        *(F.when(ok, F.col(name).cast(to)).alias(name) for name, to in zip(DELIVERY_FIELDS, types)),
+        *(F.when(ok, F.col(name).cast(kind)).alias(name) for name, kind in DELIVERY_SCHEMA.items()),
         F.when(~ok, line).alias("rejected_text"),
     )
 

@@ -193,6 +193,8 @@ class _Maker(random.Random):
             (self.pick("GET", "get"), self.choice(odd_paths), self.session_body(session)),
         )
         body = json.dumps(content, indent=self.pick(None, None, 1))
+        if self.random() < 0.1:
+            body = body.replace('"state"', '"st\\u0061te"').replace('"dead"', '"de\\u0061d"')
         return (
             response_id,
             self.pick(self.link(80), *[session] * 5),

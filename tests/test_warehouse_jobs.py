@@ -2,6 +2,7 @@
 
 import csv
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -146,3 +147,16 @@ def test_csv_import_fills_a_table_and_its_quarantine(spark, awkward_dir):
     assert_rows(spark.table(name), lines.where("status = 'ok'").drop("rejected_text"))
     reasons = {row.status for row in spark.table(f"{name}_quarantine").collect()}
     assert reasons == {"bad_shape", "bad_id", "bad_date", "bad_measure"}
+
+
+def test_csv_import_reads_any_quoted_text_and_survives_any_line(spark, tmp_path):
+    # Made-up lines: well-quoted noise, noise with broken quoting, and absurdly long ones.
+    rng = random.Random(6)
+    notes = ["".join(rng.choices('",\\\r\t #a\0', k=rng.randrange(1, 7))) for _ in range(1500)]
+    notes.append("x" * 200_000)
+    good = [f'{n},,,,"' + note.replace('"', '""') + '"' for n, note in enumerate(notes)]
+    bad = [f"x{note}" for note in notes] + ['"x,,,,', "," * 50_000]
+    lines = [(file, n, text) for file in (0, 1) for n, text in enumerate((good, bad)[file])]
+    loaded = imports.import_csv_validated(spark, write_tables(tmp_path, {"csv_lines": lines}))
+    assert_rows(loaded.where("file_id = 0").select("fact_id", "extra"), enumerate(notes))
+    assert_rows(loaded.where("file_id = 1").select("rejected_text"), zip(bad))
