@@ -54,6 +54,7 @@ def _describe(job: Job) -> str:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Carry out the command in ``argv``, or in the process's own arguments."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":

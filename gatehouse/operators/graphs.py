@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.operators.joins import balanced_join
+from gatehouse.operators.joins import PAIRS_PER_TASK, balanced_join, fan_out_join
 from gatehouse.plans.workspace import materialize
 from gatehouse.sources.local import collect
 
@@ -32,11 +32,12 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     while True:
         rim = newest.where(F.col("hops") == depth).select("source", F.col("target").alias("via"))
         onward = known.withColumnRenamed("source", "via")
-        stride = _affordable_stride(rim, onward, depth) if depth > 1 else 1
-        if stride == 0:
+        stride, candidates = _next_stride(rim, onward, depth)
+        if candidates == 0:
             return known
+        join = fan_out_join if candidates > PAIRS_PER_TASK else balanced_join
         longer = (
-            balanced_join(rim, onward.where(F.col("hops") <= stride), "via")
+            join(rim, onward.where(F.col("hops") <= stride), "via")
             .where(F.col("source") != F.col("target"))
             .groupBy("source", "target")
             .agg((F.min("hops") + depth).alias("hops"))
@@ -46,8 +47,8 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
         depth += stride
 
 
-def _affordable_stride(rim: DataFrame, onward: DataFrame, depth: int) -> int:
-    """How many hops the next pass should add, or 0 if no path can be extended.
+def _next_stride(rim: DataFrame, onward: DataFrame, depth: int) -> tuple[int, float]:
+    """How many hops the next pass should add, and how many candidate paths it would then try.
 
     Around a hub, doubling would find the same pairs through a great many middle nodes. The
     join's size is therefore worked out from counts first, and the stride shortened to fit.
@@ -59,11 +60,10 @@ def _affordable_stride(rim: DataFrame, onward: DataFrame, depth: int) -> int:
         F.coalesce(F.sum(F.col("leaving") * F.col("arriving")), F.lit(0)).alias("candidates"),
     )
     lengths = sorted(collect(per_length, max_rows=depth))
-    if not any(length.candidates for length in lengths):
-        return 0
     budget = _CANDIDATES_PER_PATH * sum(length.paths for length in lengths)
-    costs = accumulate(length.candidates for length in lengths)
-    return max(1, sum(cost <= budget for cost in costs))
+    costs = list(accumulate(length.candidates for length in lengths)) or [0]
+    stride = max(1, sum(cost <= budget for cost in costs))
+    return stride, costs[stride - 1]
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Nothing here forces a broadcast. Spark broadcasts a side that it measures to be small, and
+No input is forced into a broadcast. Spark broadcasts a side that it measures to be small, and
 otherwise shuffles both and divides the oversized partitions (``spark.sql.adaptive.skewJoin``,
 on by default). These functions give it plans in which that division is possible.
 """
@@ -17,6 +17,9 @@ from gatehouse.plans.inspection import is_broadcastable
 
 Keys = str | Iterable[str] | Mapping[str, str]
 
+PAIRS_PER_TASK = 1_000_000
+MAX_SALTED_KEYS = 10_000
+
 
 def _key_pairs(by: Keys) -> dict[str, str]:
     pairs = dict(by) if isinstance(by, Mapping) else {name: name for name in as_names(by)}
@@ -25,6 +28,16 @@ def _key_pairs(by: Keys) -> dict[str, str]:
     return pairs
 
 
+def _key_counts(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Each ``key`` with its number of left ``rows`` and of right rows that it ``matches``."""
+    sides = left.select(named(left_key).alias("key"), F.lit(True).alias("is_left")).union(
+        right.where(named(right_key).isNotNull()).select(named(right_key), F.lit(False))
+    )
+    return sides.groupBy("key").agg(
+        F.count_if("is_left").alias("rows"), F.count_if(~F.col("is_left")).alias("matches")
+    )
+
+
 def balanced_join(
     left: DataFrame, right: DataFrame, by: Keys, how: str = "inner", match_nulls: bool = False
 ) -> DataFrame:
@@ -46,6 +59,43 @@ def balanced_join(
     return left.join(other, equal, how).drop(*hidden.values())
 
 
+def fan_out_join(
+    left: DataFrame, right: DataFrame, key: str, pairs_per_task: int = PAIRS_PER_TASK
+) -> DataFrame:
+    """An inner join of distinct rows in which a key may be frequent on both sides.
+
+    Spark judges skew by input size, so it would leave 30,000 rows on each side, and their 900
+    million pairs, to one task. Keys with too many pairs are therefore salted into a grid: a left
+    row picks its line and is copied along it, a right row likewise for a column, and each pair
+    meets in exactly one cell. The ``MAX_SALTED_KEYS`` most crowded keys are salted, and
+    broadcast; any others join unsalted.
+    """
+    spark = left.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = F.least(F.col("rows") / pairs_per_task * F.col("matches"), F.lit(partitions))
+    sides = _key_counts(left, right, key, key).select(
+        F.col("key").alias(key), F.ceil(F.sqrt(tasks)).alias("_side")
+    )
+    crowded = sides.where("_side > 1").orderBy(F.desc("_side")).limit(MAX_SALTED_KEYS).toArrow()
+    if not crowded.num_rows:
+        return balanced_join(left, right, key)
+    grids = F.broadcast(spark.createDataFrame(crowded))
+
+    def salted(rows: DataFrame, picked: str, copied: str) -> DataFrame:
+        side = F.coalesce("_side", F.lit(1))
+        return (
+            rows.join(grids, key, "left")
+            .withColumn(picked, F.pmod(F.xxhash64(*map(named, rows.columns)), side))
+            .withColumn(copied, F.explode(F.sequence(F.lit(0), side - 1)))
+            .drop("_side")
+            # A fixed number keeps Spark from merging the cells again, small as their input is.
+            .repartition(partitions, named(key), "_line", "_column")
+        )
+
+    lines, columns = salted(left, "_line", "_column"), salted(right, "_column", "_line")
+    return lines.join(columns, [key, "_line", "_column"]).drop("_line", "_column")
+
+
 def left_join(
     left: DataFrame,
     right: DataFrame,
@@ -84,12 +134,6 @@ def audit_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str)
 
     The figures come from each key's count on both sides, so the join itself never runs.
     """
-    sides = left.select(named(left_key).alias("key"), F.lit(True).alias("is_left")).union(
-        right.where(named(right_key).isNotNull()).select(named(right_key), F.lit(False))
-    )
-    keys = sides.groupBy("key").agg(
-        F.count_if("is_left").alias("rows"), F.count_if(~F.col("is_left")).alias("matches")
-    )
     rows, matches = F.col("rows"), F.col("matches")
     unmatched = F.col("key").isNotNull() & (matches == 0)
     figures = {
@@ -100,6 +144,7 @@ def audit_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str)
         "max_matches": F.max(matches),
         "joined_rows": F.sum(rows * F.greatest(matches, F.lit(1))),
     }
+    keys = _key_counts(left, right, left_key, right_key)
     return keys.where(rows > 0).agg(
         *(F.coalesce(figure, F.lit(0)).alias(name) for name, figure in figures.items())
     )

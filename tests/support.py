@@ -70,3 +70,4 @@ def assert_meets_specification(spark, job, data_dir):
         assert not plan.runs_python and not plan.pairs_all_rows
         assert result.dtypes == list(zip(stated.columns, types))
         assert_rows(result, stated.fetchall())
+    return result

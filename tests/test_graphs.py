@@ -60,3 +60,9 @@ def test_connected_groups(spark, passes, edges):
     found = graphs.connected_groups(local_table(spark, edges, "source int, target int"))
     assert_rows(found, roots.items())
     assert len(passes) <= 10
+
+
+def test_many_paths_through_one_hub(spark):
+    edges = [edge for n in range(1, 1201) for edge in ((n, 0), (0, -n))]
+    found = graphs.shortest_hops(local_table(spark, edges, "source int, target int"))
+    assert_rows(found.groupBy("hops").count(), [(1, 2400), (2, 1200**2)])

@@ -3,7 +3,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gatehouse.operators.joins import audit_join, balanced_join, left_join
+from gatehouse.operators.joins import audit_join, balanced_join, fan_out_join, left_join
 from gatehouse.plans.inspection import PlanReport
 from gatehouse.session import configured
 from gatehouse.sources.local import local_table
@@ -93,3 +93,19 @@ def test_hot_key_on_the_right_of_a_left_join_is_split(spark, hot):
     keys = spark.range(70_000).toDF("k")
     assert not splits_skew(keys.join(hot, "k", "left"))
     assert splits_skew(left_join(keys, hot, "k"))
+
+
+@pytest.mark.parametrize("pairs_per_task", [100, 10**9])
+def test_fan_out_join_gives_each_pair_once(spark, pairs_per_task):
+    keyed = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS k"
+    left = spark.range(300).selectExpr(keyed, "id AS a")
+    right = spark.range(150).selectExpr(keyed, "id AS b")
+    assert_rows(fan_out_join(left, right, "k", pairs_per_task), left.join(right, "k"))
+
+
+def test_fan_out_join_spreads_the_pairs_of_one_key(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "36"})
+    left, right = (spark.range(1000).selectExpr("id div 1000 AS k", f"id AS {n}") for n in "ab")
+    pairs = fan_out_join(left.coalesce(1), right.coalesce(1), "k", pairs_per_task=1000)
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000**2 and max(sizes) < 0.2 * sum(sizes)
