@@ -22,19 +22,19 @@ _SPELLINGS = {
 }
 _TYPES = (*_SPELLINGS, "string")
 _NUMBERS = {"bigint", "decimal(38,0)", "double"}
+_FIRST_LOOK_ROWS = 1000
 
 
 def infer_schema(text_rows: DataFrame) -> StructType:
     """For each text column, the narrowest type that fits all its non-empty values.
 
     Values must be spelled exactly: codes such as ``12d`` or `` 7``, which Spark's own inference
-    reads as numbers, stay text. One aggregation finds the types that occur in each column.
+    reads as numbers, stay text. A look at the first rows tells which type to try first, so the
+    pass over all rows tests most values just once.
     """
-    names = text_rows.columns
-    found = text_rows.select(*(F.bit_or(_type_bit(named(name))) for name in names)).first()
-    return StructType.fromDDL(
-        ", ".join(f"{quote(name)} {_common_type(bits or 0)}" for name, bits in zip(names, found))
-    )
+    likely = _column_types(text_rows.limit(_FIRST_LOOK_ROWS), dict.fromkeys(text_rows.columns))
+    found = _column_types(text_rows, likely)
+    return StructType.fromDDL(", ".join(f"{quote(n)} {t or 'string'}" for n, t in found.items()))
 
 
 def convert(text_rows: DataFrame, schema: StructType) -> DataFrame:
@@ -51,15 +51,26 @@ def convert(text_rows: DataFrame, schema: StructType) -> DataFrame:
     return text_rows.select(*map(converted, schema))
 
 
-def _type_bit(text: Column) -> Column:
-    """The bit that stands for a value's narrowest type; none for an empty value."""
+def _column_types(text_rows: DataFrame, at_least: dict[str, str | None]) -> dict[str, str | None]:
+    """Each column's type, given one that some of its values need; None if it has no values."""
+    occurring = (F.bit_or(_type_bit(named(name), known)) for name, known in at_least.items())
+    found = text_rows.select(*occurring).first()
+    return {name: _common_type(bits or 0) for name, bits in zip(at_least, found)}
+
+
+def _type_bit(text: Column, known: str | None) -> Column:
+    """The bit for the ``known`` type if a value fits it, else for the value's narrowest type."""
     bit = F.when(is_missing(text), 0)
-    for place, (type_name, spelling) in enumerate(_SPELLINGS.items()):
-        bit = bit.when(matches(text, spelling) & text.try_cast(type_name).isNotNull(), 1 << place)
-    return bit.otherwise(1 << _TYPES.index("string"))
+    for name in sorted(_TYPES, key=lambda name: name != known):
+        fits = F.lit(True)
+        if name in _SPELLINGS:
+            fits = matches(text, _SPELLINGS[name]) & text.try_cast(name).isNotNull()
+        bit = bit.when(fits, 1 << _TYPES.index(name))
+    return bit
 
 
-def _common_type(bits: int) -> str:
+def _common_type(bits: int) -> str | None:
     types = [name for place, name in enumerate(_TYPES) if bits >> place & 1]
-    agree = len(types) == 1 or (types and _NUMBERS.issuperset(types))
-    return types[-1] if agree else "string"
+    if not types:
+        return None
+    return types[-1] if len(types) == 1 or _NUMBERS.issuperset(types) else "string"

@@ -11,7 +11,7 @@ from gatehouse.operators.verbs import derive_once
 from gatehouse.plans.workspace import output_folder, scratch_folder
 from gatehouse.registry import job
 from gatehouse.sources.catalog import fresh_database
-from gatehouse.sources.dataset import load, table_path
+from gatehouse.sources.dataset import load, load_for_parsing, table_path
 from gatehouse.sources.files import CSV_DIALECT, read_csv, read_parquet, write_csv
 from gatehouse.sources.quarantine import save_with_quarantine
 from gatehouse.sources.statements import query
@@ -132,7 +132,7 @@ def import_csv_inferred(
     spark: SparkSession, data_dir: str, name: str = "inferred_facts", output: str | None = None
 ) -> DataFrame:
     """Pass the facts through CSV without a schema, and report the columns and types found."""
-    facts = load(spark, data_dir, "daily_facts")
+    facts = load_for_parsing(spark, data_dir, "daily_facts")
     path = output_folder(spark, "import_csv_inferred", output)
     write_csv(facts.select("fact_id", "fact_date", "group_key", "measure", "units"), path)
     return describe_columns(read_csv(spark, path, name, multi_line=True))

@@ -108,6 +108,12 @@ def test_types_are_inferred_from_all_files(spark, tmp_path):
     assert_rows(rows.select("whole", "mixed", "padded"), [(1, 1.0, "1"), (None, 2500.0, " 7")])
 
 
+def test_the_last_row_can_change_an_inferred_type(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("a,b,c,d\n" + "1,1,,x\n" * 5000 + "1.5,x,7,2\n")
+    types = [kind for _, kind in gh.read_csv(spark, tmp_path).dtypes]
+    assert types == ["double", "string", "bigint", "string"]
+
+
 def test_sorted_files_are_in_order_by_name(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(0, 3000, numPartitions=6).selectExpr("if(id % 3 = 0, 5, hash(id) % 40) AS v")
