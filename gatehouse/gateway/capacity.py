@@ -129,6 +129,10 @@ def runtime_by_size(statements: DataFrame, sessions: DataFrame, attempts: DataFr
 
 @job
 def statement_runtime_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare statement run times across the advised session sizes."""
+    """Compare statement run times across the advised session sizes.
+
+    It tells whether a larger session would pay off. Statements whose session or attempt is not on
+    record fall in the class ``unknown``.
+    """
     tables = ("statement_records", "session_records", "connect_attempts")
     return runtime_by_size(*(load(spark, data_dir, table) for table in tables))

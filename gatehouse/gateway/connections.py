@@ -63,7 +63,12 @@ def attempt_outcomes(attempts: DataFrame, responses: DataFrame) -> DataFrame:
 
 @job
 def connect_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each attempt through its status polls to success, failure or the timeout."""
+    """Follow each attempt through its status polls to success, failure or the timeout.
+
+    The outcome is ``connected`` or ``failed`` if a poll decided it by the attempt's deadline, and
+    ``wait_ms`` is how long that took. Otherwise it is ``no_session`` without any poll,
+    ``timed_out`` if polling went on past the deadline, and ``undecided`` if it just stopped.
+    """
     attempts = load(spark, data_dir, "connect_attempts")
     return attempt_outcomes(attempts, load(spark, data_dir, "gateway_responses"))
 
@@ -118,7 +123,11 @@ def trace_connections(attempts: DataFrame, responses: DataFrame) -> DataFrame:
 
 @job
 def connection_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each connection: settings, session creation, readiness, statements and disconnect."""
+    """Trace each connection: settings, session creation, readiness, statements and disconnect.
+
+    It shows at which step users drop out. An attempt's session is the first that it created
+    properly; traffic to any other session counts only towards ``response_count``.
+    """
     attempts = load(spark, data_dir, "connect_attempts")
     return trace_connections(attempts, load_for_parsing(spark, data_dir, "gateway_responses"))
 
@@ -158,7 +167,10 @@ def failure_streaks(attempts: DataFrame, sessions: DataFrame) -> DataFrame:
 
 @job
 def reconnect_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find users' runs of failed attempts, and when they got through again."""
+    """Find users' runs of failed attempts, and when they got through again.
+
+    A long run with no ``recovered_at`` is a user who is still locked out.
+    """
     attempts = load(spark, data_dir, "connect_attempts")
     return failure_streaks(attempts, load(spark, data_dir, "session_records"))
 

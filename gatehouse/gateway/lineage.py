@@ -66,7 +66,11 @@ def upstream_tables(statements: DataFrame) -> DataFrame:
 
 @job
 def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each created table back to all tables it was built from, at any depth."""
+    """Trace each created table back to all tables it was built from, at any depth.
+
+    Filtering on ``upstream_name`` gives every table that a bad source has reached. A table that
+    was created several times has all those sources, and tables may form circles.
+    """
     return upstream_tables(load(spark, data_dir, "statement_records"))
 
 

@@ -53,7 +53,11 @@ def decode_bodies(responses: DataFrame) -> DataFrame:
 def decode_responses(
     spark: SparkSession, data_dir: str, table: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Store the raw responses as typed records, with malformed ones in a quarantine table."""
+    """Store the raw responses as typed records, with malformed ones in a quarantine table.
+
+    Gateways answer with login pages, cut-off text or nothing at all. None of that fails the job:
+    each response gets a ``decode_status`` of ``ok``, ``empty`` or ``malformed``.
+    """
     return save_with_quarantine(
         decode_bodies(load_for_parsing(spark, data_dir, "gateway_responses")),
         rejected=F.col("decode_status") == "malformed",
@@ -141,7 +145,11 @@ def judge_polls(responses: DataFrame) -> DataFrame:
 
 @job
 def session_poll_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each status answer has a state and the id asked for, and flag failures."""
+    """Check that each status answer has a state and the id asked for, and flag failures.
+
+    The verdict is ``no_state``, ``wrong_id`` for an answer about another session, ``failed`` or
+    ``accepted``. The HTTP status is ignored, since a gateway may send 200 with any of them.
+    """
     return judge_polls(load(spark, data_dir, "gateway_responses"))
 
 
@@ -177,7 +185,11 @@ def empty_rates(responses: DataFrame, attempts: DataFrame) -> DataFrame:
 
 @job
 def empty_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per day which HTTP client gets empty bodies in spite of status 200."""
+    """Show per day which HTTP client gets empty bodies in spite of status 200.
+
+    Such an answer looks like success, so a client that does not get along with the gateway shows
+    up in no error count.
+    """
     responses = load(spark, data_dir, "gateway_responses")
     return empty_rates(responses, load(spark, data_dir, "connect_attempts"))
 

@@ -93,7 +93,11 @@ def audit_impersonation(sessions: DataFrame) -> DataFrame:
 
 @job
 def impersonation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verify that sessions run as the user who asked, and show how the others fare."""
+    """Verify that sessions run as the user who asked, and show how the others fare.
+
+    ``ran_as`` is ``self``, ``other``, or ``service`` for the gateway's own account, which usually
+    lacks access to the user's files and tables.
+    """
     return audit_impersonation(load(spark, data_dir, "session_records"))
 
 
@@ -155,6 +159,9 @@ def find_abandoned(sessions: DataFrame, statements: DataFrame, responses: DataFr
 
 @job
 def abandoned_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List idle sessions that nobody disconnected, with how long each sat unused."""
+    """List idle sessions that nobody disconnected, with how long each sat unused.
+
+    They keep their executors, so they are the first to close when a queue is full.
+    """
     tables = ("session_records", "statement_records", "gateway_responses")
     return find_abandoned(*(load(spark, data_dir, table) for table in tables))

@@ -191,7 +191,11 @@ def with_queue(rows: DataFrame, queues: DataFrame) -> DataFrame:
 
 @job
 def queue_limit_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each attempt's memory and cores against the limits of the queue it asks for."""
+    """Check each attempt's memory and cores against the limits of the queue it asks for.
+
+    The verdict is the first that applies of ``bad_size``, ``unknown_queue``, ``too_many_cores``
+    and ``too_much_memory``, or else ``fits``. A queue's null limit is no limit.
+    """
     attempts = load(spark, data_dir, "connect_attempts")
     checked = check_queue_limits(attempts, load(spark, data_dir, "cluster_queues"))
     return checked.select("attempt_id", "queue_name", "total_cores", "total_memory_mb", "verdict")

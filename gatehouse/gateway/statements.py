@@ -79,7 +79,11 @@ def classify_statements(statements: DataFrame) -> DataFrame:
 
 @job
 def statement_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify every stored statement and extract its message."""
+    """Classify every stored statement and extract its message.
+
+    The message is the plain-text result for ``ok``, the error text for ``error`` and the state for
+    ``bad_state``. A ``pending`` statement, or one that the server ``rejected``, has none.
+    """
     return classify_statements(load(spark, data_dir, "statement_records"))
 
 

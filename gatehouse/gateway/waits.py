@@ -78,7 +78,12 @@ def wait_results(
 def statement_wait_result(
     spark: SparkSession, data_dir: str, timeout_seconds: int = STATEMENT_TIMEOUT_SECONDS
 ) -> DataFrame:
-    """Follow each submitted statement through its polls to a result, a failure or the timeout."""
+    """Follow each submitted statement through its polls to a result, a failure or the timeout.
+
+    The outcome is ``ok``, ``error`` or ``bad_state`` by the answer that ended the wait,
+    ``timed_out`` if that answer was still pending, and ``pending`` if the polls stop before any
+    ends it. An unreadable answer ends the wait as ``bad_state``, as it does for a client.
+    """
     return wait_results(load_for_parsing(spark, data_dir, "gateway_responses"), timeout_seconds)
 
 

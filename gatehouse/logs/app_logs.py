@@ -75,7 +75,11 @@ def log_entries(app_logs: DataFrame) -> DataFrame:
 
 @job
 def app_log_entries(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Store the application logs as a table of entries, each with its stack trace's root cause."""
+    """Store the application logs as a table of entries, each with its stack trace's root cause.
+
+    An entry starts at a line with a real time and a level. Lines before a container's first entry
+    form one entry without a head, so that every line belongs to exactly one.
+    """
     target = table or f"{fresh_database(spark, 'logs')}.app_log_entries"
     log_entries(load(spark, data_dir, "app_logs")).write.saveAsTable(target, format="parquet")
     return open_table(spark, target)

@@ -51,7 +51,11 @@ def diagnose(sessions: DataFrame) -> DataFrame:
 
 @job
 def failure_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name each failed session's known cause, beside the archive and queue that it asked for."""
+    """Name each failed session's known cause, beside the archive and queue that it asked for.
+
+    The cause is one of ``CAUSE_MARKERS``, ``no_log`` or ``unknown``. The job
+    ``cluster_failure_logs`` goes on to sort the unknown ones.
+    """
     causes = diagnose(load(spark, data_dir, "session_records").where(has_failed()))
     asked = load(spark, data_dir, "connect_attempts").select("attempt_id", "jar_path", "queue_name")
     return balanced_join(causes, asked, "attempt_id", "left").drop("attempt_id")

@@ -102,7 +102,11 @@ def import_deliveries(spark: SparkSession, deliveries: str, table: str, folder:
 def import_csv_validated(
     spark: SparkSession, data_dir: str, table: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Load the delivered CSV lines into a typed table, setting bad lines aside with a reason."""
+    """Load the delivered CSV lines into a typed table, setting bad lines aside with a reason.
+
+    The status is ``ok`` or the first that applies of ``bad_shape``, ``bad_id``, ``bad_date`` and
+    ``bad_measure``. Nothing is trimmed or repaired, so that the sender can fix the original line.
+    """
     deliveries = scratch_folder(spark)
     lay_out_deliveries(load(spark, data_dir, "csv_lines"), deliveries)
     target = table or f"{fresh_database(spark, 'deliveries')}.delivered_facts"

@@ -69,7 +69,7 @@ def fetch_group_summary(
 
 @job
 def bucket_statistics(spark: SparkSession, data_dir: str, buckets: int = 5) -> DataFrame:
-    """Count, sum, average and bound twice the units for each remainder of the units."""
+    """Bucket the facts by their units, with count, sum, mean and range of the doubled units."""
     facts = load(spark, data_dir, "daily_facts")
     return summarize(
         derive(facts, category=bucket("units", buckets), value=widen("units") * 2),

@@ -10,7 +10,7 @@ from gatehouse.operators.windows import MIN_BLOCK_ROWS_SETTING
 from gatehouse.plans.inspection import PlanReport
 from gatehouse.registry import jobs
 from gatehouse.sources.dataset import SCHEMAS
-from tests.support import assert_meets_specification
+from tests.support import assert_meets_specification, assert_rows
 
 ROWS = 30_000
 MOMENT = "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, id div 5)"
@@ -94,3 +94,11 @@ def test_windows_cut_the_hot_group(spark, hot_dir, name):
     result = assert_meets_specification(spark, jobs()[name], hot_dir)
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindow", PlanReport.of(result).text)
     assert windows and all("_block" in window for window in windows)
+
+
+def test_a_cut_group_is_numbered_alike_after_its_shuffle_output_is_lost(spark, hot_dir):
+    result = jobs()["failed_session_app_logs"](spark, hot_dir)
+    before_the_loss = result.collect()
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_rows(result, before_the_loss)
