@@ -67,11 +67,14 @@ def far_from_mean(rows: DataFrame, by: str, measure: str, distance: float) -> Da
     """The rows whose finite measure lies more than ``distance`` from their group's mean.
 
     Adds ``group_rows``, ``group_mean`` and ``abs_diff``. The means are aggregated and joined
-    back, because a window would hold a whole group in one task.
+    back, because a window would hold a whole group in one task. Only groups whose least or
+    greatest value is that far out take part in the join.
     """
     value = named(measure)
     measured = rows.where(is_finite(value))
-    groups = summarize(measured, by, group_rows=F.count("*"), group_mean=F.avg(value))
+    reach = F.greatest(F.max(value) - F.avg(value), F.avg(value) - F.min(value))
+    spread = summarize(measured, by, group_rows=F.count("*"), group_mean=F.avg(value), _reach=reach)
+    groups = spread.where(F.col("_reach") > distance).drop("_reach")
     return (
         balanced_join(measured, groups, by, match_nulls=True)
         .withColumn("abs_diff", F.abs(value - F.col("group_mean")))

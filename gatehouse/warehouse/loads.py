@@ -28,18 +28,21 @@ def current_facts(spark: SparkSession, path: str) -> StoredTable:
 
 
 def monthly_loads(facts: DataFrame) -> Iterator[tuple[Load, DataFrame]]:
-    """Divide facts by their month of loading, oldest first, with filters that prune files."""
-    for (month,) in sorted(collect(facts.select(month_start("loaded_at")).distinct())):
+    """Divide facts by their month of loading, oldest first, with filters that prune files.
+
+    A load's step is its number of rows, so a month that has grown since counts as new again.
+    """
+    for month, size in sorted(collect(facts.groupBy(month_start("loaded_at")).count())):
         next_month = (month + timedelta(days=31)).replace(day=1)
         rows = since(facts, "loaded_at", month.isoformat())
-        yield Load(f"month {month}"), before(rows, "loaded_at", next_month.isoformat())
+        yield Load(f"month {month}", size), before(rows, "loaded_at", next_month.isoformat())
 
 
 @job
 def facts_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge each monthly load into the table of current facts.
 
-    A second run with the same ``output`` resumes after the last load that was merged.
+    A second run with the same ``output`` merges only the months that are missing or have grown.
     """
     table = current_facts(spark, output_folder(spark, "current_facts", output))
     for delivery, rows in monthly_loads(load(spark, data_dir, "daily_facts")):
@@ -84,6 +87,14 @@ class DailySummary:
         tallies = facts.select(*self.KEYS, *row_tally(), F.col("loaded_at").alias("last_loaded_at"))
         return self.table.merge(tallies, delivery)
 
+    def catch_up(self, facts: DataFrame) -> None:
+        """Refresh with the facts that were loaded after the last one counted so far."""
+        (counted,) = self.table.read().select(F.max("last_loaded_at").cast("string")).first()
+        if counted:
+            facts = facts.where(F.col("loaded_at") > F.lit(counted).cast("timestamp_ntz"))
+        if not facts.isEmpty():
+            self.refresh(facts, Load(f"after {counted or 'nothing'}"))
+
     def read(self) -> DataFrame:
         return self.table.read().select(*self.KEYS, "total", tally_mean(), "last_loaded_at")
 
@@ -95,9 +106,12 @@ class DailySummary:
 def daily_summary_refresh(
     spark: SparkSession, data_dir: str, cutoff: str = "2024-02-01", output: str | None = None
 ) -> DataFrame:
-    """Store a daily summary of the facts loaded before a date, then refresh it with the rest."""
+    """Store a daily summary of the facts loaded before a date, then refresh it with the rest.
+
+    A second run with the same ``output`` adds only the facts that were loaded in the meantime.
+    """
     facts = load(spark, data_dir, "daily_facts")
     summary = DailySummary(spark, output_folder(spark, "daily_summary", output))
-    summary.refresh(before(facts, "loaded_at", cutoff), Load("history"))
-    summary.refresh(since(facts, "loaded_at", cutoff), Load("remainder"))
+    summary.catch_up(before(facts, "loaded_at", cutoff))
+    summary.catch_up(facts)
     return summary.read()

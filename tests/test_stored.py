@@ -9,6 +9,7 @@ from gatehouse.plans.storage import Location
 from gatehouse.sources.local import local_table
 from gatehouse.sources.stored import SMALL_PART_SETTING, Load, StoredTable, parts_to_rewrite
 from gatehouse.warehouse.loads import current_facts, daily_summary_refresh, facts_upsert
+from tests.awkward_data import awkward_tables, write_tables
 from tests.support import assert_rows, at, table
 
 SCHEMA = "k string, n bigint"
@@ -103,3 +104,10 @@ def test_load_jobs_resume_and_repeat(spark, awkward_dir, tmp_path, stop_at_commi
         job(spark, awkward_dir, output=tmp_path)
     for _ in range(2):
         assert_rows(job(spark, awkward_dir, output=tmp_path), expected)
+
+
+@pytest.mark.parametrize("job", [facts_upsert, daily_summary_refresh])
+def test_load_jobs_pick_up_the_rest_of_a_month(spark, awkward_dir, tmp_path, job):
+    so_far = [fact for fact in awkward_tables()["daily_facts"] if fact[-1] <= at(300, days=31)]
+    job(spark, write_tables(tmp_path, {"daily_facts": so_far}), output=tmp_path / "out")
+    assert_rows(job(spark, awkward_dir, output=tmp_path / "out"), job(spark, awkward_dir))
