@@ -75,9 +75,11 @@ def attach_parquet(
         return
     # Another job may attach the same table at this moment.
     guard = "IF NOT EXISTS" if repoint else ""
-    declared = schema.toDDL() if isinstance(schema, StructType) else schema
-    columns = f"({declared})" if declared else ""
-    text = f"CREATE TABLE {guard} IDENTIFIER(:name) {columns} USING parquet LOCATION :at"
+    # Given no columns, the catalog would also take over the list of partitions, and start it
+    # empty. With them, Spark finds the partition folders whenever it opens the table.
+    schema = schema or spark.read.parquet(str(path)).schema
+    columns = schema.toDDL() if isinstance(schema, StructType) else schema
+    text = f"CREATE TABLE {guard} IDENTIFIER(:name) ({columns}) USING parquet LOCATION :at"
     spark.sql(text, values)
 
 

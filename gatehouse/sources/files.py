@@ -30,8 +30,11 @@ def read_parquet(
     spark: SparkSession, path: str, name: str | None = None, schema: StructType | str | None = None
 ) -> DataFrame:
     """Read Parquet data with the given schema or, without one, the files' own."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    rows = reader.parquet(str(path))
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = (spark.read.schema(declared) if declared else spark.read).parquet(str(path))
+    if declared and rows.columns != declared.names:
+        # Spark puts partition columns last.
+        rows = rows.select(*map(named, declared.names))
     return register_view(rows, name) if name else rows
 
 

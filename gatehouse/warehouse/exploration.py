@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gatehouse.operators.statistics import cutoff_census, far_from_mean, profile
 from gatehouse.operators.verbs import sample, since, top_distinct
 from gatehouse.registry import job
 from gatehouse.sources.catalog import open_table
-from gatehouse.sources.dataset import catalog_table, load
+from gatehouse.sources.dataset import SCHEMAS, catalog_table, load
 from gatehouse.warehouse.defaults import REPORTING_START
 
 
@@ -21,7 +22,8 @@ def extract_since(spark: SparkSession, table: str, date_column: str, cutoff: str
 @job
 def daily_extract(spark: SparkSession, data_dir: str, cutoff: str = REPORTING_START) -> DataFrame:
     """Fetch every fact row since a date."""
-    return extract_since(spark, catalog_table(spark, data_dir, "daily_facts"), "fact_date", cutoff)
+    facts = extract_since(spark, catalog_table(spark, data_dir, "daily_facts"), "fact_date", cutoff)
+    return facts.select(StructType.fromDDL(SCHEMAS["daily_facts"]).names)
 
 
 @job
