@@ -1,6 +1,6 @@
 """Column functions. All are built-in Spark expressions; none calls back into Python."""
 
-from gatehouse.functions.columns import as_column, as_names, named, quote
+from gatehouse.functions.columns import as_column, as_names, field_of, named, quote
 from gatehouse.functions.numbers import bucket, is_finite, is_one_of, length_or_zero, widen
 from gatehouse.functions.text import (
     concat_text,
@@ -27,6 +27,7 @@ __all__ = [
     "concat_text",
     "contains_any",
     "exact_seconds_between",
+    "field_of",
     "hour_start",
     "is_finite",
     "is_missing",

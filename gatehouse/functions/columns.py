@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 
 def quote(name: str) -> str:
@@ -18,6 +19,14 @@ def named(name: str) -> Column:
     return F.col(quote(name))
 
 
+def field_of(rows: DataFrame, name: str) -> StructField:
+    """A table's column by its exact name or else, as Spark finds it, by its name in any case."""
+    alike = [field for field in rows.schema if field.name.lower() == name.lower()]
+    if not alike:
+        raise ValueError(f"no column {name!r} among {rows.columns}")
+    return min(alike, key=lambda field: field.name != name)
+
+
 def as_column(value: Column | str) -> Column:
     """Take a column expression as it is, and text as a column name."""
     return F.col(value) if isinstance(value, str) else value

@@ -32,6 +32,8 @@ def infer_schema(text_rows: DataFrame) -> StructType:
     reads as numbers, stay text. A look at the first rows tells which type to try first, so the
     pass over all rows tests most values just once.
     """
+    if not text_rows.columns:
+        return text_rows.schema
     likely = _column_types(text_rows.limit(_FIRST_LOOK_ROWS), dict.fromkeys(text_rows.columns))
     found = _column_types(text_rows, likely)
     return StructType.fromDDL(", ".join(f"{quote(n)} {t or 'string'}" for n, t in found.items()))

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.functions import as_names, named
+from gatehouse.functions import as_names, field_of, named
 from gatehouse.plans.inspection import is_broadcastable
 
 Keys = str | Iterable[str] | Mapping[str, str]
@@ -21,11 +21,12 @@ PAIRS_PER_TASK = 1_000_000
 MAX_SALTED_KEYS = 10_000
 
 
-def _key_pairs(by: Keys) -> dict[str, str]:
+def _key_pairs(left: DataFrame, right: DataFrame, by: Keys) -> dict[str, str]:
+    """Each left key with its right key, both spelled as in their tables."""
     pairs = dict(by) if isinstance(by, Mapping) else {name: name for name in as_names(by)}
     if not pairs:
         raise ValueError("a join needs at least one key")
-    return pairs
+    return {field_of(left, a).name: field_of(right, b).name for a, b in pairs.items()}
 
 
 def _key_counts(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
@@ -49,7 +50,7 @@ def balanced_join(
     aggregation, which is just what happens when rows are joined to their own group's totals. A
     null-safe comparison is partitioned by derived keys, so the join always has its own shuffle.
     """
-    pairs = _key_pairs(by)
+    pairs = _key_pairs(left, right, by)
     hidden = {name: f"_right_key_{index}" for index, name in enumerate(pairs.values())}
     other = right.withColumnsRenamed(hidden)
     if not match_nulls:
@@ -114,7 +115,7 @@ def left_join(
     reads both sides twice, so they must be deterministic. Pass ``many_matches=False`` for a
     single pass when no key is frequent on the right.
     """
-    pairs = _key_pairs(by)
+    pairs = _key_pairs(left, right, by)
     attached = [name for name in right.columns if name not in pairs.values()]
     shared = {name.lower() for name in left.columns} & {name.lower() for name in attached}
     left = left.withColumnsRenamed(

@@ -41,9 +41,13 @@ def json_object(members: Mapping[str, Column | str]) -> Column:
 
 
 def decode_json(
-    rows: DataFrame, text: Column | str, schema: str, into: str = "record"
+    rows: DataFrame,
+    text: Column | str,
+    schema: str,
+    into: str = "record",
+    status: str = "decode_status",
 ) -> DataFrame:
-    """Add ``decode_status`` and the struct ``into``, which has the members named in ``schema``.
+    """Add the column ``status`` and the struct ``into``, which has the members of ``schema``.
 
     The status is ``ok`` for exactly one valid JSON object, ``empty`` for no content and
     ``malformed`` for all else. The struct is null unless ``ok``. A member that is absent or of
@@ -60,9 +64,9 @@ def decode_json(
 
     parsed = F.col("_parsed")
     valid = _is_one_object(parsed)
-    status = F.when(valid, "ok").when(is_empty_payload(text), "empty").otherwise("malformed")
+    verdict = F.when(valid, "ok").when(is_empty_payload(text), "empty").otherwise("malformed")
     record = F.when(valid, typed(F.get(parsed, 0), wanted))
-    decoded = derive_once(derive_once(rows, _parsed=parse), decode_status=status, **{into: record})
+    decoded = derive_once(derive_once(rows, _parsed=parse), **{status: verdict, into: record})
     return decoded.drop("_parsed")
 
 

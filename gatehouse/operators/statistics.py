@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, NumericType, StructField
 
-from gatehouse.functions import is_finite, named, on_or_after
+from gatehouse.functions import field_of, is_finite, named, on_or_after
 from gatehouse.operators.joins import balanced_join
 from gatehouse.operators.verbs import summarize
 
@@ -52,7 +52,7 @@ def cutoff_census(rows: DataFrame, columns: list[str], cutoff: str) -> DataFrame
     """For each date-like column, count the rows a cutoff keeps, drops as earlier or cannot date."""
 
     def census(name: str) -> Column:
-        kept = on_or_after(named(name), rows.schema[name].dataType, cutoff)
+        kept = on_or_after(named(name), field_of(rows, name).dataType, cutoff)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count_if(kept).alias("kept"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from gatehouse.functions import as_names, named, on_or_after
+from gatehouse.functions import as_names, field_of, named, on_or_after
 from gatehouse.plans.workspace import materialize
 
 # How many leading rows top_distinct examines for each row it returns, before it looks at all.
@@ -41,15 +41,13 @@ def derive_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
 
 def rename(rows: DataFrame, /, **new_names: str) -> DataFrame:
     """Rename columns, given as ``new="old"``, all at once. An unknown column is an error."""
-    renamed = {old: new for new, old in new_names.items()}
-    if unknown := sorted(renamed.keys() - set(rows.columns)):
-        raise ValueError(f"no such columns: {unknown}")
+    renamed = {field_of(rows, old).name: new for new, old in new_names.items()}
     return rows.toDF(*(renamed.get(name, name) for name in rows.columns))
 
 
 def since(rows: DataFrame, column: str, cutoff: str) -> DataFrame:
     """Keep the rows dated on or after an ISO date. The column is a date, timestamp or text."""
-    kind = rows.schema[column].dataType
+    kind = field_of(rows, column).dataType
     recent = rows.where(on_or_after(named(column), kind, cutoff))
     # ISO dates sort as text, and only this plain comparison can skip files.
     return recent.where(named(column) >= cutoff) if isinstance(kind, StringType) else recent
@@ -57,7 +55,7 @@ def since(rows: DataFrame, column: str, cutoff: str) -> DataFrame:
 
 def before(rows: DataFrame, column: str, cutoff: str) -> DataFrame:
     """Keep the rows dated before an ISO date. As with :func:`since`, undated rows are left out."""
-    return rows.where(~on_or_after(named(column), rows.schema[column].dataType, cutoff))
+    return rows.where(~on_or_after(named(column), field_of(rows, column).dataType, cutoff))
 
 
 def summarize(

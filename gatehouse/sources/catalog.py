@@ -106,6 +106,7 @@ def browse(spark: SparkSession, prefix: str = "") -> DataFrame:
     There is one row per table or view, and one for a database without tables. Names are fetched
     from the catalog now; all rows are counted later, in one query.
     """
+    prefix = prefix.lower()
     found = collect(
         tables(spark).where(F.col("is_temporary") & F.col("table_name").startswith(prefix))
     )

@@ -114,6 +114,13 @@ def test_the_last_row_can_change_an_inferred_type(spark, tmp_path):
     assert types == ["double", "string", "bigint", "string"]
 
 
+@pytest.mark.parametrize(("text", "columns"), [("", []), ("a.b,c\n", ["a.b", "c"])])
+def test_a_file_without_records_is_an_empty_table(spark, tmp_path, text, columns):
+    (tmp_path / "in.csv").write_text(text)
+    rows = gh.read_csv(spark, tmp_path / "in.csv")
+    assert (rows.columns, rows.count()) == (columns, 0)
+
+
 def test_sorted_files_are_in_order_by_name(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(0, 3000, numPartitions=6).selectExpr("if(id % 3 = 0, 5, hash(id) % 40) AS v")

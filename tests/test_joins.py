@@ -55,6 +55,12 @@ def test_a_join_needs_keys(spark):
         left_join(spark.range(1), spark.range(1), [])
 
 
+def test_keys_are_found_in_any_case_and_missing_ones_are_named(spark):
+    assert left_join(spark.range(1), spark.range(1).toDF("ID"), "Id").columns == ["id"]
+    with pytest.raises(ValueError, match="user_id"):
+        left_join(spark.range(1), spark.range(1), {"id": "user_id"})
+
+
 def test_nulls_match_only_on_request(spark):
     left = local_table(spark, [(None,), (0,)], "k int")
     right = local_table(spark, [(None, "x")], "k int, v string")

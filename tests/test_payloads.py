@@ -98,6 +98,12 @@ def test_arrays_of_records_and_other_types(spark):
     ]
 
 
+def test_two_columns_of_one_table(spark):
+    rows = decode_json(local_table(spark, [("{}", "x")], "a string, b string"), "a", "k int")
+    both = decode_json(rows, "b", "k int", into="b_record", status="b_status").first()
+    assert (both.decode_status, both.b_status) == ("ok", "malformed")
+
+
 def test_encoding_is_compact_ordered_and_drops_nulls(spark):
     rows = local_table(spark, [('é/"\\\n\x1f\x7f', None, 2)], "a string, b string, c int")
     body = encode_json({"z": "a", "b": "b", "in.ner": json_object({"b": "b"}), "c": F.array("c")})
