@@ -155,7 +155,7 @@ class SplitWindow:
         if count == 0:
             return cls(by, order)
         places = F.from_json(F.lit(encoded), ArrayType(cuts.schema["place"].dataType), EXACT_TIMES)
-        return cls(by, order, group.isin(groups), _bisect(places, count, place))
+        return cls(by, order, group.isin(groups), bisect(places, count, place))
 
     def apply(self, rows: DataFrame, /, **functions: WindowFunction) -> DataFrame:
         """Add one column per function. The rows of cut groups are read twice."""
@@ -191,7 +191,7 @@ class SplitWindow:
         )
 
 
-def _bisect(ascending: Column, length: int, value: Column) -> Column:
+def bisect(ascending: Column, length: int, value: Column) -> Column:
     """How many elements of a sorted array are at most ``value``."""
     strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(length.bit_length()))))
 

@@ -52,6 +52,15 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(str(self))
 
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Rename the files in this folder that end in ``old``."""
+        for status in self._files.listStatus(self._path):
+            name = status.getPath().getName()
+            if name.endswith(old):
+                renamed = self / (name.removesuffix(old) + new)
+                if not self._files.rename(status.getPath(), renamed._path):
+                    raise OSError(f"cannot rename {name} to {renamed}")
+
     def temporary_folder(self) -> Location:
         """Make a new folder below this one that is removed when the application ends."""
         folder = self / uuid4().hex

@@ -40,5 +40,7 @@ def jobs() -> dict[str, Job]:
 def specification(function: Job) -> str | None:
     """Return the SQL that states a job's result, or None if the job has none."""
     package = function.__module__.rpartition(".")[0]
+    if not package:
+        return None
     path = resources.files(package) / "sql" / f"{function.__name__}.sql"
     return path.read_text(encoding="utf-8") if path.is_file() else None
