@@ -11,7 +11,7 @@ from numpy.typing import ArrayLike
 _STEPS = 150
 _STEP_SIZE = 0.5
 _MOMENTUM, _SPREAD_MEMORY = 0.8, 0.95
-_LASSO, _RIDGE = 0.3, 0.02
+_LASSO, _RIDGE = 0.01, 0.003
 
 
 class SparseRows(NamedTuple):

@@ -5,9 +5,9 @@ the categories before it. In training, those probabilities are predicted out of
 model learns how far it can trust the earlier ones on texts that they have not seen. The last
 category decides whether a document is rejected.
 
-Terms are the words of the whole text in lower case, and the stems of longer words. They count in
-proportion to the square root of the text's length, so that a few slurs condemn a short text and
-chance matches do not condemn a long one.
+Terms are the words of the whole text in lower case, and the stems of longer words. They count less
+the longer the text is, so that a few slurs condemn a short text and chance matches do not condemn
+a long one.
 
 A null or empty text has no terms. Neither it nor any text without a suspect term is rejected. A
 label row with a null id or last category teaches nothing, and other nulls count as false; labels
@@ -35,8 +35,9 @@ from gatehouse.plans.workspace import materialize
 from gatehouse.sources.local import local_table
 
 MAX_EXAMPLES_PER_CLASS = 15_000
-VOCABULARY_SIZE = 4096
-THRESHOLD = 0.5
+VOCABULARY_SIZE = 8192
+# Keeping a toxic document is taken to cost three times as much as losing a clean one.
+THRESHOLD = 0.25
 
 # English words that tell which kind of toxicity a toxic text shows, mildest kind first.
 CATEGORY_CUES = {
@@ -47,7 +48,8 @@ CATEGORY_CUES = {
 
 _WORD = re.compile(r"[^\W\d_]+")
 _STEM_LETTERS = 5
-_LENGTH_OFFSET = 50
+_SHORT_TEXT_WORDS = 100
+_LENGTH_DAMPING = 0.75
 
 
 @dataclass(frozen=True)
@@ -119,34 +121,23 @@ def train_toxicity_model(
     """Fit a chain on ``text`` and one Boolean column per category, in the given order.
 
     Spark counts all terms of the examples, and keeps the ``vocabulary_size`` that lean most to
-    the toxic ones. Only those terms' values are fetched for the fit. More than ``max_examples``
-    rows are an error. Copies of a text share a fold, so none is predicted from itself.
+    the toxic ones. Only those terms' values are fetched for the fit. Copies of a text count once,
+    so none is predicted from itself. More than ``max_examples`` texts are an error.
     """
-    flags = (F.coalesce(F.col(name).cast("boolean"), F.lit(False)) for name in categories)
-    rows = materialize(
-        examples.select(
-            F.xxhash64("text").alias("content"),
-            F.array(*flags).alias("labels"),
-            _term_values("text").alias("terms"),
-        )
+    flags = F.array(*(F.count_if(F.col(name).cast("boolean")) > 0 for name in categories))
+    texts = examples.groupBy(F.xxhash64("text").alias("content")).agg(
+        flags.alias("labels"), F.first("text").alias("text")
     )
+    rows = materialize(texts.select("content", "labels", _term_values("text").alias("terms")))
     total, toxic = rows.agg(F.count("*"), F.count_if(F.array_contains("labels", True))).first()
     if total > max_examples:
         raise ValueError(f"{total:,} examples are more than max_examples: sample them first")
     vocabulary = {term: n for n, term in enumerate(_suspects(rows, total, toxic, vocabulary_size))}
 
-    numbers = local_table(rows.sparkSession, vocabulary.items(), "term string, feature int")
-    entries = rows.select("content", F.explode("terms").alias("term", "value"))
-    known = entries.join(F.broadcast(numbers), "term").select("content", "feature", "value")
-    found = known.distinct().toArrow().sort_by([("content", "ascending"), ("feature", "ascending")])
-    agreed = (F.max(F.col("labels")[n]) for n in range(len(categories)))
-    texts = rows.groupBy("content").agg(*agreed).toArrow().sort_by("content")
-
-    contents, *labels = (column.to_numpy() for column in texts.columns)
-    positions = np.searchsorted(contents, found["content"].to_numpy())
-    shape = (len(contents), len(vocabulary))
-    matrix = SparseRows.of(positions, found["feature"], found["value"], shape)
-    return ToxicityModel(tuple(categories), vocabulary, fit_chain(matrix, labels, contents % folds))
+    labelled = rows.select("content", *(F.col("labels")[n] for n in range(len(categories))))
+    contents, *labels = map(np.asarray, labelled.toArrow().sort_by("content").columns)
+    links = fit_chain(_term_matrix(rows, contents, vocabulary), labels, contents % folds)
+    return ToxicityModel(tuple(categories), vocabulary, links)
 
 
 def toxicity_of(text: Column | str, model: ToxicityModel) -> Column:
@@ -184,7 +175,7 @@ def _terms(text: bytes) -> tuple[list[str], float]:
     """Every occurrence of a term in a text, and the value of one occurrence."""
     words = _WORD.findall(text.decode(errors="replace").lower())
     stems = [word[:_STEM_LETTERS] + "-" for word in words if len(word) > _STEM_LETTERS]
-    return words + stems, 1 / math.sqrt(1 + len(words) / _LENGTH_OFFSET)
+    return words + stems, (1 + len(words) / _SHORT_TEXT_WORDS) ** -_LENGTH_DAMPING
 
 
 def _term_values(text: str) -> Column:
@@ -201,7 +192,7 @@ def _term_values(text: str) -> Column:
 
 
 def _suspects(rows: DataFrame, total: int, toxic: int, most: int) -> list[str]:
-    """Terms at least twice as common among toxic texts, by the z-score of that log ratio."""
+    """Terms at least twice as common among toxic texts, those that tell most about them first."""
     is_toxic = F.array_contains("labels", True)
     counts = (
         rows.select(is_toxic.alias("is_toxic"), F.explode(F.map_keys("terms")).alias("term"))
@@ -211,5 +202,16 @@ def _suspects(rows: DataFrame, total: int, toxic: int, most: int) -> list[str]:
     inside, outside = F.col("toxic") + 1.0, F.col("clean") + 1.0
     log_ratio = F.log(inside / (toxic + 1) * (total - toxic + 1) / outside)
     leaning = counts.where((F.col("toxic") >= 2) & (log_ratio >= math.log(2)))
-    z_score = log_ratio / F.sqrt(1 / inside + 1 / outside)
-    return [row.term for row in leaning.orderBy(z_score.desc(), "term").take(most)]
+    evidence = F.col("toxic") * log_ratio
+    return [row.term for row in leaning.orderBy(evidence.desc(), "term").take(most)]
+
+
+def _term_matrix(rows: DataFrame, contents: np.ndarray, vocabulary: dict[str, int]) -> SparseRows:
+    """The values of the vocabulary's terms, with one row for each of the sorted ``contents``."""
+    numbers = local_table(rows.sparkSession, vocabulary.items(), "term string, feature int")
+    entries = rows.select("content", F.explode("terms").alias("term", "value"))
+    known = entries.join(F.broadcast(numbers), "term").select("content", "feature", "value")
+    found = known.toArrow().sort_by([("content", "ascending"), ("feature", "ascending")])
+    positions = np.searchsorted(contents, found["content"].to_numpy())
+    shape = (len(contents), len(vocabulary))
+    return SparseRows.of(positions, found["feature"], found["value"], shape)

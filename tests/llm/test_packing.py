@@ -19,7 +19,7 @@ from gatehouse.sources.dataset import load
 from tests.llm.support import ODD_DOCUMENTS, documents, with_clashing_columns
 from tests.support import assert_rows
 
-FRAGMENTS = [" ", "\n", "\x0b", "\x1c", "\x01", "\u00a0", "\u0301", "'s", "Σ", "İ", "<|endoftext|>"]
+FRAGMENTS = [" ", "\n", "\x0b", "\x1c", "\x01", "\u00a0", "\u0301", "'s", "Σİ", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=12).map("".join)
 
 
