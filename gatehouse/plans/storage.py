@@ -34,8 +34,10 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def file_count(self) -> int:
-        return self._files.getContentSummary(self._path).getFileCount()
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each file in this folder, by name. Hidden files and markers are left out."""
+        sizes = {s.getPath().getName(): s.getLen() for s in self._files.listStatus(self._path)}
+        return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -52,14 +54,16 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(str(self))
 
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder a name that is not taken."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"cannot rename {self} to {target}")
+
     def change_suffixes(self, old: str, new: str) -> None:
         """Rename the files in this folder that end in ``old``."""
-        for status in self._files.listStatus(self._path):
-            name = status.getPath().getName()
+        for name in self.file_sizes():
             if name.endswith(old):
-                renamed = self / (name.removesuffix(old) + new)
-                if not self._files.rename(status.getPath(), renamed._path):
-                    raise OSError(f"cannot rename {name} to {renamed}")
+                (self / name).move_to(self / (name.removesuffix(old) + new))
 
     def temporary_folder(self) -> Location:
         """Make a new folder below this one that is removed when the application ends."""

@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+import re
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gatehouse.plans.storage import Location
 from gatehouse.sources.catalog import attach_parquet, create_database
 from gatehouse.sources.files import read_parquet
+from gatehouse.sources.local import local_table
 
 SCHEMAS = {
     "accounts": "account_id bigint, user_name string, team string",
@@ -36,11 +43,25 @@ SCHEMAS = {
         logged_at timestamp_ntz, http_method string, url_path string, http_status int,
         elapsed_ms int, body string""",
     "app_logs": "app_id string, container_no int, line_no int, line_text string",
+    "file_requests": """
+        request_id bigint, install_id bigint, account_id bigint, received_at timestamp_ntz,
+        operation string, file_path string, http_status int, exit_code int, redirect_url string,
+        archive_bytes bigint, body string""",
 }
 
+UNDECLARED_TABLES = ("customer", "events", "nation", "orders")
+
 _PARSERS_PER_SPLIT = 4
 
 
+class DataFile(NamedTuple):
+    """One file of a table. A file that is written anew gets another size or time."""
+
+    path: str
+    size: int
+    modified_ms: int
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Where a table of the data set lies."""
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
@@ -51,6 +72,26 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, table), schema=SCHEMAS.get(table))
 
 
+def data_files(spark: SparkSession, data_dir: str, table: str) -> list[DataFile]:
+    """The files that a table has now, as Spark lists them to plan a scan. None is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    found = reader.load(table_path(data_dir, table))
+    listed = found.select("path", "length", F.unix_millis("modificationTime"))
+    return sorted(map(DataFile._make, listed.collect()))
+
+
+def load_files(
+    spark: SparkSession, data_dir: str, table: str, files: Sequence[DataFile]
+) -> DataFrame:
+    """Like :func:`load`, for just some of the table's files."""
+    if not files:
+        return local_table(spark, [], SCHEMAS[table])
+    columns, root = StructType.fromDDL(SCHEMAS[table]), Location(spark, table_path(data_dir, table))
+    options = {"basePath": str(root)} if root.is_folder() else {}
+    rows = spark.read.load([file.path for file in files], "parquet", columns, **options)
+    return rows.select(*columns.names)
+
+
 def load_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Like :func:`load`, for work that costs far more per row than reading it does.
 
@@ -64,6 +105,13 @@ def load_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFram
     return rows.repartition(min(cores, splits * _PARSERS_PER_SPLIT))
 
 
+def query_tables(spark: SparkSession, data_dir: str, text: str) -> DataFrame:
+    """Run SQL over a data folder. Each table that the text names becomes a temporary view."""
+    for table in {*SCHEMAS, *UNDECLARED_TABLES}.intersection(re.findall(r"\w+", text)):
+        load(spark, data_dir, table).createOrReplaceTempView(table)
+    return spark.sql(text)
+
+
 def dataset_database(spark: SparkSession, data_dir: str) -> str:
     """The catalog database for one data folder, created on first use."""
     name = "dataset_" + hashlib.sha256(str(data_dir).encode()).hexdigest()[:12]

@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegralType, StructType
 
+from gatehouse.functions import as_names
+from gatehouse.operators.windows import bisect
 from gatehouse.plans.storage import Location
+from gatehouse.plans.workspace import materialize
 from gatehouse.sources.local import local_table
 
-SMALL_PART_SETTING = "spark.gatehouse.storedTable.smallPartBytes"
-SMALL_PART_BYTES = 16 * 2**20
-
-# No load rewrites more than this, however large the table is.
-MAX_REWRITE_BYTES = 64 * 2**30
+SMALL_FILE_SETTING = "spark.gatehouse.storedTable.smallFileBytes"
+SMALL_FILE_BYTES = 8 * 2**20
 
 
 class Load(NamedTuple):
@@ -31,35 +32,26 @@ class Load(NamedTuple):
 
 @dataclass
 class _Commit:
+    """The loads that are in, the least and greatest key of each file, and the small files."""
+
     version: int = 0
     last_steps: dict[str, int] = field(default_factory=dict)
-    part_sizes: dict[str, int] = field(default_factory=dict)
-
-
-def parts_to_rewrite(sizes: dict[str, int], small: int) -> list[str]:
-    """The newest parts, for as long as each is small or at most twice those already taken."""
-    taken, total = [], 0
-    for part, size in reversed(sizes.items()):
-        if total + size > MAX_REWRITE_BYTES or (taken and size > max(small, 2 * total)):
-            break
-        taken.append(part)
-        total += size
-    return taken if len(taken) > 1 or total <= small else []
+    ranges: dict[str, list[list]] = field(default_factory=dict)
+    small: list[str] = field(default_factory=list)
 
 
 class StoredTable:
-    """A persistent table with one writer, kept as immutable Parquet folders.
+    """A persistent table with one writer, kept as immutable Parquet files in order of ``key``.
 
     ``combine`` reduces rows to one per key, for example by keeping the highest revision or by
     adding counts. It must be associative and keep the schema. Without it, loads are appended.
 
-    A load is combined with the newest parts while those are small or of like size. A small table
-    is thus simply rewritten. In a large one, a load costs about its own size, a row is rewritten
-    a logarithmic number of times, and :meth:`read` combines the parts that remain.
+    A load rewrites only the files whose range of keys it falls into, and the small files, so that
+    these do not pile up. Reading is always a plain scan.
 
-    A load counts once a small commit file names it and the new list of parts. A run that stops
-    earlier leaves the table as it was. Nothing is overwritten or removed, so a running query
-    keeps a consistent view; a retention job may drop old folders that :meth:`parts` omits.
+    A load counts once a commit file names it and the new list of files. A run that stops earlier
+    leaves the table as it was. Nothing is overwritten or removed, so a running query keeps a
+    consistent view; a retention job may drop old files that :meth:`files` omits.
     """
 
     def __init__(
@@ -67,63 +59,112 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         schema: str,
+        key: str | Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
-        sort_by: Sequence[str] = (),
     ):
         self._spark = spark
         self._root = Location(spark, path)
         self._schema = schema
-        self._combine = combine or (lambda rows: rows)
-        self._sort_by = sort_by
+        self._columns = StructType.fromDDL(schema)
+        self._key = [self._comparable(name) for name in as_names(key)]
+        self._combine = combine
+
+    def files(self) -> list[str]:
+        """The files that make up the table now."""
+        commit = self._latest()
+        return self._paths([*commit.ranges, *commit.small])
 
-    def parts(self) -> list[str]:
-        """The folders that make up the table now, oldest first."""
-        return [f"{self._root}/{part}" for part in self._latest().part_sizes]
+    def loads(self) -> set[Load]:
+        """The last step of every load that the table holds."""
+        return set(map(Load._make, self._latest().last_steps.items()))
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        parts = list(self._latest().part_sizes)
-        rows = self._scan(parts)
-        return self._conform(self._combine(rows)) if len(parts) > 1 else rows
+        commit = self._latest()
+        return self._scan([*commit.ranges, *commit.small])
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """All stored rows that have a key of ``rows``, and the others in their files."""
+        commit = self._latest()
+        return self._scan([*self._touched(commit, rows), *commit.small])
 
-    def merge(self, rows: DataFrame, load: Load) -> bool:
-        """Merge a load into the table. Returns False, and does nothing, if it is already in."""
+    def merge(self, rows: DataFrame, *loads: Load) -> bool:
+        """Merge the rows of some loads at once. Returns False, and does nothing, if they are in."""
         commit = self._latest()
-        if commit.last_steps.get(load.name, -1) >= load.step:
+        if all(commit.last_steps.get(load.name, -1) >= load.step for load in loads):
             return False
-        small = int(self._spark.conf.get(SMALL_PART_SETTING, str(SMALL_PART_BYTES)))
-        taken = parts_to_rewrite(commit.part_sizes, small)
-        commit.last_steps[load.name] = load.step
-        self._replace(commit, taken, self._conform(rows).union(self._scan(taken)))
+        rows, touched = self._conform(rows), []
+        if self._combine and commit.ranges:
+            rows = materialize(self._reduce(rows))
+            touched = self._touched(commit, rows)
+        for name in touched:
+            del commit.ranges[name]
+        self._publish(commit, rows.union(self._scan([*touched, *commit.small])), loads)
         return True
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder, which any Parquet reader can use as it is."""
-        commit = self._latest()
-        parts = list(commit.part_sizes)
-        if len(parts) > 1:
-            self._replace(commit, parts, self._scan(parts))
+    def start_over(self, rows: DataFrame, *loads: Load) -> None:
+        """Make the table hold these loads and no others."""
+        self._publish(_Commit(self._latest().version), self._conform(rows), loads)
 
-    def _replace(self, commit: _Commit, old_parts: list[str], rows: DataFrame) -> None:
-        version = commit.version + 1
+    def _publish(self, kept: _Commit, rows: DataFrame, loads: Iterable[Load]) -> None:
+        """Write ``rows`` in place of the small files, and commit them with the files ``kept``."""
+        version = kept.version + 1
         part = f"part-{version:010d}-{uuid4().hex[:12]}"
-        combined = self._conform(self._combine(rows))
-        if self._sort_by:
-            combined = combined.sortWithinPartitions(*self._sort_by)
-        combined.write.parquet(f"{self._root}/{part}")
-        sizes = {name: size for name, size in commit.part_sizes.items() if name not in old_parts}
-        sizes[part] = (self._root / part).size()
-        text = json.dumps(asdict(_Commit(version, commit.last_steps, sizes)))
-        self._commit_file(version).publish_text(text)
+        self._reduce(rows).orderBy(*self._key).write.parquet(f"{self._root}/{part}")
+        limit = int(self._spark.conf.get(SMALL_FILE_SETTING, str(SMALL_FILE_BYTES)))
+        sizes = {f"{part}/{name}": size for name, size in (self._root / part).file_sizes().items()}
+        ranges = self._ranges(part, [name for name, size in sizes.items() if size > limit])
+        small = [name for name, size in sizes.items() if size <= limit]
+        commit = _Commit(version, kept.last_steps | dict(loads), kept.ranges | ranges, small)
+        self._commit_file(version).publish_text(json.dumps(asdict(commit)))
+
+    def _ranges(self, part: str, files: list[str]) -> dict[str, list[list]]:
+        if not files:
+            return {}
+        key = F.struct(*self._key)
+        extremes = self._scan(files).groupBy("_metadata.file_name").agg(F.min(key), F.max(key))
+        return {f"{part}/{name}": [list(low), list(high)] for name, low, high in extremes.collect()}
+
+    def _touched(self, commit: _Commit, rows: DataFrame) -> list[str]:
+        """The files whose range holds a key of ``rows``.
+
+        The least key from each end of a range up to the next end decides that, so at most two
+        keys per file leave the cluster.
+        """
+        if not commit.ranges:
+            return []
+        keys = rows.select(F.struct(*self._key).alias("key"))
+        kind = keys.schema["key"].dataType
+        ends = sorted(end for both in commit.ranges.values() for end in both)
+        listed = F.lit(json.dumps([dict(zip(kind.names, end)) for end in ends]))
+        stretch = bisect(F.from_json(listed, ArrayType(kind)), len(ends), F.col("key"))
+        found = sorted(list(key) for _, key in keys.groupBy(stretch).agg(F.min("key")).collect())
+        return [
+            name
+            for name, (low, high) in commit.ranges.items()
+            if bisect_left(found, low) < bisect_right(found, high)
+        ]
+
+    def _comparable(self, name: str) -> Column:
+        """A key column as a number or text without nulls, which Spark and Python order alike."""
+        if isinstance(self._columns[name].dataType, IntegralType):
+            return F.coalesce(name, F.lit(0)).alias(name)
+        return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        return self._conform(self._combine(rows)) if self._combine else rows
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        columns = StructType.fromDDL(self._schema)
-        return rows.select(*columns.names).to(columns)
+        return rows.select(*self._columns.names).to(self._columns)
+
+    def _paths(self, files: list[str]) -> list[str]:
+        root = str(self._root)
+        return [f"{root}/{name}" for name in files]
 
-    def _scan(self, parts: list[str]) -> DataFrame:
-        if not parts:
+    def _scan(self, files: list[str]) -> DataFrame:
+        if not files:
             return local_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._root}/{p}" for p in parts))
+        return self._spark.read.schema(self._columns).parquet(*self._paths(files))
 
     def _commit_file(self, version: int) -> Location:
         return self._root / f"_commits/{version:010d}.json"

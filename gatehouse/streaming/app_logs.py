@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.functions import bucket, starts_with_any
+from gatehouse.functions import starts_with_any
 from gatehouse.logs.app_logs import CONTAINER
 from gatehouse.logs.format import ERROR_PREFIXES
 from gatehouse.operators.verbs import summarize
 from gatehouse.plans.workspace import output_folder
 from gatehouse.registry import job
 from gatehouse.sources.stored import Load
+from gatehouse.streaming.feeds import BATCH_BYTES
 from gatehouse.streaming.live import Ledger, LiveTable
 
-# Lines carry no time of their own, so the ledger is zoned by a hash of the application.
-_ZONES = 4096
+_LINE = [*CONTAINER, "line_no"]
+_LINE_SCHEMA = "app_id string, container_no int, line_no int"
 
 
 class AppErrors(LiveTable):
@@ -29,10 +30,11 @@ class AppErrors(LiveTable):
     SCHEMA = """
         app_id string, container_no int, error_count bigint,
         first_line struct<container_no int, line_no int, line_text string>"""
+    KEY = CONTAINER
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.seen = Ledger(spark, f"{folder}/seen", "app_id string, container_no int, line_no int")
+        self.seen = Ledger(spark, f"{folder}/seen", _LINE_SCHEMA, _LINE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(starts_with_any("line_text", ERROR_PREFIXES)).select(
@@ -40,11 +42,10 @@ class AppErrors(LiveTable):
             "line_no",
             F.lit(1).alias("error_count"),
             F.struct("container_no", "line_no", "line_text").alias("first_line"),
-            bucket(F.xxhash64("app_id"), _ZONES).cast("int").alias("zone"),
         )
 
     def absorb(self, batch: DataFrame, load: Load) -> None:
-        with self.seen.admit(batch, [*CONTAINER, "line_no"], load) as fresh:
+        with self.seen.admit(batch, _LINE, load) as fresh:
             self.table.merge(fresh, load)
 
     def combine(self, rows: DataFrame) -> DataFrame:
@@ -64,8 +65,8 @@ class AppErrors(LiveTable):
 
 @job
 def stream_app_log_errors(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream application logs into each application's count of error lines and the first one."""
     errors = AppErrors(spark, output_folder(spark, "app_errors", output))
-    return errors.backfill(data_dir)
+    return errors.backfill(data_dir, batch_bytes)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gatehouse.operators.verbs import since, summarize
 from gatehouse.plans.workspace import output_folder
 from gatehouse.registry import job
+from gatehouse.streaming.feeds import BATCH_BYTES
 from gatehouse.streaming.live import LiveTable
 from gatehouse.warehouse.defaults import REPORTING_START
 from gatehouse.warehouse.loads import TALLY_SCHEMA, added_tallies, row_tally, tally_mean
@@ -18,6 +19,7 @@ class GroupSummary(LiveTable):
 
     SOURCE = "daily_facts"
     SCHEMA = f"group_key string, {TALLY_SCHEMA}, latest_date date"
+    KEY = ("group_key",)
 
     def __init__(self, spark: SparkSession, folder: str, cutoff: str = REPORTING_START):
         super().__init__(spark, folder)
@@ -36,8 +38,12 @@ class GroupSummary(LiveTable):
 
 @job
 def stream_group_summary(
-    spark: SparkSession, data_dir: str, cutoff: str = REPORTING_START, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: str = REPORTING_START,
+    output: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the facts into a stored count and mean per group since a date."""
     summary = GroupSummary(spark, output_folder(spark, "group_summary", output), cutoff)
-    return summary.backfill(data_dir)
+    return summary.backfill(data_dir, batch_bytes)

@@ -2,41 +2,64 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gatehouse.plans.storage import Location
-from gatehouse.sources.dataset import SCHEMAS, load, table_path
-from gatehouse.sources.stored import Load, StoredTable
+from gatehouse.sources.dataset import SCHEMAS, DataFile, data_files, load_files, table_path
 
-_MIN_REPLAY_FILE_BYTES = 256 * 2**10
+# The most input that a batch takes, and so the most work that a failure repeats.
+BATCH_BYTES = 32 * 2**30
+MIN_BATCHES = 3
+
+_MIN_PIECE_BYTES = 256 * 2**10
 
 
 def read_feed(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with ``table``'s declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    """The Parquet files that land in a folder, as a stream with ``table``'s declared schema.
+
+    A batch takes whole files up to ``batch_bytes``, and at least one.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark would ignore a late file that is a week older than the newest.
+    return reader.option("maxFileAge", "36500d").parquet(str(folder))
 
 
 def replay(
-    spark: SparkSession, data_dir: str, table: str, work: str, batches: int = 3
+    spark: SparkSession, data_dir: str, table: str, work: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """A whole table as a stream of about so many batches.
+    """A whole table as a stream of several batches, each of at most about ``batch_bytes``.
 
-    A folder is streamed where it lies, so a resumed stream also finds the files added since. A
-    table that is one file is split up below ``work``, once however often the stream resumes.
+    A table is streamed where it lies, unless its files are too few or too large for that. Then
+    each is split up below ``work``, once. A resumed stream keeps to the same choice, and either
+    way finds the files that were added since.
     """
-    source = Location(spark, table_path(data_dir, table))
-    if not source.is_folder():
-        per_batch = source.size() // (batches * _MIN_REPLAY_FILE_BYTES)
-        pieces = batches * max(1, min(per_batch, spark.sparkContext.defaultParallelism))
-        split = StoredTable(spark, work, SCHEMAS[table])
-        split.merge(load(spark, data_dir, table).repartition(pieces), Load("whole table"))
-        source = Location(spark, split.parts()[0])
-    # One of the files is usually Spark's success marker.
-    return read_feed(spark, source, table, max(1, math.ceil((source.file_count() - 1) / batches)))
+    files, folder = data_files(spark, data_dir, table), Location(spark, work)
+    pieces, in_place = folder / "pieces", folder / "in_place"
+    if not folder.exists():
+        is_fine = len(files) >= MIN_BATCHES and all(file.size <= batch_bytes for file in files)
+        (in_place if is_fine else pieces).make_folder()
+    if in_place.exists():
+        source, size = table_path(data_dir, table), sum(file.size for file in files)
+    else:
+        for file in files:
+            target = pieces / hashlib.sha256(file.path.encode()).hexdigest()
+            if not target.exists():
+                rows, draft = load_files(spark, data_dir, table, [file]), folder / uuid4().hex
+                rows.repartition(_piece_count(spark, file, batch_bytes)).write.parquet(str(draft))
+                draft.move_to(target)
+        source, size = pieces / "*", pieces.size()
+    limit = min(batch_bytes, int(size / (MIN_BATCHES - 0.5)) + 1)
+    return read_feed(spark, source, table, limit)
+
+
+def _piece_count(spark: SparkSession, file: DataFile, batch_bytes: int) -> int:
+    """Enough pieces for several batches, and for each batch to keep the cores busy."""
+    batches = max(MIN_BATCHES, math.ceil(file.size / batch_bytes))
+    per_batch = file.size // (batches * _MIN_PIECE_BYTES)
+    return batches * max(1, min(per_batch, spark.sparkContext.defaultParallelism))

@@ -6,16 +6,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gatehouse.functions import is_one_of
 from gatehouse.operators.joins import balanced_join
 from gatehouse.plans.workspace import cached
-from gatehouse.sources.local import collect
 from gatehouse.sources.stored import Load, StoredTable
-from gatehouse.streaming.feeds import replay
+from gatehouse.streaming.feeds import BATCH_BYTES, replay
 
 
 class LiveTable(ABC):
@@ -27,11 +24,12 @@ class LiveTable(ABC):
 
     SOURCE: str
     SCHEMA: str
+    KEY: Sequence[str]
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
-        self.table = StoredTable(spark, f"{folder}/table", self.SCHEMA, self.combine)
+        self.table = StoredTable(spark, f"{folder}/table", self.SCHEMA, self.KEY, self.combine)
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -64,38 +62,27 @@ class LiveTable(ABC):
         self.follow(stream).awaitTermination()
         return self.read()
 
-    def backfill(self, data_dir: str) -> DataFrame:
+    def backfill(self, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """Catch up with all of the ``SOURCE`` table in a data folder."""
-        return self.catch_up(replay(self.spark, data_dir, self.SOURCE, f"{self.folder}/replay"))
-
-
-def day_zone(moment: str) -> Column:
-    """A :class:`Ledger` zone for rows that carry a time: the number of its day."""
-    return F.unix_date(F.col(moment).cast("date")).alias("zone")
+        work = f"{self.folder}/replay"
+        return self.catch_up(replay(self.spark, data_dir, self.SOURCE, work, batch_bytes))
 
 
 class Ledger(StoredTable):
     """The rows that a stream has seen, stored so that a batch need not read all of them.
 
-    Each row has an integer ``zone`` with a limited range, which its copies share. The files are
-    sorted by it, so their statistics let a lookup skip all zones that a batch does not touch.
+    The key is one that copies of a row share, and that mostly grows as the stream goes on. A
+    lookup then opens only the files that hold keys as old as the batch's.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, sort_by: Sequence[str] = ()):
-        super().__init__(spark, path, f"{schema}, zone int", sort_by=["zone", *sort_by])
-
-    def lookup(self, batch: DataFrame, keys: Sequence[str], reach: int = 0) -> DataFrame:
-        """The stored rows that have a key of the batch and lie within ``reach`` of its zones.
+    def lookup(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows, near the batch's in the ledger, that agree with one of them in ``keys``.
 
         Spark knows a cached batch's size, so it sends a small one to the stored rows and does
         not shuffle those.
         """
-        if not self.parts():
-            return self.read()
-        touched = collect(batch.select("zone").distinct())
-        zones = {zone + offset for (zone,) in touched for offset in range(-reach, reach + 1)}
-        nearby = self.read().where(is_one_of("zone", zones))
-        return balanced_join(nearby, batch.select(*keys).distinct(), keys, "left_semi")
+        wanted = batch.select(*keys).distinct()
+        return balanced_join(self.read_around(batch), wanted, keys, "left_semi")
 
     @contextmanager
     def admit(self, batch: DataFrame, identity: list[str], load: Load) -> Iterator[DataFrame]:

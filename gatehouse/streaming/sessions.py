@@ -17,6 +17,7 @@ from gatehouse.logs.format import ERROR_PREFIXES
 from gatehouse.operators.verbs import first_per_key, summarize
 from gatehouse.plans.workspace import output_folder
 from gatehouse.registry import job
+from gatehouse.streaming.feeds import BATCH_BYTES
 from gatehouse.streaming.live import LiveTable
 
 
@@ -27,6 +28,7 @@ class SessionStates(LiveTable):
     SCHEMA = """
         session_id bigint, is_disconnected boolean,
         poll struct<received_at timestamp_ntz, response_id bigint, state string, app_id string>"""
+    KEY = ("session_id",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         polls = session_polls(stream, "appId string").select(
@@ -57,11 +59,11 @@ class SessionStates(LiveTable):
 
 @job
 def stream_session_state(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream polls and disconnects into a stored table of each session's latest state."""
     states = SessionStates(spark, output_folder(spark, "session_states", output))
-    return states.backfill(data_dir)
+    return states.backfill(data_dir, batch_bytes)
 
 
 class FailureAlerts(LiveTable):
@@ -71,6 +73,7 @@ class FailureAlerts(LiveTable):
     SCHEMA = """
         session_id bigint, failed_at timestamp_ntz, response_id bigint, state string,
         account_id bigint, error_line string"""
+    KEY = ("session_id",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         errors = F.filter("record.log", lambda line: starts_with_any(line, ERROR_PREFIXES))
@@ -93,8 +96,8 @@ class FailureAlerts(LiveTable):
 
 @job
 def stream_failure_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream polls into one stored alert per failed session, with its first error line."""
     alerts = FailureAlerts(spark, output_folder(spark, "failure_alerts", output))
-    return alerts.backfill(data_dir)
+    return alerts.backfill(data_dir, batch_bytes)

@@ -18,7 +18,8 @@ from gatehouse.operators.verbs import summarize
 from gatehouse.plans.workspace import cached, output_folder
 from gatehouse.registry import job
 from gatehouse.sources.stored import Load
-from gatehouse.streaming.live import Ledger, LiveTable, day_zone
+from gatehouse.streaming.feeds import BATCH_BYTES
+from gatehouse.streaming.live import Ledger, LiveTable
 
 # Most polls only say that the statement is still going, and need not be decoded.
 _NOT_PLAINLY_PENDING = f'"state"(?!:"(?:{"|".join(PENDING_STATES)})")'
@@ -39,10 +40,13 @@ class StatementCompletions(LiveTable):
 
     SOURCE = "gateway_responses"
     SCHEMA = f"session_id bigint, statement_no bigint, submitted_at timestamp_ntz, {_ANSWER}"
+    KEY = STATEMENT
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.events = Ledger(spark, f"{folder}/events", self.SCHEMA)
+        self.events = Ledger(
+            spark, f"{folder}/events", f"{self.SCHEMA}, day date", ["day", *STATEMENT]
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         submits = F.col("is_submission")
@@ -53,15 +57,15 @@ class StatementCompletions(LiveTable):
             *STATEMENT,
             F.when(submits, F.col("received_at")).alias("submitted_at"),
             F.when(is_final, F.struct(*ARRIVAL, "state", "output_status")).alias("answer"),
-            day_zone("received_at"),
+            F.to_date("received_at").alias("day"),
         )
 
     def absorb(self, batch: DataFrame, load: Load) -> None:
-        with (
-            cached(batch.distinct()) as arrived,
-            cached(self.events.lookup(arrived, STATEMENT, reach=1)) as earlier,
-        ):
-            self.table.merge(_pair_up(arrived.unionByName(earlier)), load)
+        nearby_day = F.explode(F.array(*(F.date_add("day", days) for days in (-1, 0, 1))))
+        with cached(batch.distinct()) as arrived:
+            sought = arrived.select(nearby_day.alias("day"), *STATEMENT)
+            with cached(self.events.lookup(sought, STATEMENT)) as earlier:
+                self.table.merge(_pair_up(arrived.unionByName(earlier)), load)
             self.events.merge(arrived, load)
 
     def combine(self, rows: DataFrame) -> DataFrame:
@@ -92,8 +96,8 @@ def _pair_up(events: DataFrame) -> DataFrame:
 
 @job
 def stream_statement_completion(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream submissions and answers into a table that shows which statements finished in time."""
     completions = StatementCompletions(spark, output_folder(spark, "statement_completions", output))
-    return completions.backfill(data_dir)
+    return completions.backfill(data_dir, batch_bytes)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions import hour_start
-from gatehouse.gateway.protocol import is_empty_success, path_session, request_kind
+from gatehouse.gateway.protocol import ARRIVAL, is_empty_success, path_session, request_kind
 from gatehouse.operators.payloads import decode_json
 from gatehouse.operators.verbs import summarize
 from gatehouse.plans.workspace import output_folder
 from gatehouse.registry import job
 from gatehouse.sources.stored import Load, StoredTable
-from gatehouse.streaming.live import Ledger, LiveTable, day_zone
+from gatehouse.streaming.feeds import BATCH_BYTES
+from gatehouse.streaming.live import Ledger, LiveTable
 
 
 class ResponseArchive(LiveTable):
@@ -22,12 +23,15 @@ class ResponseArchive(LiveTable):
     SCHEMA = """
         response_id bigint, attempt_id bigint, received_at timestamp_ntz, request_kind string,
         session_id bigint, decode_status string, state string"""
+    KEY = ("day", "request_kind", "response_id")
     QUARANTINE_SCHEMA = "response_id bigint, received_at timestamp_ntz, raw_body string"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = Ledger(spark, f"{folder}/table", self.SCHEMA, sort_by=["request_kind"])
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", self.QUARANTINE_SCHEMA)
+        self.table = Ledger(spark, f"{folder}/table", f"{self.SCHEMA}, day date", self.KEY)
+        self.quarantine = StoredTable(
+            spark, f"{folder}/quarantine", self.QUARANTINE_SCHEMA, "response_id"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         decoded = decode_json(stream, "body", "state string")
@@ -40,7 +44,7 @@ class ResponseArchive(LiveTable):
             "decode_status",
             "record.state",
             F.when(F.col("decode_status") == "malformed", F.col("body")).alias("raw_body"),
-            day_zone("received_at"),
+            F.to_date("received_at").alias("day"),
         )
 
     def absorb(self, batch: DataFrame, load: Load) -> None:
@@ -48,16 +52,16 @@ class ResponseArchive(LiveTable):
             self.quarantine.merge(fresh.where(F.col("decode_status") == "malformed"), load)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("zone")
+        return self.table.read().drop("day")
 
 
 @job
 def stream_response_ingest(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream raw responses into a stored table, each once, with malformed bodies set aside."""
     archive = ResponseArchive(spark, output_folder(spark, "response_archive", output))
-    return archive.backfill(data_dir)
+    return archive.backfill(data_dir, batch_bytes)
 
 
 class HourlyHealth(LiveTable):
@@ -68,11 +72,14 @@ class HourlyHealth(LiveTable):
         hour_start timestamp_ntz, response_count bigint, http_error_count bigint,
         dropped_count bigint, empty_count bigint, timed_count bigint, elapsed_sum bigint,
         max_elapsed_ms int"""
+    KEY = ("hour_start",)
     COUNTS = ("response_count", "http_error_count", "dropped_count", "empty_count")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.seen = Ledger(spark, f"{folder}/seen", "response_id bigint")
+        self.seen = Ledger(
+            spark, f"{folder}/seen", "received_at timestamp_ntz, response_id bigint", ARRIVAL
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         status, elapsed = F.col("http_status"), F.col("elapsed_ms")
@@ -84,8 +91,7 @@ class HourlyHealth(LiveTable):
             "timed_count": elapsed.isNotNull(),
         }
         return stream.select(
-            "response_id",
-            day_zone("received_at"),
+            *ARRIVAL,
             hour_start("received_at").alias("hour_start"),
             *(F.when(holds, 1).otherwise(0).alias(name) for name, holds in counted.items()),
             elapsed.alias("elapsed_sum"),
@@ -107,8 +113,8 @@ class HourlyHealth(LiveTable):
 
 @job
 def stream_gateway_health(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream responses into hourly figures of traffic, errors, empty answers and latency."""
     health = HourlyHealth(spark, output_folder(spark, "hourly_health", output))
-    return health.backfill(data_dir)
+    return health.backfill(data_dir, batch_bytes)

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import timedelta
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.functions import month_start
 from gatehouse.operators.verbs import before, last_per_key, since, summarize
-from gatehouse.plans.workspace import output_folder
+from gatehouse.plans.workspace import output_folder, scratch_folder
 from gatehouse.registry import job
-from gatehouse.sources.dataset import SCHEMAS, load
+from gatehouse.sources.dataset import SCHEMAS, data_files, load, load_files
+from gatehouse.sources.files import read_parquet
 from gatehouse.sources.local import collect
 from gatehouse.sources.stored import Load, StoredTable
 
@@ -22,30 +22,43 @@ TALLY_SCHEMA = "total bigint, measured bigint, measure_sum double"
 
 def current_facts(spark: SparkSession, path: str) -> StoredTable:
     """The stored table that holds the highest revision of each fact, whatever the load order."""
-    return StoredTable(
-        spark, path, SCHEMAS["daily_facts"], lambda rows: last_per_key(rows, "fact_id", "revision")
-    )
 
+    def highest_revisions(rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, "fact_id", "revision")
 
-def monthly_loads(facts: DataFrame) -> Iterator[tuple[Load, DataFrame]]:
-    """Divide facts by their month of loading, oldest first, with filters that prune files.
+    return StoredTable(spark, path, SCHEMAS["daily_facts"], "fact_id", highest_revisions)
 
-    A load's step is its number of rows, so a month that has grown since counts as new again.
+
+def monthly_loads(facts: DataFrame, merged: set[Load]) -> Iterator[tuple[Load, DataFrame]]:
+    """Divide facts by their month of loading, oldest first, leaving out the loads ``merged``.
+
+    A load is named by a checksum of the revisions in it, so it is left out only if the very same
+    delivery is in. One pass sorts the facts into their loads, however many there are.
     """
-    for month, size in sorted(collect(facts.groupBy(month_start("loaded_at")).count())):
-        next_month = (month + timedelta(days=31)).replace(day=1)
-        rows = since(facts, "loaded_at", month.isoformat())
-        yield Load(f"month {month}", size), before(rows, "loaded_at", next_month.isoformat())
+    dated = facts.withColumn("month", F.year("loaded_at") * 100 + F.month("loaded_at"))
+    checksum = F.sum(F.xxhash64("fact_id", "revision").cast("decimal(28)"))
+    months = sorted(collect(dated.groupBy("month").agg(checksum)))
+    named = {month: Load(f"month {month} with checksum {total}") for month, total in months}
+    pending = {month: delivery for month, delivery in named.items() if delivery not in merged}
+    if not pending:
+        return
+    folder = scratch_folder(facts.sparkSession)
+    wanted = dated.where(F.col("month").isin(*pending)).hint("rebalance", "month")
+    wanted.write.partitionBy("month").parquet(folder)
+    for month, delivery in pending.items():
+        path = f"{folder}/month={month}"
+        yield delivery, read_parquet(facts.sparkSession, path, schema=facts.schema)
 
 
 @job
 def facts_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge each monthly load into the table of current facts.
 
-    A second run with the same ``output`` merges only the months that are missing or have grown.
+    A further run with the same ``output`` merges every load that differs from those merged
+    before. Its data folder may hold all facts, or only new ones.
     """
     table = current_facts(spark, output_folder(spark, "current_facts", output))
-    for delivery, rows in monthly_loads(load(spark, data_dir, "daily_facts")):
+    for delivery, rows in monthly_loads(load(spark, data_dir, "daily_facts"), table.loads()):
         table.merge(rows, delivery)
     return table.read()
 
@@ -80,20 +93,33 @@ class DailySummary:
     KEYS = ("fact_date", "group_key")
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, self.SCHEMA, self._add_up)
-
-    def refresh(self, facts: DataFrame, delivery: Load) -> bool:
-        """Add a load's facts. Returns False, and adds nothing, if the load is already counted."""
-        tallies = facts.select(*self.KEYS, *row_tally(), F.col("loaded_at").alias("last_loaded_at"))
-        return self.table.merge(tallies, delivery)
-
-    def catch_up(self, facts: DataFrame) -> None:
-        """Refresh with the facts that were loaded after the last one counted so far."""
-        (counted,) = self.table.read().select(F.max("last_loaded_at").cast("string")).first()
-        if counted:
-            facts = facts.where(F.col("loaded_at") > F.lit(counted).cast("timestamp_ntz"))
-        if not facts.isEmpty():
-            self.refresh(facts, Load(f"after {counted or 'nothing'}"))
+        self.spark = spark
+        self.table = StoredTable(spark, path, self.SCHEMA, self.KEYS, self._add_up)
+
+    def catch_up(
+        self, data_dir: str, phases: Mapping[str, Callable[[DataFrame], DataFrame]]
+    ) -> None:
+        """Count the facts in the files that are new, with one refresh for each of the ``phases``.
+
+        The phases are named filters, of which every fact passes exactly one. The table records
+        which files each has counted, so a row's own times play no part. If a counted file was
+        changed or removed, its share cannot be taken back, and the summary is built anew.
+        """
+        files = data_files(self.spark, data_dir, "daily_facts")
+        offered = {
+            phase: {Load(f"{phase} in {f.path} {f.size} {f.modified_ms}"): f for f in files}
+            for phase in phases
+        }
+        counted = self.table.loads()
+        if counted.difference(*offered.values()):
+            counted = set()
+        for phase, select in phases.items():
+            new = {key: file for key, file in offered[phase].items() if key not in counted}
+            facts = select(load_files(self.spark, data_dir, "daily_facts", list(new.values())))
+            stamp = F.col("loaded_at").alias("last_loaded_at")
+            refresh = self.table.merge if counted else self.table.start_over
+            refresh(facts.select(*self.KEYS, *row_tally(), stamp), *new)
+            counted.update(new)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self.KEYS, "total", tally_mean(), "last_loaded_at")
@@ -108,10 +134,13 @@ def daily_summary_refresh(
 ) -> DataFrame:
     """Store a daily summary of the facts loaded before a date, then refresh it with the rest.
 
-    A second run with the same ``output`` adds only the facts that were loaded in the meantime.
+    A further run with the same ``output`` reads only the files that the table has gained. The
+    result is always the summary of the whole table as it is now.
     """
-    facts = load(spark, data_dir, "daily_facts")
+    phases = {
+        f"loaded before {cutoff}": partial(before, column="loaded_at", cutoff=cutoff),
+        f"loaded since {cutoff}": partial(since, column="loaded_at", cutoff=cutoff),
+    }
     summary = DailySummary(spark, output_folder(spark, "daily_summary", output))
-    summary.catch_up(before(facts, "loaded_at", cutoff))
-    summary.catch_up(facts)
+    summary.catch_up(data_dir, phases)
     return summary.read()

@@ -31,11 +31,6 @@ def test_is_finite(apply):
     assert apply(fn.is_finite("v"), "double", *numbers) == [True, False, False, False, None]
 
 
-def test_is_one_of(apply):
-    assert apply(fn.is_one_of("v", {-1, 3}), "int", -1, 2) == [True, False]
-    assert apply(fn.is_one_of("v", []), "int", 1) == [False]
-
-
 def test_concat_text_spells_numbers_and_keeps_nulls(apply):
     label = fn.concat_text("item_", F.col("v"), 0)
     assert apply(label, "bigint", 10**12, None) == ["item_10000000000000", None]

@@ -1,13 +1,15 @@
-import math
+from datetime import date
 from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
 import gatehouse as gh
+from gatehouse.plans.inspection import PlanReport
 from gatehouse.plans.storage import Location
 from gatehouse.sources.local import local_table
-from gatehouse.sources.stored import SMALL_PART_SETTING, Load, StoredTable, parts_to_rewrite
+from gatehouse.sources.stored import SMALL_FILE_SETTING, Load, StoredTable
+from gatehouse.warehouse import loads as load_jobs
 from gatehouse.warehouse.loads import current_facts, daily_summary_refresh, facts_upsert
 from tests.awkward_data import awkward_tables, write_tables
 from tests.support import assert_rows, at, table
@@ -20,23 +22,34 @@ def open_counts(spark, tmp_path):
     def add_up(rows):
         return gh.summarize(rows, "k", n=F.sum("n"))
 
-    return lambda: StoredTable(spark, tmp_path, SCHEMA, add_up)
+    return lambda: StoredTable(spark, tmp_path, SCHEMA, "k", add_up)
 
 
 @pytest.fixture
 def one(spark):
-    return lambda key: local_table(spark, [(key, 1)], SCHEMA)
+    return lambda *keys: local_table(spark, [(key, 1) for key in keys], SCHEMA)
 
 
-@pytest.mark.parametrize("small_part_bytes", ["0", "1000000"])
-def test_each_load_counts_once(open_counts, one, configure, small_part_bytes):
-    configure({SMALL_PART_SETTING: small_part_bytes})
+def fact(fact_id, revision=1, note=None, **values):
+    return dict(fact_id=fact_id, revision=revision, extra=note, loaded_at=at(days=40)) | values
+
+
+def deliver(spark, folder, facts, mode="append"):
+    rows = table(spark, "daily_facts", facts).coalesce(1)
+    rows.write.parquet(str(folder / "daily_facts.parquet"), mode)
+    return str(folder)
+
+
+@pytest.mark.parametrize("small_file_bytes", ["0", "1000000"])
+def test_each_load_counts_once(open_counts, one, configure, small_file_bytes):
+    configure({SMALL_FILE_SETTING: small_file_bytes})
     assert_rows(open_counts().read(), [])
-    for step, key in enumerate(["a", None, "a", None, "a"]):
+    for step, key in enumerate(["a", None, "a", None, "a", ""]):
         assert open_counts().merge(one(key), Load("feed", step))
     assert not open_counts().merge(one("a"), Load("feed", 2))
     assert open_counts().merge(one("b"), Load("by hand"))
-    assert_rows(open_counts().read(), [("a", 3), (None, 2), ("b", 1)])
+    assert_rows(open_counts().read(), [("a", 3), (None, 2), ("", 1), ("b", 1)])
+    assert PlanReport.of(open_counts().read()).shuffles == 0
 
 
 def test_a_stop_before_the_commit_changes_nothing(open_counts, one, stop_at_commit):
@@ -48,18 +61,26 @@ def test_a_stop_before_the_commit_changes_nothing(open_counts, one, stop_at_comm
     assert_rows(open_counts().read(), [("a", 2)])
 
 
-def test_a_query_keeps_its_view_while_the_table_moves_on(spark, open_counts, one, configure):
-    configure({SMALL_PART_SETTING: "0"})
+def test_a_load_rewrites_only_the_files_that_it_touches(spark, open_counts, one, configure):
+    configure({SMALL_FILE_SETTING: "0", "spark.sql.files.maxRecordsPerFile": "2"})
+    keys = ["A", "Z", "a", "c", "e", "g", "é", "￮", "\U0001f600", "\U0001f601"]
     counts = open_counts()
-    counts.merge(one("a"), Load("first"))
-    earlier, untouched = counts.read(), counts.parts()
-    counts.merge(one("a"), Load("second"))
-    assert counts.parts()[:1] == untouched and len(counts.parts()) == 2
-    counts.compact()
-    (whole,) = counts.parts()
-    assert_rows(gh.read_parquet(spark, whole), [("a", 2)])
-    assert_rows(earlier, [("a", 1)])
-    assert not counts.merge(one("a"), Load("first"))
+    counts.merge(one(*keys), Load("first"))
+    earlier, before = counts.read(), set(counts.files())
+    counts.merge(one("Z", "d", "\U0001f600"), Load("second"))
+    assert len(before) == 5 and len(before - set(counts.files())) == 2
+
+    counts.merge(one("c", "d"), Load("third"))
+    twice = {"Z", "c", "d", "\U0001f600"}
+    expected = [(key, 1 + (key in twice)) for key in [*keys, "d"]]
+    assert_rows(spark.read.parquet(*counts.files()), expected)
+    assert_rows(earlier, [(key, 1) for key in keys])
+
+
+def test_small_files_do_not_pile_up(open_counts, one):
+    for step in range(3):
+        open_counts().merge(one(str(step)), Load("feed", step))
+    assert len(open_counts().files()) == 1
 
 
 def test_a_commit_file_is_never_replaced(spark, tmp_path):
@@ -70,23 +91,7 @@ def test_a_commit_file_is_never_replaced(spark, tmp_path):
     assert commit.read_text() == "one"
 
 
-def test_parts_and_rewrites_stay_logarithmic():
-    loads, sizes, written = 10_000, {}, 0
-    for load in range(loads):
-        sizes[load] = 100 + sum(sizes.pop(part) for part in parts_to_rewrite(sizes, small=10))
-        written += sizes[load]
-        assert len(sizes) <= math.log2(loads)
-    assert written <= 100 * loads * math.log2(loads)
-
-
-def test_no_load_rewrites_a_huge_table():
-    assert parts_to_rewrite({"old": 2**40, "new": 2**40}, small=10) == []
-
-
 def test_upserts_give_one_table_in_any_order(spark, tmp_path):
-    def fact(fact_id, revision, note):
-        return {"fact_id": fact_id, "revision": revision, "extra": note, "loaded_at": at()}
-
     originals = [fact(1, 1, "first"), fact(2, 1, "only")]
     loads = [originals * 2, [fact(1, 3, None)], [fact(1, 2, "late")]]
     for number, order in enumerate(permutations(loads)):
@@ -97,6 +102,39 @@ def test_upserts_give_one_table_in_any_order(spark, tmp_path):
         assert_rows(stored, [(1, 3, None), (2, 1, "only")])
 
 
+@pytest.mark.parametrize("direction", [1, -1])
+def test_deliveries_of_one_month_all_count_whatever_their_sizes(spark, tmp_path, direction):
+    deliveries = [[fact(1), fact(2), fact(3)], [fact(1, 2), fact(4)], [fact(2, 2), fact(5)]]
+    for number, facts in enumerate(deliveries[::direction]):
+        folder = deliver(spark, tmp_path / str(number), facts)
+        stored = facts_upsert(spark, folder, tmp_path / "out")
+    assert_rows(stored.select("fact_id", "revision"), [(1, 2), (2, 2), (3, 1), (4, 1), (5, 1)])
+    assert facts_upsert(spark, folder, tmp_path / "out").inputFiles() == stored.inputFiles()
+
+
+def test_rows_with_an_equal_or_older_stamp_count_once(spark, tmp_path, stop_at_commit, monkeypatch):
+    def measured(measure, **values):
+        return fact(1, fact_date=date(2024, 2, 1), measure=measure, **values)
+
+    def refresh():
+        summary = daily_summary_refresh(spark, str(tmp_path), output=tmp_path / "out")
+        return summary.select("total", "mean_value").collect()
+
+    deliver(spark, tmp_path, [measured(1.0), measured(2.0)])
+    assert refresh() == [(2, 1.5)]
+    deliver(spark, tmp_path, [measured(30.0), measured(40.0, loaded_at=at())])
+    with stop_at_commit(2):
+        refresh()
+
+    opened, load_files = [], load_jobs.load_files
+    monkeypatch.setattr(load_jobs, "load_files", lambda *a: opened.extend(a[-1]) or load_files(*a))
+    assert refresh() == refresh() == [(4, 18.25)]
+    assert len(opened) == 1
+
+    deliver(spark, tmp_path, list(map(measured, [1.0, 2.0, 30.0, 40.0, 2.0])), "overwrite")
+    assert refresh() == [(5, 15.0)]
+
+
 @pytest.mark.parametrize("job", [facts_upsert, daily_summary_refresh])
 def test_load_jobs_resume_and_repeat(spark, awkward_dir, tmp_path, stop_at_commit, job):
     expected = job(spark, awkward_dir).collect()

@@ -2,14 +2,13 @@ import random
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
-from gatehouse.plans.inspection import PlanReport
 from gatehouse.registry import specification
 from gatehouse.sources.dataset import load
-from gatehouse.sources.stored import Load
+from gatehouse.sources.stored import SMALL_FILE_SETTING, Load
 from gatehouse.streaming import app_logs, facts, sessions, statements, traffic
 from gatehouse.streaming.feeds import read_feed, replay
-from gatehouse.streaming.live import Ledger
 from tests.awkward_data import awkward_tables, write_tables
 from tests.support import assert_rows, at, duck, table
 
@@ -42,7 +41,7 @@ def test_table_is_current_after_each_run_and_survives_a_stop(
         delivered.extend(rows[part::3])
 
     def run():
-        stream = read_feed(spark, landing, source, files_per_batch=1)
+        stream = read_feed(spark, landing, source, batch_bytes=1)
         return live_table(spark, tmp_path / "live").catch_up(stream)
 
     def expected():
@@ -69,11 +68,36 @@ def test_a_batch_that_spark_repeats_counts_once(spark, awkward_dir, tmp_path, li
     assert_rows(live.read(), duck(awkward_dir).execute(specification(job)).fetchall())
 
 
+def batch_sizes(spark, data_dir, folder, **limit):
+    stream = replay(spark, data_dir, "daily_facts", folder / "work", **limit)
+    sizes = []
+    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    checkpoint = str(folder / "checkpoint")
+    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+    return sizes
+
+
 def test_replay_makes_several_batches(spark, data_dir, tmp_path):
-    stream = replay(spark, data_dir, "daily_facts", tmp_path / "work")
-    query = facts.GroupSummary(spark, tmp_path).follow(stream)
-    query.awaitTermination()
-    assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
+    assert len(batch_sizes(spark, data_dir, tmp_path)) == 3
+
+
+def test_a_folder_of_one_file_gives_several_batches_and_may_grow(spark, awkward_dir, tmp_path):
+    rows = load(spark, awkward_dir, "daily_facts")
+    for _ in range(2):
+        rows.coalesce(1).write.parquet(str(tmp_path / "daily_facts.parquet"), "append")
+        sizes = batch_sizes(spark, tmp_path, tmp_path)
+        assert len(sizes) > 1 and sum(sizes) == rows.count()
+
+
+@pytest.mark.parametrize("files", [6, 12])
+def test_batches_do_not_grow_with_the_table(spark, awkward_dir, tmp_path, files):
+    folder = tmp_path / "daily_facts.parquet"
+    folder.mkdir()
+    for number in range(files):
+        shutil.copy(f"{awkward_dir}/daily_facts.parquet", folder / f"{number}.parquet")
+    limit = 2 * (folder / "0.parquet").stat().st_size + 1
+    two_files = 2 * load(spark, awkward_dir, "daily_facts").count()
+    assert batch_sizes(spark, tmp_path, tmp_path, batch_bytes=limit) == [two_files] * (files // 2)
 
 
 def test_replay_reads_a_table_of_many_files_in_place(spark, awkward_dir, tmp_path):
@@ -106,7 +130,8 @@ def test_malformed_bodies_are_quarantined_once(spark, awkward_dir, tmp_path):
     )
 
 
-def test_an_earlier_submission_moves_the_window_across_midnight(spark, tmp_path):
+def test_an_earlier_submission_moves_the_window_across_midnight(spark, tmp_path, configure):
+    configure({SMALL_FILE_SETTING: "0"})
     completions = statements.StatementCompletions(spark, tmp_path)
 
     def arrive(step, seconds, method, state):
@@ -128,10 +153,18 @@ def test_an_earlier_submission_moves_the_window_across_midnight(spark, tmp_path)
     assert arrive(4, -950, "POST", "waiting") == [(at(-950), "error")]
 
 
-def test_a_ledger_lookup_reaches_the_files(spark, tmp_path):
-    rows = spark.range(100).selectExpr("id div 10 AS k", "int(id % 10) AS zone")
-    ledger = Ledger(spark, tmp_path, "k bigint")
-    ledger.merge(rows, Load("all"))
-    found = ledger.lookup(rows.where("k = 7 AND zone = 4"), ["k"], reach=1)
-    assert PlanReport.of(found).pushed_filters == ["In(zone, [3,4,5])"]
-    assert_rows(found, [(7, 3), (7, 4), (7, 5)])
+def test_a_batch_of_new_applications_skips_the_old_ledger(spark, tmp_path, configure):
+    configure({SMALL_FILE_SETTING: "0", "spark.sql.files.maxRecordsPerFile": "1000"})
+
+    def lines(first, last):
+        app_id = F.format_string("application_%06d", "id").alias("app_id")
+        numbers = F.lit(1).alias("container_no"), F.lit(1).alias("line_no")
+        return spark.range(first, last).select(app_id, *numbers)
+
+    ledger = app_logs.AppErrors(spark, tmp_path).seen
+    ledger.merge(lines(0, 20_000), Load("history"))
+    assert len(ledger.files()) == 20
+    assert ledger.read_around(lines(20_000, 40_000)).inputFiles() == []
+    with_a_repeat = lines(20_000, 40_000).union(lines(77, 78))
+    assert len(ledger.read_around(with_a_repeat).inputFiles()) == 1
+    assert_rows(ledger.lookup(with_a_repeat, with_a_repeat.columns), lines(77, 78))
