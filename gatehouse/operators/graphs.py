@@ -12,8 +12,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.operators.joins import PAIRS_PER_TASK, balanced_join, fan_out_join
-from gatehouse.plans.workspace import materialize
+from gatehouse.operators.joins import balanced_join, grid_join, packed_key, pairs_per_task
+from gatehouse.plans.workspace import cached, materialize
 from gatehouse.sources.local import collect
 
 # A pass may try this many candidate paths for each path already known.
@@ -32,13 +32,18 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     while True:
         rim = newest.where(F.col("hops") == depth).select("source", F.col("target").alias("via"))
         onward = known.withColumnRenamed("source", "via")
-        stride, candidates = _next_stride(rim, onward, depth)
-        if candidates == 0:
-            return known
-        join = fan_out_join if candidates > PAIRS_PER_TASK else balanced_join
+        with cached(_traffic(rim, onward)) as traffic:
+            stride, candidates = _next_stride(traffic, depth)
+            if candidates == 0:
+                return known
+            in_stride = F.col("hops") <= stride
+            if candidates > pairs_per_task(edges.sparkSession):
+                sizes = _join_sizes(traffic.where(in_stride))
+                paths = grid_join(rim, onward.where(in_stride), "via", sizes=sizes)
+            else:
+                paths = balanced_join(rim, onward.where(in_stride), "via")
         longer = (
-            join(rim, onward.where(F.col("hops") <= stride), "via")
-            .where(F.col("source") != F.col("target"))
+            paths.where(F.col("source") != F.col("target"))
             .groupBy("source", "target")
             .agg((F.min("hops") + depth).alias("hops"))
         )
@@ -47,15 +52,26 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
         depth += stride
 
 
-def _next_stride(rim: DataFrame, onward: DataFrame, depth: int) -> tuple[int, float]:
+def _traffic(rim: DataFrame, onward: DataFrame) -> DataFrame:
+    """For each middle node: the paths ``arriving``, and those ``leaving`` by their ``hops``."""
+    arriving = rim.groupBy("via").agg(F.count("*").cast("double").alias("arriving"))
+    leaving = onward.groupBy("via", "hops").agg(F.count("*").alias("leaving"))
+    return leaving.join(arriving, "via", "left")
+
+
+def _join_sizes(traffic: DataFrame) -> DataFrame:
+    return traffic.groupBy(packed_key(["via"])).agg(
+        F.max("arriving").alias("left_rows"), F.sum("leaving").alias("right_rows")
+    )
+
+
+def _next_stride(traffic: DataFrame, depth: int) -> tuple[int, float]:
     """How many hops the next pass should add, and how many candidate paths it would then try.
 
     Around a hub, doubling would find the same pairs through a great many middle nodes. The
     join's size is therefore worked out from counts first, and the stride shortened to fit.
     """
-    arriving = rim.groupBy("via").agg(F.count("*").cast("double").alias("arriving"))
-    leaving = onward.groupBy("via", "hops").agg(F.count("*").alias("leaving"))
-    per_length = leaving.join(arriving, "via", "left").groupBy("hops").agg(
+    per_length = traffic.groupBy("hops").agg(
         F.sum("leaving").alias("paths"),
         F.coalesce(F.sum(F.col("leaving") * F.col("arriving")), F.lit(0)).alias("candidates"),
     )

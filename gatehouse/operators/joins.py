@@ -2,23 +2,37 @@
 
 No input is forced into a broadcast. Spark broadcasts a side that it measures to be small, and
 otherwise shuffles both and divides the oversized partitions (``spark.sql.adaptive.skewJoin``,
-on by default). These functions give it plans in which that division is possible.
+on by default). :func:`balanced_join` gives it a plan in which that division is possible.
+
+Spark cannot divide the right side of a left join, and it judges skew by input size, so it would
+leave 30,000 rows on each side, and their 900 million pairs, to one task. :func:`grid_join` salts
+such keys itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions import as_names, field_of, named
 from gatehouse.plans.inspection import is_broadcastable
+from gatehouse.plans.workspace import materialize
 
 Keys = str | Iterable[str] | Mapping[str, str]
 
+PAIRS_PER_TASK_SETTING = "spark.gatehouse.join.pairsPerTask"
 PAIRS_PER_TASK = 1_000_000
-MAX_SALTED_KEYS = 10_000
+
+# A crowded key has sqrt(pairs per task) rows or more on one side. A sample should see this many.
+_SIGHTINGS = 10
+_CELL = ("_key", "_line", "_column")
+
+
+def pairs_per_task(spark: SparkSession) -> int:
+    """How many joined rows one key may give before it is spread over several tasks."""
+    return int(spark.conf.get(PAIRS_PER_TASK_SETTING, str(PAIRS_PER_TASK)))
 
 
 def _key_pairs(left: DataFrame, right: DataFrame, by: Keys) -> dict[str, str]:
@@ -39,6 +53,13 @@ def _key_counts(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     )
 
 
+def _with_keys(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """The rows in which no key is null."""
+    for key in keys:
+        rows = rows.where(named(key).isNotNull())
+    return rows
+
+
 def balanced_join(
     left: DataFrame, right: DataFrame, by: Keys, how: str = "inner", match_nulls: bool = False
 ) -> DataFrame:
@@ -54,47 +75,92 @@ def balanced_join(
     hidden = {name: f"_right_key_{index}" for index, name in enumerate(pairs.values())}
     other = right.withColumnsRenamed(hidden)
     if not match_nulls:
-        for name in hidden.values():
-            other = other.where(F.col(name).isNotNull())
+        other = _with_keys(other, hidden.values())
+        if how in ("inner", "left_semi"):
+            left = _with_keys(left, pairs)
     equal = [named(mine).eqNullSafe(F.col(hidden[theirs])) for mine, theirs in pairs.items()]
     return left.join(other, equal, how).drop(*hidden.values())
 
 
-def fan_out_join(
-    left: DataFrame, right: DataFrame, key: str, pairs_per_task: int = PAIRS_PER_TASK
+def packed_key(keys: Iterable[str]) -> Column:
+    """Join keys as the one struct ``_key`` that :func:`grid_join` takes its sizes by."""
+    return F.struct(*(named(key).alias(f"_{n}") for n, key in enumerate(keys))).alias("_key")
+
+
+def grid_join(
+    left: DataFrame, right: DataFrame, by: Keys, how: str = "inner", sizes: DataFrame | None = None
 ) -> DataFrame:
-    """An inner join of distinct rows in which a key may be frequent on both sides.
+    """One inner or left join in which a key may be frequent on either side, or on both.
 
-    Spark judges skew by input size, so it would leave 30,000 rows on each side, and their 900
-    million pairs, to one task. Keys with too many pairs are therefore salted into a grid: a left
-    row picks its line and is copied along it, a right row likewise for a column, and each pair
-    meets in exactly one cell. The ``MAX_SALTED_KEYS`` most crowded keys are salted, and
-    broadcast; any others join unsalted.
-    """
-    spark = left.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = F.least(F.col("rows") / pairs_per_task * F.col("matches"), F.lit(partitions))
-    sides = _key_counts(left, right, key, key).select(
-        F.col("key").alias(key), F.ceil(F.sqrt(tasks)).alias("_side")
-    )
-    crowded = sides.where("_side > 1").orderBy(F.desc("_side")).limit(MAX_SALTED_KEYS).toArrow()
-    if not crowded.num_rows:
-        return balanced_join(left, right, key)
-    grids = F.broadcast(spark.createDataFrame(crowded))
+    Every key with too many pairs is salted into a grid. A left row picks its line and is copied
+    along it, a right row likewise for a column, and each pair meets in exactly one cell.
 
-    def salted(rows: DataFrame, picked: str, copied: str) -> DataFrame:
-        side = F.coalesce("_side", F.lit(1))
+    ``sizes`` holds ``(_key, left_rows, right_rows)``. Without it, a sample of the key columns
+    estimates them. Only the balance depends on the sizes, so long as a key that they give right
+    rows really has one.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"how must be inner or left, got {how!r}")
+    pairs = _key_pairs(left, right, by)
+    right = _with_keys(right, pairs.values())
+    if sizes is None:
+        sizes = _sampled_sizes(left, right, pairs)
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grids = _grids(sizes, partitions)
+    if _compares_text_with_values(left, right, pairs) or grids.isEmpty():
+        return balanced_join(left, right, pairs, how)
+    grids = materialize(grids)
+
+    def salted(rows: DataFrame, keys: Iterable[str], picked: str, copied: str) -> DataFrame:
+        keyed = rows.withColumn("_key", packed_key(keys).cast(grids.schema["_key"].dataType))
+        count = {name: F.coalesce(f"{name}s", F.lit(1)) for name in (picked, copied)}
         return (
-            rows.join(grids, key, "left")
-            .withColumn(picked, F.pmod(F.xxhash64(*map(named, rows.columns)), side))
-            .withColumn(copied, F.explode(F.sequence(F.lit(0), side - 1)))
-            .drop("_side")
+            balanced_join(keyed, grids, "_key", "left")
+            # Rows are dealt in turn, which splits even copies. Sorted, they fall alike on a retry.
+            .sortWithinPartitions(F.when(count[picked] > 1, _row_hash(rows)))
+            .withColumn(picked, F.pmod(F.hash(F.monotonically_increasing_id()), count[picked]))
+            .withColumn(copied, F.explode(F.sequence(F.lit(0), count[copied] - 1)))
             # A fixed number keeps Spark from merging the cells again, small as their input is.
-            .repartition(partitions, named(key), "_line", "_column")
+            .repartition(partitions, *_CELL)
         )
 
-    lines, columns = salted(left, "_line", "_column"), salted(right, "_column", "_line")
-    return lines.join(columns, [key, "_line", "_column"]).drop("_line", "_column")
+    lines = salted(left, pairs, "_line", "_column")
+    columns = salted(right, pairs.values(), "_column", "_line")
+    matches = columns.drop(*pairs.values(), "_lines", "_columns").withColumn("_found", F.lit(True))
+    # A row is copied only if its key has matches, so a copy that meets none stands for nothing.
+    joined = lines.join(matches, list(_CELL), how).where("_found OR coalesce(_columns, 1) = 1")
+    return joined.drop(*_CELL, "_lines", "_columns", "_found")
+
+
+def _sampled_sizes(left: DataFrame, right: DataFrame, pairs: Mapping[str, str]) -> DataFrame:
+    rate = min(1.0, _SIGHTINGS / pairs_per_task(left.sparkSession) ** 0.5)
+    lefts = left.select(packed_key(pairs), F.lit(True).alias("is_left"))
+    rights = right.select(packed_key(pairs.values()), F.lit(False))
+    seen = lefts.union(rights).sample(rate, seed=0)
+    return seen.groupBy("_key").agg(
+        (F.count_if("is_left") / rate).alias("left_rows"),
+        (F.count_if(~F.col("is_left")) / rate).alias("right_rows"),
+    )
+
+
+def _grids(sizes: DataFrame, partitions: int) -> DataFrame:
+    """The ``_lines`` and ``_columns`` of each crowded key, shaped so that few rows are copied."""
+    lefts, rights = (F.greatest(side, F.lit(1.0)) for side in ("left_rows", "right_rows"))
+    cells = F.least(lefts * rights / pairs_per_task(sizes.sparkSession), F.lit(partitions))
+    columns = F.ceil(F.least(F.sqrt(cells * rights / lefts), cells, rights)).cast("int")
+    lines = F.ceil(cells / columns).cast("int")
+    return sizes.where(cells > 1).select("_key", lines.alias("_lines"), columns.alias("_columns"))
+
+
+def _compares_text_with_values(left: DataFrame, right: DataFrame, pairs: Mapping[str, str]) -> bool:
+    """Whether keys such as "1" and "01" could match the same value, and so share no one grid."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    return any([left_types[a], right_types[b]].count("string") == 1 for a, b in pairs.items())
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    # Spark hashes no maps, but it can spell out a value of any type.
+    return F.xxhash64(*(F.array(named(name)).cast("string") for name in rows.columns))
 
 
 def left_join(
@@ -109,11 +175,9 @@ def left_join(
     The result has the left columns, then the right columns other than the keys. A name on both
     sides takes the ``suffixes``.
 
-    Spark cannot split the right side of a left join, so all matches of a hot key would go to one
-    task. Unless Spark finds that side small enough to broadcast, the matches therefore come from
-    an inner join, and the unmatched rows from an anti join against the distinct right keys. That
-    reads both sides twice, so they must be deterministic. Pass ``many_matches=False`` for a
-    single pass when no key is frequent on the right.
+    This is a single join at any size. Unless Spark finds the right side small enough to
+    broadcast, a pass over the keys first looks for crowded ones to salt (see :func:`grid_join`).
+    Pass ``many_matches=False`` to spare that pass when no key is frequent on the right.
     """
     pairs = _key_pairs(left, right, by)
     attached = [name for name in right.columns if name not in pairs.values()]
@@ -122,12 +186,8 @@ def left_join(
         {n: n + suffixes[0] for n in left.columns if n.lower() in shared and n not in pairs}
     )
     right = right.withColumnsRenamed({n: n + suffixes[1] for n in attached if n.lower() in shared})
-    in_one_pass = balanced_join(left, right, pairs, "left")
-    if not many_matches or is_broadcastable(right):
-        return in_one_pass
-    right_keys = right.select(*map(named, dict.fromkeys(pairs.values()))).distinct()
-    unmatched = balanced_join(left, right_keys, pairs, "left_anti")
-    return balanced_join(left, right, pairs).unionByName(unmatched, allowMissingColumns=True)
+    join = grid_join if many_matches and not is_broadcastable(right) else balanced_join
+    return join(left, right, pairs, "left")
 
 
 def audit_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:

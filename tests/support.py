@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatehouse.plans.inspection import PlanReport
@@ -71,3 +72,9 @@ def assert_meets_specification(spark, job, data_dir):
         assert result.dtypes == list(zip(stated.columns, types))
         assert_rows(result, stated.fetchall())
     return result
+
+
+def largest_share(rows):
+    """The share of a result's rows that its busiest task makes."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)

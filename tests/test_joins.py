@@ -3,11 +3,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gatehouse.operators.joins import audit_join, balanced_join, fan_out_join, left_join
+from gatehouse.operators.joins import (
+    PAIRS_PER_TASK_SETTING,
+    audit_join,
+    balanced_join,
+    grid_join,
+    left_join,
+)
 from gatehouse.plans.inspection import PlanReport
 from gatehouse.session import configured
 from gatehouse.sources.local import local_table
-from tests.support import assert_rows
+from tests.support import assert_rows, largest_share
 
 sides = st.lists(st.tuples(st.none() | st.integers(0, 3), st.integers(0, 2)), max_size=8)
 
@@ -20,7 +26,8 @@ def test_left_join_and_its_audit_agree_with_nested_loops(spark, lefts, rights, m
     left = local_table(spark, lefts, "k int, v int")
     right = local_table(spark, rights, "j bigint, v int")
 
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    salting = {"spark.sql.autoBroadcastJoinThreshold": "-1", PAIRS_PER_TASK_SETTING: "1"}
+    with configured(spark, salting):
         joined = left_join(left, right, {"k": "j"}, many_matches=many_matches)
     assert joined.columns == ["k", "v_x", "v_y"]
     assert_rows(joined, expected)
@@ -95,23 +102,38 @@ def test_hot_key_is_split_when_rows_meet_their_own_totals(hot, how):
     assert splits_skew(balanced_join(hot, totals, "k", how))
 
 
-def test_hot_key_on_the_right_of_a_left_join_is_split(spark, hot):
+def test_null_keys_are_not_shuffled_for_an_inner_join(spark, hot):
+    nameless = hot.withColumn("k", F.nullif("k", F.lit(0)))
+    assert not splits_skew(balanced_join(nameless, spark.range(70_000).toDF("k"), "k"))
+
+
+def test_hot_key_on_the_right_of_a_left_join_is_split(spark, hot, configure):
+    configure({PAIRS_PER_TASK_SETTING: "1000"})
     keys = spark.range(70_000).toDF("k")
-    assert not splits_skew(keys.join(hot, "k", "left"))
-    assert splits_skew(left_join(keys, hot, "k"))
+    plain, salted = keys.join(hot, "k", "left"), left_join(keys, hot, "k")
+    assert largest_share(salted) < 0.08 < 0.2 < largest_share(plain)
+    assert salted.exceptAll(plain).isEmpty() and salted.count() == plain.count()
+
+
+@pytest.mark.parametrize(("how", "pairs"), [("inner", "100"), ("left", "2"), ("left", "1000000")])
+def test_grid_join_gives_each_pair_once(spark, configure, how, pairs):
+    configure({PAIRS_PER_TASK_SETTING: pairs})
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id div 9 END"
+    left = spark.range(300).selectExpr(f"int({key}) AS k", "map('a', id) AS a")
+    right = spark.range(150).selectExpr(f"{key} AS k", "id AS b")
+    assert_rows(grid_join(left, right, "k", how), left.join(right, "k", how))
 
 
-@pytest.mark.parametrize("pairs_per_task", [100, 10**9])
-def test_fan_out_join_gives_each_pair_once(spark, pairs_per_task):
-    keyed = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS k"
-    left = spark.range(300).selectExpr(keyed, "id AS a")
-    right = spark.range(150).selectExpr(keyed, "id AS b")
-    assert_rows(fan_out_join(left, right, "k", pairs_per_task), left.join(right, "k"))
+def test_a_row_repeated_on_both_sides_has_its_pairs_spread(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "36", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    copies = spark.range(0, 5000, numPartitions=1).selectExpr("id div 5000 AS k", "'same' AS v")
+    pairs = left_join(copies, copies, "k")
+    assert pairs.count() == 5000**2 and largest_share(pairs) < 0.25
 
 
-def test_fan_out_join_spreads_the_pairs_of_one_key(spark, configure):
-    configure({"spark.sql.shuffle.partitions": "36"})
-    left, right = (spark.range(1000).selectExpr("id div 1000 AS k", f"id AS {n}") for n in "ab")
-    pairs = fan_out_join(left.coalesce(1), right.coalesce(1), "k", pairs_per_task=1000)
-    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 1000**2 and max(sizes) < 0.2 * sum(sizes)
+def test_any_number_of_crowded_keys_is_salted(spark, configure):
+    configure({PAIRS_PER_TASK_SETTING: "1", "spark.sql.shuffle.partitions": "64"})
+    left, right = (spark.range(96_000).selectExpr("id div 8 AS k", f"id AS {n}") for n in "ab")
+    pairs = grid_join(left, right, "k").withColumn("task", F.spark_partition_id())
+    tasks = pairs.groupBy("k").agg(F.count_distinct("task").alias("tasks"))
+    assert tasks.where("tasks > 1").count() == 12_000

@@ -4,10 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from gatehouse.operators.joins import PAIRS_PER_TASK_SETTING
 from gatehouse.operators.windows import MIN_BLOCK_ROWS_SETTING
 from gatehouse.registry import jobs, specification
 from gatehouse.session import configured
-from gatehouse.sources.stored import SMALL_PART_SETTING
+from gatehouse.sources.stored import SMALL_FILE_SETTING
 from tests.support import assert_meets_specification
 
 STATED = [name for name, job in jobs().items() if specification(job)]
@@ -16,7 +17,8 @@ UNSTATED = [name for name in jobs() if name not in STATED]
 # These make small tables take the plans of large ones, in a session with other defaults.
 LIKE_A_CLUSTER = {
     MIN_BLOCK_ROWS_SETTING: "1",
-    SMALL_PART_SETTING: "0",
+    SMALL_FILE_SETTING: "0",
+    PAIRS_PER_TASK_SETTING: "10",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.files.openCostInBytes": "0",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
