@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from gatehouse.functions import as_column, matches
-from gatehouse.operators.payloads import decode_json, is_empty_payload, typed
+from gatehouse.operators.payloads import decode_json, has_member, is_empty_payload
 
 # Session states, and the kind of session that clients ask for.
 FAILED_STATES = ("dead", "error", "killed", "shutting_down")
@@ -133,15 +132,16 @@ def statement_answers(responses: DataFrame) -> DataFrame:
     decoded = decode_json(
         responses.where(is_request("post_statement") | is_request("get_statement")),
         "body",
-        "id bigint, state string, output variant",
+        "id bigint, state string, output struct<status string>",
     )
-    output = F.col("record.output")
+    has_output = F.col("record.output").isNotNull() | has_member("body", "output")
     return decoded.select(
         path_session().alias("session_id"),
         F.when(submits, F.col("record.id")).otherwise(path_statement()).alias("statement_no"),
         *ARRIVAL,
         submits.alias("is_submission"),
+        F.col("record.id").alias("body_id"),
         "record.state",
-        is_pending(F.col("record.state"), output.isNotNull()).alias("is_pending"),
-        typed(F.variant_get(output, "$.status", "variant"), StringType()).alias("output_status"),
+        is_pending(F.col("record.state"), has_output).alias("is_pending"),
+        F.col("record.output.status").alias("output_status"),
     ).where(F.col("statement_no").between(0, MAX_ID))

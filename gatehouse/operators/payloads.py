@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql.types import (
     DataType,
     FractionalType,
     IntegralType,
+    StringType,
     StructField,
     StructType,
     VariantType,
@@ -22,7 +24,13 @@ from gatehouse.operators.verbs import derive_once
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_WHITE_SPACE = " \t\r\n"
-_END_MARK = StructField("_end_of_payload", BooleanType())
+# No payload can know this name, and so none can forge its own end.
+_END_MARK = StructField(f"_{uuid4().hex[:16]}", BooleanType())
+
+# In valid JSON: a string after its opening quote, and all up to the next such quote of a value.
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_REST_OF_STRING}\s*+:)*+")'
+_STRING_MARK = "'"
 
 
 def is_empty_payload(text: Column | str) -> Column:
@@ -54,20 +62,35 @@ def decode_json(
     another JSON type than its column is null: the number 5 is not the string "5".
 
     Plain ``from_json`` would accept broken text and turn any value into a string, so the text is
-    parsed as a variant, which keeps JSON's types.
+    parsed as a variant, which keeps JSON's types. JSON allows a name twice in one object, where
+    the last counts, but a variant does not. Such text takes a slower way, on which a member
+    declared ``variant`` that itself holds a repeated name comes out empty.
+
+    Spark's parsers refuse nesting beyond about 1,000 levels and numbers beyond 1,000 digits, so
+    such text counts as ``malformed``.
     """
     wanted = StructType.fromDDL(schema)
     # A failed parse costs an exception, so text that is plainly no object is not tried.
     trimmed = F.btrim(text, F.lit(_JSON_WHITE_SPACE))
-    promising = _is_braced(as_column(text)) | _is_braced(trimmed)
-    parse = F.when(promising, _parse_framed(text, _with_variants(wanted)))
+    framed = F.when(_is_braced(as_column(text)) | _is_braced(trimmed), _framed(text))
+    shape = ArrayType(StructType([*_with_variants(wanted), _END_MARK]))
+    # from_json checks the syntax strictly, as long as it skips all members.
+    syntax = F.from_json(framed, ArrayType(StructType([_END_MARK])), _STANDARD_JSON)
 
-    parsed = F.col("_parsed")
-    valid = _is_one_object(parsed)
+    parsed, members = F.col("_parsed"), F.col("_members")
+    found = F.when(_is_one_object(parsed), F.get(parsed, 0).dropFields(_END_MARK.name)).when(
+        parsed.isNull() & _is_one_object(syntax), _variants_of(_mark_strings(text), wanted)
+    )
+    valid = members.isNotNull()
     verdict = F.when(valid, "ok").when(is_empty_payload(text), "empty").otherwise("malformed")
-    record = F.when(valid, typed(F.get(parsed, 0), wanted))
-    decoded = derive_once(derive_once(rows, _parsed=parse), **{status: verdict, into: record})
-    return decoded.drop("_parsed")
+    rows = derive_once(rows, _parsed=F.try_parse_json(framed).try_cast(shape))
+    results = {status: verdict, into: typed(members, wanted)}
+    return derive_once(rows.withColumn("_members", found), **results).drop("_parsed", "_members")
+
+
+def has_member(text: Column | str, name: str) -> Column:
+    """Whether a valid JSON object has a member of this name, of any type but null."""
+    return F.from_json(text, StructType([StructField(name, StringType())]))[name].isNotNull()
 
 
 def may_match(text: Column | str, pattern: str) -> Column:
@@ -113,21 +136,40 @@ def _with_variants(wanted: DataType) -> DataType:
     return VariantType()
 
 
-def _parse_framed(text: Column | str, members: StructType) -> Column:
-    """Parse text as the first of two array elements.
+def _framed(text: Column | str) -> Column:
+    """Text as the first of two array elements.
 
     Spark's parsers ignore whatever follows a complete value. Inside an array, the text must end
     just where the end mark begins.
     """
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK.name}":true}}]'))
-    shape = ArrayType(StructType([*members, _END_MARK]))
-    # JSON allows a name twice in one object but a variant does not. For text that the variant
-    # parser refuses, from_json checks the syntax, which it does strictly for members it skips.
-    syntax = F.from_json(framed, ArrayType(StructType([_END_MARK])), _STANDARD_JSON)
-    return F.coalesce(
-        F.try_parse_json(framed).try_cast(shape),
-        F.when(_is_one_object(syntax), F.from_json(framed, shape, _STANDARD_JSON)),
-    )
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK.name}":true}}]'))
+
+
+def _mark_strings(text: Column | str, old: str = "", new: str = _STRING_MARK) -> Column:
+    """Begin every string value of valid JSON with ``new`` in place of ``old``."""
+    return F.regexp_replace(text, f"{_UP_TO_STRING_VALUE}{old}({_REST_OF_STRING})", f"$1{new}$2")
+
+
+def _variants_of(marked: Column, wanted: DataType) -> Column:
+    """Take JSON apart level by level, as text. The marks tell strings from all other values."""
+    if isinstance(wanted, StructType):
+        texts = F.from_json(marked, StructType([StructField(f.name, StringType()) for f in wanted]))
+
+        def members(text_of: Column) -> Column:
+            found = (_variants_of(text_of[f.name], f.dataType).alias(f.name) for f in wanted)
+            return F.struct(*found)
+
+        return F.when(marked.rlike(r"\A\s*\{"), F.transform(F.array(texts), members)[0])
+    if isinstance(wanted, ArrayType):
+        texts = F.when(marked.startswith("["), F.from_json(marked, "array<string>"))
+        return F.transform(texts, lambda element: _variants_of(element, wanted.elementType))
+    other = F.try_parse_json(marked)
+    if isinstance(wanted, VariantType):
+        emptied = F.when(marked.startswith("["), "[]").when(marked.startswith("{"), "{}")
+        unmarked = _mark_strings(marked, _STRING_MARK, "")
+        other = F.coalesce(F.try_parse_json(unmarked), F.try_parse_json(emptied))
+    string = F.substr(marked, F.lit(2)).cast("variant")
+    return F.when(marked.startswith(_STRING_MARK), string).otherwise(other)
 
 
 def _is_one_object(parsed: Column) -> Column:

@@ -56,34 +56,42 @@ def test_known_traps(spark):
 
 
 def test_random_payloads(spark):
-    # Made-up payloads with members of every type, half of them corrupted at one character.
+    # Made-up payloads with members of every type and names repeated at every depth. Half of them
+    # are corrupted at one character.
     rng = random.Random(3)
-    scalars = [None, True, 0, -7, 1.5, 2**70, "", "idle", "12", "false", "[x]", "é\n"]
+    scalars = [None, True, 0, -7, 1.5, 2**70, "", "idle", "12", "false", "[x]", "é\n", "'", '":\\']
 
     def value(depth):
         kind = rng.randrange(4 if depth else 2)
         if kind == 2:
-            return [value(depth - 1) for _ in range(rng.randrange(3))]
-        return members(depth - 1) if kind == 3 else rng.choice(scalars)
+            return f"[{', '.join(value(depth - 1) for _ in range(rng.randrange(3)))}]"
+        return members(depth - 1) if kind == 3 else json.dumps(rng.choice(scalars))
 
     def members(depth):
         names = rng.sample(["id", "state", "output", "status", "log"], rng.randrange(6))
-        return {name: value(depth) for name in names}
+        names += names[: rng.random() < 0.2]
+        return "{" + ", ".join(f'"{name}" : {value(depth)}' for name in names) + "}"
 
     def corrupt(text):
         at = rng.randrange(len(text))
         return text[:at] + rng.choice(["", '"', "}", "]", ",", " "]) + text[at + 1 :]
 
-    texts = [json.dumps(members(2)) for _ in range(1500)]
+    texts = [members(2) for _ in range(1500)]
     texts += list(map(corrupt, texts))
     assert decode(spark, texts) == list(map(by_the_standard, texts))
 
 
+def test_a_variant_survives_a_repeated_name_beside_it(spark):
+    rows = local_table(spark, [('{"n":1,"n":2,"v":{"a":["x",1]}}',)], "body string")
+    record = decode_json(rows, "body", "n int, v variant").first().record
+    assert (record.n, record.v.toPython()) == (2, {"a": ["x", 1]})
+
+
 def test_filters_do_not_repeat_the_parse(spark):
     rows = decode_json(spark.range(1).selectExpr("string(id) AS body"), "body", SCHEMA)
     filtered = rows.where("record.id = 1 AND record.state = 'idle'").select("record.*")
     parses = [PlanReport.of(each).text.count("parseJson") for each in (rows, filtered)]
-    assert parses == [1, 1]
+    assert parses[0] == parses[1] > 0
 
 
 def test_arrays_of_records_and_other_types(spark):
