@@ -2,17 +2,18 @@
 
 1. Every problem line in a session's own log and in its application's logs is cut down to its
    message, and the messages are generalised into templates.
-2. A template's weight is the share of the sessions logging it that failed with it as a log's
-   last word. Routine warnings weigh little because healthy sessions log them too, and wrappers
-   such as "giving up" because a deeper cause follows them.
-3. A failed session's story is its weightiest template.
+2. A template's confidence is how often failed sessions have it as a log's last word, against
+   how often failed and healthy sessions log it at all. These are rates within each kind, so the
+   cluster's overall health plays no part. Routine warnings score low because healthy sessions log
+   them as often, and wrappers such as "giving up" because a deeper cause follows them.
+3. A failed session's story is its template with the highest confidence.
 
 The number of stories comes from the data, and no two sessions are ever compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.gateway.protocol import has_failed
@@ -59,9 +60,13 @@ def _per_template(rows: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _failed() -> Column:
+    return has_failed().eqNullSafe(True)
+
+
 def _mentions(sessions: DataFrame, app_logs: DataFrame) -> DataFrame:
     """One row per session and template in its own log or in its application's."""
-    owners = sessions.withColumns({"owner": F.col("session_id"), "failed": has_failed()})
+    owners = sessions.withColumns({"owner": F.col("session_id"), "failed": _failed()})
     # A source of lines has either a session_id or an app_id, and the other is null.
     own_logs = owners.select("owner", "failed", "session_id")
     applications = owners.select("owner", "failed", "app_id").where(F.col("app_id").isNotNull())
@@ -71,22 +76,26 @@ def _mentions(sessions: DataFrame, app_logs: DataFrame) -> DataFrame:
     return _per_template(owned, "owner", "failed").withColumnRenamed("owner", "session_id")
 
 
-def failure_stories(sessions: DataFrame, app_logs: DataFrame, min_weight: float = 0.2) -> DataFrame:
+def failure_stories(sessions: DataFrame, app_logs: DataFrame) -> DataFrame:
     """One row per failed session: its story, how many share it, and the line that tells it.
 
-    ``story`` is null for sessions whose logs hold nothing of ``min_weight``. ``known_cause`` is
-    the documented cause that most of the story's recognised lines support, and a story in which
-    none is recognised ``is_new``.
+    ``story`` is null only for sessions whose logs hold no problem line; ``confidence``, from 0 to
+    1, tells how far to trust it. ``known_cause`` is the documented cause that most of the story's
+    recognised lines support, and a story in which none is recognised ``is_new``.
     """
     mentions = materialize(_mentions(sessions, app_logs))
+    fates = sessions.select("session_id", _failed().alias("failed")).distinct()
+    failures, others = F.count_if("failed"), F.count_if(~F.col("failed"))
+    all_failures, all_others = fates.agg(failures, others).first()
     # The extra session in the divisor keeps a message seen once from outweighing all others.
-    weight = F.count_if(F.col("failed") & F.col("is_last")) / (F.count("*") + 1)
-    telling = summarize(mentions, "template", weight=weight).where(F.col("weight") >= min_weight)
+    logged = failures + others * (all_failures / max(all_others, 1)) + 1
+    confidence = F.count_if(F.col("failed") & F.col("is_last")) / logged
+    telling = summarize(mentions, "template", confidence=confidence)
     candidates = balanced_join(mentions.where("failed"), telling, "template")
-    chosen = last_per_key(candidates, "session_id", "weight", "template").select(
-        "session_id", F.col("template").alias("story"), "weight", "evidence"
+    chosen = last_per_key(candidates, "session_id", "confidence", "template").select(
+        "session_id", F.col("template").alias("story"), "confidence", "evidence"
     )
-    failed = sessions.where(has_failed()).select("session_id").distinct()
+    failed = fates.where("failed").select("session_id")
     assigned = materialize(failed.join(chosen, "session_id", "left"))
 
     stories = summarize(
@@ -101,7 +110,7 @@ def failure_stories(sessions: DataFrame, app_logs: DataFrame, min_weight: float
         F.when(has_story, F.xxhash64("story")).alias("story_id"),
         "story",
         "story_size",
-        F.col("weight").alias("story_weight"),
+        "confidence",
         "known_cause",
         (has_story & F.col("known_cause").isNull()).alias("is_new"),
         "evidence",

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +23,8 @@ KEYWORDS = (
 
 # Run times spread over orders of magnitude, so the model learns ln(seconds + this floor).
 _FLOOR_SECONDS = 0.01
-_LONGEST_SECONDS = 7 * 24 * 3600
+# Beyond this, the exponential is no longer a finite double.
+_LARGEST_LOGARITHM = 709.0
 
 
 def _describe(statements: DataFrame, sessions: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -74,7 +73,7 @@ def score(
     model: PipelineModel, statements: DataFrame, sessions: DataFrame, attempts: DataFrame
 ) -> DataFrame:
     """Each statement's typical run time by the model, beside its actual one where that is known."""
-    logarithm = F.least("prediction", F.lit(math.log(_LONGEST_SECONDS)))
+    logarithm = F.least("prediction", F.lit(_LARGEST_LOGARITHM))
     seconds = F.greatest(F.exp(logarithm) - _FLOOR_SECONDS, F.lit(0.0))
     scored = model.transform(_describe(statements, sessions, attempts))
     return scored.select("record_id", "actual_seconds", seconds.alias("predicted_seconds"))

@@ -116,8 +116,23 @@ def test_planted_stories_are_recovered(spark):
         ("disk", "volume of <*> filled up at <*> gib", sizes["disk"], None, True),
         ("licence", "licence server <*> refused", sizes["licence"], None, True),
         ("queue", "unknown queue <*>", sizes["queue"], "wrong_queue", False),
-        (None, None, sizes[None], None, False),
+        (None, "slow beat <*>", sizes[None], None, True),
     }
+    assert all((row.confidence > 0.5) == bool(planted[row.session_id]) for row in found)
+
+
+def test_stories_do_not_depend_on_how_many_sessions_are_healthy(spark):
+    def stories(times):
+        failed = [["Error: licence refused"]] * 10 + [["Error: disk full"]] * 6 + [["all quiet"]]
+        healthy = [["Error: licence refused"], ["Error: disk full"], *[["all quiet"]] * 8] * times
+        fates = [*(("dead", log) for log in failed), *(("idle", log) for log in healthy)]
+        sessions = [dict(session_id=n, state=s, log_lines=log) for n, (s, log) in enumerate(fates)]
+        found = table(spark, "session_records", sessions), table(spark, "app_logs", [])
+        return failure_stories(*found).collect()
+
+    usual = stories(2)
+    assert Counter(row.story for row in usual) == {"licence refused": 10, "disk full": 6, None: 1}
+    assert_rows(stories(40), usual)
 
 
 def test_sample_stories_respect_the_known_causes_and_go_beyond_them(spark, data_dir):

@@ -84,9 +84,10 @@ def test_every_later_statement_gets_a_usable_estimate(spark, awkward_dir):
     assert all(0 <= row.predicted_seconds < float("inf") for row in result)
 
 
-def test_runtime_model_learns_from_a_single_statement(spark):
-    record = {"record_id": 1, "code_text": "", "submitted_at": at(), "completed_at": at(3)}
+@pytest.mark.parametrize("seconds", [3.0, 20 * 86_400.0])
+def test_runtime_model_learns_from_a_single_statement(spark, seconds):
+    record = {"record_id": 1, "code_text": "", "submitted_at": at(), "completed_at": at(seconds)}
     statements = table(spark, "statement_records", [record])
     links = table(spark, "session_records", []), table(spark, "connect_attempts", [])
     model = statement_runtime.train(statements, *links)
-    assert_rows(statement_runtime.score(model, statements, *links), [(1, 3.0, 3.0)])
+    assert_rows(statement_runtime.score(model, statements, *links), [(1, seconds, seconds)])
