@@ -54,6 +54,9 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files that begin with a header.
 
+    All headers must name the same columns in the same order, which is that of the ``schema`` if
+    there is one. A file that differs fails the job, as its values would land in other columns.
+
     An empty field is null; in a text column, a quoted empty field is empty text. With a
     ``schema``, a record that does not fit fails the job. Without one, an extra pass over all rows
     finds the types. ``multi_line`` allows line breaks in quoted fields, but then one task reads
@@ -65,6 +68,7 @@ def read_csv(
         schema=declared and StructType([StructField(n, StringType()) for n in declared.names]),
         sep=delimiter,
         header=True,
+        enforceSchema=False,
         multiLine=multi_line,
         mode="FAILFAST",
         # Spark turns the null marker into null even inside quotes. With a marker that no file

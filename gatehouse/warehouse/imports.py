@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -24,6 +24,9 @@ DELIVERY_SCHEMA = {
     "extra": "string",
 }
 
+HEADER = ",".join(DELIVERY_SCHEMA)
+LINES_PER_PART = 1_000_000
+
 _FIELD = '(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _RECORD = ",".join([_FIELD] * len(DELIVERY_SCHEMA))
 
@@ -48,13 +51,18 @@ def import_parquet(
     return query(spark, SESSIONS_BY_STATE, sessions=quote(name))
 
 
-def lay_out_deliveries(lines: DataFrame, folder: str) -> None:
+def lay_out_deliveries(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Write stored lines back as CSV text, in one ``file_id=<id>`` folder per delivered file.
 
-    A large file becomes several parts, so no task has to hold all of it.
+    A large file becomes several parts, so no task has to hold all of it. Each part opens with a
+    header, because a reader would strip a byte order mark from a record that stood first.
     """
-    ordered = lines.sortWithinPartitions("file_id", "line_no").select("file_id", "line_text")
-    ordered.write.partitionBy("file_id").text(folder, lineSep="\n")
+    place = ["file_id", "part", "line_no"]
+    is_first = F.row_number().over(Window.partitionBy("file_id", "part").orderBy("line_no")) == 1
+    text = F.concat(F.when(is_first, f"{HEADER}\n").otherwise(""), "line_text")
+    parts = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
+    ordered = parts.withColumn("text", text).sortWithinPartitions(*place)
+    ordered.select("file_id", "text").write.partitionBy("file_id").text(str(folder), lineSep="\n")
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +76,7 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     columns = StructType.fromDDL("value string, file_id bigint")
     files = spark.read.text(str(folder), lineSep="\n").to(columns)
     line = F.col("value")
-    records = files.where((F.trim(line) != "") & (line != ",".join(DELIVERY_SCHEMA)))
+    records = files.where((F.trim(line) != "") & (line != HEADER))
     # The CSV parser guesses at broken quoting and fails on a line of very many fields, so it
     # gets only lines of the right shape.
     as_text = F.lit(", ".join(f"{name} string" for name in DELIVERY_SCHEMA))

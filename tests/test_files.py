@@ -82,6 +82,15 @@ def test_a_record_that_breaks_the_declared_schema_fails_the_read(spark, tmp_path
         gh.read_csv(spark, tmp_path / "in.csv", schema="n int, m int").collect()
 
 
+@pytest.mark.parametrize("schema", [None, "a int, b int"])
+@pytest.mark.parametrize("columns", [["a"], ["a", "b"]])
+def test_files_with_reordered_headers_fail_the_read(spark, tmp_path, schema, columns):
+    (tmp_path / "first.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "second.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        gh.read_csv(spark, tmp_path, schema=schema).select(*columns).collect()
+
+
 def test_files_that_quote_every_field_are_read(spark, tmp_path):
     (tmp_path / "in.csv").write_bytes(b'"n","t"\r\n"1","a"\r\n"",""\r\n')
     assert_rows(gh.read_csv(spark, tmp_path, schema="n int, t string"), [(1, "a"), (None, "")])

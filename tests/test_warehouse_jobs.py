@@ -160,3 +160,15 @@ def test_csv_import_reads_any_quoted_text_and_survives_any_line(spark, tmp_path)
     loaded = imports.import_csv_validated(spark, write_tables(tmp_path, {"csv_lines": lines}))
     assert_rows(loaded.where("file_id = 0").select("fact_id", "extra"), enumerate(notes))
     assert_rows(loaded.where("file_id = 1").select("rejected_text"), zip(bad))
+
+
+def test_deliveries_become_few_files_in_which_no_record_stands_first(spark, tmp_path):
+    lines = spark.range(0, 3200, numPartitions=16).selectExpr(
+        "id % 10 AS file_id", "int(id div 10) AS line_no", "'\ufeff1,,,,' AS line_text"
+    )
+    imports.lay_out_deliveries(lines, tmp_path / "whole")
+    assert len(list(tmp_path.glob("whole/*/part-*"))) == 10
+    imports.lay_out_deliveries(lines, tmp_path / "split", lines_per_part=7)
+    for folder in ("whole", "split"):
+        statuses = imports.read_deliveries(spark, tmp_path / folder).groupBy("status").count()
+        assert_rows(statuses, [("bad_id", 3200)])
