@@ -66,17 +66,21 @@ def summarize(
     return rows.groupBy(*map(named, as_names(by))).agg(*columns)
 
 
-def arrange(rows: DataFrame, *order: Column | str, partitions: int | None = None) -> DataFrame:
+def arrange(
+    rows: DataFrame, *order: Column | str, partitions: int | None = None, split_ties: bool = False
+) -> DataFrame:
     """Sort a whole table: nulls come first ascending and last descending.
 
-    A range shuffle sends equal keys to one task. Breaking ties by the input partition lets it
-    divide even a key that holds most rows, and a retried task breaks them the same way.
+    A range shuffle sends equal keys to one task. ``split_ties`` breaks ties by the input
+    partition, which divides even a key that holds most rows, and alike in a retried task. Spark
+    cannot move later filters past that step, so with it, filter first.
     """
-    keys = [*order, "_origin"]
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    if split_ties:
+        tagged = rows.withColumn("_origin", F.spark_partition_id())
+        return arrange(tagged, *order, "_origin", partitions=partitions).drop("_origin")
     if partitions is None:
-        return tagged.orderBy(*keys).drop("_origin")
-    return tagged.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys).drop("_origin")
+        return rows.orderBy(*order)
+    return rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
 
 
 def top(rows: DataFrame, n: int, *order: Column | str, rank: str | None = None) -> DataFrame:

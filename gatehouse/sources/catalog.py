@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +12,14 @@ from pyspark.sql.types import StructType
 
 from gatehouse.functions import quote
 from gatehouse.plans.storage import Location
-from gatehouse.plans.workspace import output_folder
+from gatehouse.plans.workspace import materialize, output_folder
 from gatehouse.sources.local import collect, local_table
 
-LISTING_SCHEMA = """
-    database_name string, table_name string, is_temporary boolean, column_count int,
-    row_count bigint"""
+LISTING_SCHEMA = "database_name string, table_name string, is_temporary boolean"
+SIZES_SCHEMA = f"{LISTING_SCHEMA}, column_count int, row_count bigint"
+
+# Each table is a branch of the plan that counts its rows, so only this many share one.
+_TABLES_PER_PLAN = 64
 
 
 def open_table(spark: SparkSession, name: str) -> DataFrame:
@@ -100,27 +101,39 @@ def tables(spark: SparkSession, database: str | None = None) -> DataFrame:
     )
 
 
-def browse(spark: SparkSession, prefix: str = "") -> DataFrame:
-    """List the databases and temporary views that start with ``prefix``, with table sizes.
+def listing(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """List the whole catalog, or the databases and temporary views that start with ``prefix``.
 
-    There is one row per table or view, and one for a database without tables. Names are fetched
-    from the catalog now; all rows are counted later, in one query.
+    There is one row per table or view, and one for a database without tables. No table is read.
     """
+    return local_table(spark, _entries(spark, prefix), LISTING_SCHEMA)
+
+
+def browse(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """Like :func:`listing`, with each table's numbers of columns and rows."""
+    entries = list(_entries(spark, prefix))
+    sizes = local_table(spark, [(*e, None, None) for e in entries if not e[1]], SIZES_SCHEMA)
+    for number, entry in enumerate((entry for entry in entries if entry[1]), start=1):
+        sizes = sizes.union(_measure(spark, *entry))
+        if number % _TABLES_PER_PLAN == 0:
+            sizes = materialize(sizes)
+    return sizes
+
+
+def _entries(spark: SparkSession, prefix: str) -> Iterator[tuple]:
     prefix = prefix.lower()
-    found = collect(
-        tables(spark).where(F.col("is_temporary") & F.col("table_name").startswith(prefix))
-    )
-    empty = []
-    for (database,) in collect(databases(spark).where(F.col("database_name").startswith(prefix))):
-        stored = collect(tables(spark, database).where(~F.col("is_temporary")))
-        found += stored
-        if not stored:
-            empty.append((database, None, None, None, None))
-    sizes = (_measure(spark, *entry) for entry in found)
-    return reduce(DataFrame.union, sizes, local_table(spark, empty, LISTING_SCHEMA))
+    for _, view, _ in collect(tables(spark).where("is_temporary")):
+        if view.lower().startswith(prefix):
+            yield None, view.lower(), True
+    for (database,) in collect(databases(spark)):
+        if (name := database.strip("`").lower()).startswith(prefix):
+            stored = collect(tables(spark, database).where("NOT is_temporary"))
+            yield from ((name, table.lower(), False) for _, table, _ in stored)
+            if not stored:
+                yield name, None, None
 
 
 def _measure(spark: SparkSession, database: str | None, name: str, temporary: bool) -> DataFrame:
-    rows = spark.table(quote(name) if temporary else f"{database}.{quote(name)}")
+    rows = spark.table(quote(name) if temporary else f"{quote(database)}.{quote(name)}")
     labels = (F.lit(database).cast("string"), F.lit(name), F.lit(temporary))
     return rows.select(*labels, F.lit(len(rows.columns)), F.count("*"))

@@ -19,7 +19,8 @@ MAX_FILES = 100_000
 def write_sorted(rows: DataFrame, path: str, *order: Column | str) -> None:
     """Sort a whole table in one range shuffle and write one Parquet file per range."""
     ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = arrange(rows, *order, partitions=MAX_FILES if ranges > MAX_FILES else None)
+    partitions = MAX_FILES if ranges > MAX_FILES else None
+    ordered = arrange(rows, *order, partitions=partitions, split_ties=True)
     ordered.write.option("maxRecordsPerFile", 0).parquet(str(path))
 
 

@@ -15,13 +15,13 @@ from gatehouse.operators.payloads import decode_json, encode_json
 from gatehouse.operators.verbs import arrange, derive, rename, since, summarize, top
 from gatehouse.plans.workspace import output_folder, scratch_folder
 from gatehouse.registry import job
-from gatehouse.sources.catalog import browse, fresh_database, open_table, register_view
+from gatehouse.sources.catalog import browse, fresh_database, listing, open_table, register_view
 from gatehouse.sources.dataset import catalog_table, load, table_path
 from gatehouse.sources.files import read_csv, read_parquet, write_csv, write_parquet
 from gatehouse.sources.local import collect, local_table, sequence
 from gatehouse.sources.statements import execute, query
 from gatehouse.warehouse.defaults import REPORTING_START
-from gatehouse.warehouse.sql_work import BROWSE_PREFIX, set_up_browse_databases
+from gatehouse.warehouse.sql_work import set_up_databases
 
 # Sources, SQL and the catalog
 
@@ -78,15 +78,11 @@ def sql_create_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def catalog_databases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the analyst databases with how many tables and rows each holds."""
-    set_up_browse_databases(spark, data_dir)
-    return summarize(
-        browse(spark, BROWSE_PREFIX).where(F.col("database_name").isNotNull()),
-        "database_name",
-        table_count=F.count("table_name"),
-        row_count=F.coalesce(F.sum("row_count"), F.lit(0)),
-    )
+def catalog_databases(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
+    """List all databases, or those that start with a prefix, with how many tables each holds."""
+    set_up_databases(spark, data_dir)
+    stored = listing(spark, prefix).where(F.col("database_name").isNotNull())
+    return summarize(stored, "database_name", table_count=F.count("table_name"))
 
 
 @job
@@ -94,7 +90,7 @@ def catalog_tables(
     spark: SparkSession, data_dir: str, database: str = "browse_people"
 ) -> DataFrame:
     """List one database's tables with their sizes."""
-    set_up_browse_databases(spark, data_dir)
+    set_up_databases(spark, data_dir)
     listing = browse(spark, database).where(F.col("database_name") == database)
     return listing.select("table_name", "column_count", "row_count")
 
@@ -237,7 +233,8 @@ def agg_max(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def sort_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort all scores from low to high, missing ones first."""
-    return arrange(load(spark, data_dir, "scores").select("user_id", "score"), "score")
+    scores = load(spark, data_dir, "scores").select("user_id", "score")
+    return arrange(scores, "score", split_ties=True)
 
 
 @job

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from gatehouse.sources.catalog import (
     browse,
     create_database,
     fresh_database,
+    listing,
     open_table,
     register_view,
     using_database,
@@ -43,6 +46,7 @@ BROWSE_DATABASES = {
     "browse_facts": ("daily_facts",),
     "browse_empty": (),
 }
+LISTED_DATABASES = {"people": ("accounts", "scores"), "spare_area": ()}
 
 
 @job
@@ -77,9 +81,11 @@ def run_sql_script(spark: SparkSession, data_dir: str, output: str | None = None
         return run_script(spark, [text.format(scores=scores) for text in BEST_SCORES_SCRIPT])
 
 
-def set_up_browse_databases(spark: SparkSession, data_dir: str) -> None:
+def set_up_databases(
+    spark: SparkSession, data_dir: str, layout: Mapping[str, Iterable[str]] = BROWSE_DATABASES
+) -> None:
     """File the analyst tables under their subject databases. Safe to repeat."""
-    for database, members in BROWSE_DATABASES.items():
+    for database, members in layout.items():
         create_database(spark, database)
         for table in members:
             catalog_table(spark, data_dir, table, database)
@@ -88,7 +94,15 @@ def set_up_browse_databases(spark: SparkSession, data_dir: str) -> None:
 @job
 def catalog_browse(spark: SparkSession, data_dir: str, cutoff: str = REPORTING_START) -> DataFrame:
     """List the analyst databases, their tables and a view of recent facts, with their sizes."""
-    set_up_browse_databases(spark, data_dir)
+    set_up_databases(spark, data_dir)
     recent = since(open_table(spark, "browse_facts.daily_facts"), "fact_date", cutoff)
     register_view(recent, "browse_recent")
     return browse(spark, BROWSE_PREFIX)
+
+
+@job
+def catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enter the accounts and scores in the catalog, then list all that it holds, reading no row."""
+    set_up_databases(spark, data_dir, LISTED_DATABASES)
+    register_view(open_table(spark, "people.scores"), "listed_scores")
+    return listing(spark)

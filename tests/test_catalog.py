@@ -9,6 +9,8 @@ import gatehouse as gh
 from gatehouse.plans.workspace import cached, materialize, shared_folder
 from gatehouse.sources.catalog import attach_parquet, fresh_database, using_database
 from gatehouse.sources.dataset import catalog_table
+from gatehouse.warehouse.recipes import catalog_databases
+from gatehouse.warehouse.sql_work import catalog_listing
 from tests.support import assert_rows
 
 
@@ -30,6 +32,25 @@ def test_listing_tells_tables_from_views(spark, database):
     )
 
 
+def test_the_whole_catalog_is_listed_without_reading_a_table(spark, database, awkward_dir):
+    gh.execute(spark, "CREATE VIEW Unreadable AS SELECT raise_error('was read') IS NULL AS v")
+    gh.execute(spark, "CREATE VIEW dropped AS SELECT 1 AS v")
+    gh.execute(spark, "DROP VIEW dropped")
+    rows = catalog_listing(spark, awkward_dir).collect()
+    assert len({row[:2] for row in rows}) == len(rows)
+    assert [row for row in rows if row[0] == database] == [(database, "unreadable", False)]
+    assert set(rows) >= {
+        ("people", "accounts", False),
+        ("people", "scores", False),
+        ("spare_area", None, None),
+        (None, "listed_scores", True),
+    }
+    counts = dict(catalog_databases(spark, awkward_dir).collect())
+    assert counts.keys() == {name for (name,) in gh.databases(spark).collect()}
+    assert "default" in counts and (counts[database], counts["spare_area"]) == (1, 0)
+    assert_rows(catalog_databases(spark, awkward_dir, prefix="spare"), [("spare_area", 0)])
+
+
 def test_attaching_files_needs_a_free_name(spark, database, tmp_path):
     first, second = tmp_path / "it's here", tmp_path / "and it's here"
     gh.write_parquet(gh.sequence(spark, 1), first)

@@ -125,7 +125,8 @@ def test_nulls_sort_as_the_least_value(spark, partitions):
 
 def test_sorting_divides_a_key_that_holds_every_row(spark):
     same = spark.range(0, 16_000, numPartitions=16).select(F.expr("id div 16000").alias("v"))
-    sizes = gh.arrange(same, "v", partitions=8).groupBy(F.spark_partition_id()).count()
+    ordered = gh.arrange(same, "v", partitions=8, split_ties=True)
+    sizes = ordered.groupBy(F.spark_partition_id()).count()
     assert max(row["count"] for row in sizes.collect()) <= 4000
 
 
