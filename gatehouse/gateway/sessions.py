@@ -22,7 +22,7 @@ from gatehouse.gateway.protocol import (
 )
 from gatehouse.logs.diagnosis import CAUSE_MARKERS
 from gatehouse.operators.verbs import summarize
-from gatehouse.operators.windows import SplitWindow, following, previous, running_count
+from gatehouse.operators.windows import SplitWindow, following, previous, row_number, running_count
 from gatehouse.plans.workspace import materialize, output_folder
 from gatehouse.registry import job
 from gatehouse.sources.dataset import load, load_for_parsing
@@ -105,23 +105,28 @@ def state_periods(responses: DataFrame) -> DataFrame:
     """Each session's longest runs of polls with one state, numbered, with their start and end.
 
     The bodies are parsed once into a narrow table. A session that a dashboard polls for months
-    is then divided over many tasks by the split window.
+    is then divided over many tasks by the split window. Only the polls that begin a period or end
+    a session go on, and a period's length is the distance to the next of those.
     """
     polls = materialize(session_polls(responses).select("session_id", *ARRIVAL, "state").distinct())
-    window = SplitWindow.fit(polls, "session_id", ARRIVAL)
-    state = F.col("state")
-    compared = window.apply(
-        polls, prior_state=previous(state), next_poll=following(F.struct("received_at", state))
+    compared = SplitWindow.fit(polls, "session_id", ARRIVAL).apply(
+        polls, poll_no=row_number(), prior_state=previous("state"), next_state=following("state")
     )
-    numbered = window.apply(
-        compared, period_no=running_count(~state.eqNullSafe(F.col("prior_state")))
+    marked = compared.withColumn("begins", ~F.col("state").eqNullSafe(F.col("prior_state")))
+    edges = materialize(marked.where(F.col("begins") | F.col("next_state").isNull()))
+    periods = SplitWindow.fit(edges, "session_id", "poll_no").apply(
+        edges,
+        period_no=running_count(F.col("begins")),
+        next=following(F.struct("poll_no", "received_at", "begins")),
     )
-    return summarize(
-        numbered,
-        ["session_id", "period_no", "state"],
-        poll_count=F.count("*"),
-        began_at=F.min("received_at"),
-        ended_at=F.max(F.when(F.col("next_poll.state") != state, F.col("next_poll.received_at"))),
+    last_poll = F.coalesce(F.col("next.poll_no") - F.col("next.begins").cast("int"), "poll_no")
+    return periods.where("begins").select(
+        "session_id",
+        "period_no",
+        "state",
+        (last_poll - F.col("poll_no") + 1).alias("poll_count"),
+        F.col("received_at").alias("began_at"),
+        F.when(F.col("next.begins"), F.col("next.received_at")).alias("ended_at"),
     )
 
 

@@ -10,6 +10,7 @@ from gatehouse.logs.format import CAUSE_PREFIX, LOG_LEVELS, LOG_TIME, LOG_TIME_L
 from gatehouse.operators.joins import balanced_join
 from gatehouse.operators.verbs import derive, summarize
 from gatehouse.operators.windows import SplitWindow, row_number, running_max
+from gatehouse.plans.workspace import materialize
 from gatehouse.registry import job
 from gatehouse.sources.catalog import fresh_database, open_table
 from gatehouse.sources.dataset import load
@@ -18,12 +19,15 @@ CONTAINER = ["app_id", "container_no"]
 
 
 def in_reading_order(sessions: DataFrame, app_logs: DataFrame) -> DataFrame:
-    """All application log lines of each session, numbered by container and then by line."""
+    """All application log lines of each session, numbered by container and then by line.
+
+    The logs are read once, and numbered once however many sessions share an application.
+    """
     owners = sessions.select("session_id", "app_id").distinct()
-    lines = balanced_join(app_logs, owners, "app_id")
-    window = SplitWindow.fit(lines, "session_id", ["container_no", "line_no"])
-    numbered = window.apply(lines.distinct(), reading_no=row_number())
-    return numbered.select("session_id", "reading_no", *CONTAINER, "line_no", "line_text")
+    lines = materialize(balanced_join(app_logs, owners, "app_id", "left_semi").distinct())
+    window = SplitWindow.fit(lines, "app_id", ["container_no", "line_no"])
+    owned = balanced_join(window.apply(lines, reading_no=row_number()), owners, "app_id")
+    return owned.select("session_id", "reading_no", *CONTAINER, "line_no", "line_text")
 
 
 @job

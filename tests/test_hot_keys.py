@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gatehouse.operators.joins import PAIRS_PER_TASK_SETTING
 from gatehouse.operators.windows import MIN_BLOCK_ROWS_SETTING
 from gatehouse.plans.inspection import PlanReport
 from gatehouse.registry import jobs
 from gatehouse.sources.dataset import SCHEMAS
-from tests.support import assert_meets_specification, assert_rows
+from tests.support import assert_meets_specification, assert_rows, largest_share
 
 ROWS = 30_000
 MOMENT = "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, id div 5)"
@@ -73,19 +74,19 @@ def limits_scaled_down(configure):
 
 
 @pytest.mark.parametrize(
-    "name",
-    [
-        "accounts_left_join_scores",
-        "far_from_group_mean",
-        "failure_diagnosis",
-        "failed_session_app_logs",
-    ],
+    "name", ["far_from_group_mean", "failure_diagnosis", "failed_session_app_logs"]
 )
 def test_joins_split_the_hot_key(spark, hot_dir, name):
     result = assert_meets_specification(spark, jobs()[name], hot_dir)
     assert PlanReport.of(result).splits_skew
 
 
+def test_a_left_join_salts_the_hot_key_on_its_right(spark, hot_dir, configure):
+    configure({PAIRS_PER_TASK_SETTING: "500"})
+    result = assert_meets_specification(spark, jobs()["accounts_left_join_scores"], hot_dir)
+    assert largest_share(result) < 0.08
+
+
 @pytest.mark.parametrize(
     "name",
     ["failed_session_app_logs", "reconnect_streaks", "session_state_periods", "queue_daily_load"],
@@ -96,6 +97,15 @@ def test_windows_cut_the_hot_group(spark, hot_dir, name):
     assert windows and all("_block" in window for window in windows)
 
 
+@pytest.mark.parametrize(
+    ("name", "scans", "shuffles"),
+    [("session_state_periods", 2, 3), ("failed_session_app_logs", 3, 6)],
+)
+def test_cutting_a_group_repeats_little_work(spark, hot_dir, name, scans, shuffles):
+    plan = PlanReport.of(jobs()[name](spark, hot_dir))
+    assert (len(plan.read_schemas), plan.shuffles) == (scans, shuffles)
+
+
 def test_a_cut_group_is_numbered_alike_after_its_shuffle_output_is_lost(spark, hot_dir):
     result = jobs()["failed_session_app_logs"](spark, hot_dir)
     before_the_loss = result.collect()
