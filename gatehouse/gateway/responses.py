@@ -153,6 +153,31 @@ def session_poll_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_polls(load(spark, data_dir, "gateway_responses"))
 
 
+def judge_submissions(responses: DataFrame) -> DataFrame:
+    """One verdict per answer to a statement submission."""
+    answers = responses.where(is_request("post_statement"))
+    submissions = decode_json(answers, "body", "id bigint, state string, msg string").select(
+        "response_id",
+        path_session().alias("session_id"),
+        "attempt_id",
+        "http_status",
+        F.col("record.id").alias("statement_no"),
+        "record.state",
+        F.col("record.msg").alias("message"),
+    )
+    verdict = F.when(F.col("statement_no").isNull(), "refused").otherwise("accepted")
+    return submissions.distinct().withColumn("verdict", verdict)
+
+
+@job
+def statement_submission_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each answer to a statement submission has an id; without one it was refused.
+
+    A client cannot poll for a statement that has no id, whatever the HTTP status says.
+    """
+    return judge_submissions(load(spark, data_dir, "gateway_responses"))
+
+
 def _with_client(rows: DataFrame, attempts: DataFrame) -> DataFrame:
     return balanced_join(rows, attempts.select("attempt_id", "http_client"), "attempt_id", "left")
 

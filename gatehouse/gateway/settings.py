@@ -43,6 +43,7 @@ RESOURCE_SETTINGS = (
 # The Spark version that a word in the gateway's address stands for; the first word found wins.
 SPARK_VERSIONS = {"spark3": "3.0", "spark2": "2.4"}
 DEFAULT_SPARK_VERSION = "3.0"
+SCALA_VERSION = "2.12"
 
 # Where the helper archive lies, by the scheme of its path.
 ARCHIVE_SCHEMES = {"hdfs": "hdfs", "file": "file", "web": "https?"}
@@ -78,10 +79,10 @@ def jar_source() -> Column:
     return source.otherwise("other")
 
 
-def archive_version() -> Column:
-    """The Spark version in an archive named ``<name>-<Spark>-<Scala>.jar``; null in any other."""
-    version = F.regexp_extract("jar_path", r"-([0-9]+\.[0-9]+)-[0-9]+\.[0-9]+\.jar\z", 1)
-    return F.nullif(version, F.lit(""))
+def archive_versions() -> tuple[Column, Column]:
+    """The two versions in an archive named ``<name>-<Spark>-<Scala>.jar``; nulls in any other."""
+    pattern = r"-([0-9]+\.[0-9]+)-([0-9]+\.[0-9]+)\.jar\z"
+    return tuple(F.nullif(F.regexp_extract("jar_path", pattern, n), F.lit("")) for n in (1, 2))
 
 
 def memory_mb(size: Column) -> Column:
@@ -117,25 +118,33 @@ def validate_connection_settings(
 
 def check_archives(attempts: DataFrame) -> DataFrame:
     """Judge whether a cluster without internet access could use each attempt's helper archive."""
-    source, built_for = F.col("jar_source"), F.col("archive_version")
+    source = F.col("jar_source")
+    for_spark, for_scala = archive_versions()
     verdict = (
         F.when(source == "none", "missing")
         .when(source == "web", "needs_internet")
-        .when(built_for.isNull(), "unversioned")
-        .when(built_for != F.col("spark_version"), "wrong_version")
+        .when(source == "other", "unknown_location")
+        .when(F.col("archive_version").isNull(), "unversioned")
+        .when(F.col("archive_version") != F.col("spark_version"), "wrong_version")
+        .when(F.col("archive_scala") != SCALA_VERSION, "wrong_scala")
         .otherwise("usable")
     )
     return attempts.select(
         "attempt_id",
         jar_source().alias("jar_source"),
         spark_version().alias("spark_version"),
-        archive_version().alias("archive_version"),
+        for_spark.alias("archive_version"),
+        for_scala.alias("archive_scala"),
     ).withColumn("verdict", verdict)
 
 
 @job
 def helper_archive_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find attempts whose helper archive is missing, on the web or built for another Spark."""
+    """Find attempts whose helper archive is out of reach, or built for another Spark or Scala.
+
+    The verdict is the first that applies of ``missing``, ``needs_internet``, ``unknown_location``,
+    ``unversioned``, ``wrong_version`` and ``wrong_scala``, or else ``usable``.
+    """
     return check_archives(load(spark, data_dir, "connect_attempts"))
 
 

@@ -18,21 +18,16 @@ from gatehouse.gateway.protocol import (
     settled_outcome,
     statement_answers,
 )
-from gatehouse.operators.verbs import derive, summarize
-from gatehouse.operators.windows import (
-    SplitWindow,
-    previous,
-    row_number,
-    running_count,
-    running_min,
-)
+from gatehouse.operators.joins import balanced_join
+from gatehouse.operators.verbs import derive, last_per_key, summarize
+from gatehouse.operators.windows import SplitWindow, previous, row_number
 from gatehouse.plans.workspace import materialize
 from gatehouse.registry import job
 from gatehouse.sources.dataset import load, load_for_parsing
 
 
-def _answers_since_submission(responses: DataFrame) -> tuple[DataFrame, SplitWindow]:
-    """Each statement's first submission and the polls after it, and the window that orders them.
+def _answers_since_submission(responses: DataFrame) -> DataFrame:
+    """Each statement's first submission and the polls after it, with the time it ``started_at``.
 
     ``settled`` is an answer's outcome, null while the statement is pending.
     """
@@ -42,36 +37,37 @@ def _answers_since_submission(responses: DataFrame) -> tuple[DataFrame, SplitWin
         .select(*STATEMENT, *ARRIVAL, "is_submission", settled.alias("settled"))
         .distinct()
     )
-    submits = F.col("is_submission")
-    window = SplitWindow.fit(answers, STATEMENT, ARRIVAL)
-    marked = window.apply(
-        answers,
-        submissions=running_count(submits),
-        started_at=running_min(F.when(submits, F.col("received_at"))),
-    )
-    submissions = F.col("submissions")
-    return marked.where((submissions == 1) | ((submissions > 1) & ~submits)), window
+    place, start = F.struct(*ARRIVAL), F.col("start")
+    starts = summarize(answers.where("is_submission"), STATEMENT, start=F.min(place))
+    belongs = F.when(F.col("is_submission"), place == start).otherwise(place > start)
+    started = balanced_join(answers, starts, STATEMENT).where(belongs)
+    return started.select(*STATEMENT, *ARRIVAL, "settled", start["received_at"].alias("started_at"))
 
 
 def wait_results(
     responses: DataFrame, timeout_seconds: int = STATEMENT_TIMEOUT_SECONDS
 ) -> DataFrame:
-    """How each wait ended: at the first answer that is settled or comes after the timeout."""
-    answers, window = _answers_since_submission(responses)
+    """How each wait ended: at the first answer that is settled or comes after the timeout.
+
+    The start and the end are minima, so no statement's answers are ever sorted in one task.
+    """
+    answers = materialize(_answers_since_submission(responses))
     deadline = F.col("started_at") + F.make_dt_interval(secs=F.lit(timeout_seconds))
     ending = F.coalesce("settled", F.when(F.col("received_at") >= deadline, "timed_out"))
-    ends = ending.isNotNull()
-    counted = window.apply(answers, endings=running_count(ends))
-    waits = summarize(
-        counted.where(F.col("endings") == ends.cast("int")),
-        STATEMENT,
-        outcome=F.coalesce(F.max(ending), F.lit("pending")),
-        answer_count=F.count("*"),
-        started_at=F.min("started_at"),
-        ended_at=F.max(F.when(ends, F.col("received_at"))),
+    place = F.struct(*ARRIVAL)
+    decision = F.struct(place.alias("place"), ending.alias("outcome"))
+    ends = summarize(answers.where(ending.isNotNull()), STATEMENT, end=F.min(decision))
+    heard = balanced_join(answers, ends, STATEMENT, "left").where(
+        F.col("end").isNull() | (place <= F.col("end.place"))
+    )
+    waits = derive(
+        heard,
+        outcome=F.coalesce("end.outcome", F.lit("pending")),
+        wait_ms=millis_between("started_at", "end.place.received_at"),
+    )
+    return summarize(
+        waits, [*STATEMENT, "outcome"], answer_count=F.count("*"), wait_ms=F.max("wait_ms")
     )
-    wait_ms = millis_between("started_at", "ended_at").alias("wait_ms")
-    return waits.select(*STATEMENT, "outcome", "answer_count", wait_ms)
 
 
 @job
@@ -87,6 +83,45 @@ def statement_wait_result(
     return wait_results(load_for_parsing(spark, data_dir, "gateway_responses"), timeout_seconds)
 
 
+def reconcile(statements: DataFrame, responses: DataFrame) -> DataFrame:
+    """Set each statement's last archived record beside the last answer that a client got."""
+    records = statements.where(F.col("statement_no").isNotNull()).select(
+        *STATEMENT,
+        "record_id",
+        F.col("state").alias("server_state"),
+        F.col("stmt_output.status").alias("server_status"),
+    )
+    answers = (
+        statement_answers(responses)
+        .where((F.col("body_id") == F.col("statement_no")) & F.col("state").isNotNull())
+        .selectExpr(*STATEMENT, *ARRIVAL, "state AS client_state", "output_status AS client_status")
+    )
+    compared = last_per_key(records, STATEMENT, "record_id").join(
+        last_per_key(answers, STATEMENT, *ARRIVAL), list(STATEMENT), "full"
+    )
+    server, client = F.col("server_status"), F.col("client_status")
+    same_state = F.col("server_state") == F.col("client_state")
+    verdict = (
+        F.when(F.col("record_id").isNull(), "not_archived")
+        .when(F.col("client_state").isNull(), "never_answered")
+        .when(same_state & server.eqNullSafe(client), "agreed")
+        .when(server.isNotNull() & client.isNull(), "result_lost")
+        .otherwise("differs")
+    )
+    return compared.withColumn("verdict", verdict).drop("record_id", *ARRIVAL)
+
+
+@job
+def statement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the statement archive with what clients were last told, to find lost results.
+
+    The verdict is ``not_archived`` or ``never_answered`` if one side lacks the statement,
+    ``agreed``, ``result_lost`` if only the server has an output, or else ``differs``.
+    """
+    responses = load_for_parsing(spark, data_dir, "gateway_responses")
+    return reconcile(load(spark, data_dir, "statement_records"), responses)
+
+
 def backoff_profile(responses: DataFrame) -> DataFrame:
     """For each pause in the clients' polling schedule, the gaps that were really seen.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.gateway.connections import sessions_per_attempt
 from gatehouse.gateway.settings import (
-    archive_version,
+    archive_versions,
     check_queue_limits,
     has_required_settings,
     jar_source,
@@ -33,7 +33,7 @@ def _describe(attempts: DataFrame, queues: DataFrame) -> DataFrame:
         {
             **{problem: F.col("verdict") == problem for problem in _QUEUE_PROBLEMS},
             **{f"jar_{source}": F.col("jar_source") == source for source in _UNUSUAL_SOURCES},
-            "jar_for_other_version": archive_version() != spark_version(),
+            "jar_for_other_version": archive_versions()[0] != spark_version(),
             "incomplete": ~has_required_settings(),
             "runs_as_service": run_as().isNull(),
             "runs_as_other": run_as() != F.col("user_name"),

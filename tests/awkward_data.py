@@ -208,6 +208,23 @@ class _Maker(random.Random):
             self.pick(self.choice(BROKEN_BODIES), *[body] * 8),
         )
 
+    def file_request(self, request_id):
+        length = self.pick(7, 7, 7, 6, "7", 7.0, None)
+        content = {"boolean": self.pick(True, False, "true"), "FileStatus": {"length": length}}
+        return (
+            request_id,
+            self.link(60),
+            self.link(12),
+            self.moment(0),
+            self.pick("MKDIRS", "CREATE", "UPLOAD", "UPLOAD", "upload", *["GETFILESTATUS"] * 3),
+            self.pick(None, "/b-3.0-2.12.jar"),
+            self.pick(None, 200, 403, 404),
+            self.pick(None, 0, 0, 7),
+            self.pick(None, "", " ", *["https://node/"] * 5),
+            self.pick(None, 7, 7, 7),
+            self.pick(self.choice(BROKEN_BODIES), *[json.dumps(content)] * 5),
+        )
+
     def tables(self):
         dates = (None, "", "2024-01-01", "2023-12-31", " 2024-01-02", "2024-02-30", "2024-01-02\n")
         points = (None, -(2**31), 2**31 - 1, 0, 50, 51)
@@ -237,6 +254,7 @@ class _Maker(random.Random):
                 for n in range(150)
             ],
             "events": list(enumerate(props)),
+            "file_requests": self.with_copies([self.file_request(n) for n in range(800)]),
         }
 
 

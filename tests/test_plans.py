@@ -29,6 +29,8 @@ SHUFFLE_BUDGETS = {
     "dated_group_summary": 2,
     "connect_outcome": 2,
     "account_rollup": 4,
+    "statement_submission_check": 1,
+    "archive_install_trace": 2,
 }
 
 
@@ -62,6 +64,26 @@ def test_filters_and_columns_reach_the_files(plan_of, name, pushed, unread):
     assert not any(unread in schema for schema in plan.read_schemas)
 
 
+@pytest.mark.parametrize(
+    ("name", "scans", "shuffles"),
+    [
+        ("accounts_left_join_scores", 2, 2),
+        ("join_name_clash", 2, 2),
+        ("statement_wait_result", 2, 4),
+        ("facts_upsert", 1, 0),
+        ("daily_summary_refresh", 1, 0),
+    ],
+)
+def test_scan_and_shuffle_budget_without_broadcasts(plan_of, name, scans, shuffles):
+    plan = plan_of(name)
+    assert (len(plan.read_schemas), plan.shuffles) == (scans, shuffles)
+
+
+def test_a_filter_after_sorting_reaches_the_files(spark, data_dir):
+    ordered = gh.arrange(load(spark, data_dir, "daily_facts"), "units")
+    assert "EqualTo(fact_id,5)" in PlanReport.of(ordered.where("fact_id = 5")).pushed_filters[0]
+
+
 def test_a_cutoff_on_text_reaches_the_files(plan_of):
     assert "GreaterThanOrEqual(scored_on,2024-01-01)" in plan_of("filter_date").pushed_filters[0]
 
