@@ -3,7 +3,8 @@
 A job is a function of ``(spark, data_dir)`` that reads its tables from ``data_dir`` and returns
 a DataFrame. Where one query can state a job's result, ``sql/<job>.sql`` beside its module holds
 that query in DuckDB's dialect. It is the job's specification, written for clarity and not for
-scale, and the tests hold the job to it.
+scale, and the tests hold the job to it. Where Spark needs other wording, ``sql/<job>.spark.sql``
+may give the plain query that one would write without this library.
 """
 
 from __future__ import annotations
@@ -37,10 +38,10 @@ def jobs() -> dict[str, Job]:
     return dict(sorted(_JOBS.items()))
 
 
-def specification(function: Job) -> str | None:
+def specification(function: Job, suffix: str = "sql") -> str | None:
     """Return the SQL that states a job's result, or None if the job has none."""
     package = function.__module__.rpartition(".")[0]
     if not package:
         return None
-    path = resources.files(package) / "sql" / f"{function.__name__}.sql"
+    path = resources.files(package) / "sql" / f"{function.__name__}.{suffix}"
     return path.read_text(encoding="utf-8") if path.is_file() else None
