@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from gatehouse.plans.inspection import PlanReport
 from gatehouse.registry import Job, jobs
@@ -24,12 +24,12 @@ def _option(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(available: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gatehouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every job with its purpose and options")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=jobs(), metavar="JOB")
+    run.add_argument("job", choices=available, metavar="JOB")
     run.add_argument("--data", required=True, help="the folder that holds <table>.parquet")
     run.add_argument("--master", help="a Spark master, unless spark-submit supplies one")
     run.add_argument(
@@ -53,15 +53,19 @@ def _describe(job: Job) -> str:
     return f"{usage}\n    {inspect.getdoc(job).splitlines()[0]}\n"
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Carry out the command in ``argv``, or in the process's own arguments."""
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, available: Mapping[str, Job] | None = None) -> None:
+    """Carry out the command in ``argv``, or in the process's own arguments.
+
+    The jobs are the registered ones, unless others are ``available``.
+    """
+    available = available or jobs()
+    parser = _parser(available)
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        sys.stdout.write("".join(map(_describe, jobs().values())))
+        sys.stdout.write("".join(map(_describe, available.values())))
         return
 
-    job, options = jobs()[arguments.job], dict(arguments.set)
+    job, options = available[arguments.job], dict(arguments.set)
     try:
         inspect.signature(job).bind(None, arguments.data, **options)
     except TypeError as error:
