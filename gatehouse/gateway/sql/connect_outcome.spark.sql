@@ -6,14 +6,17 @@ WITH polls AS (
     WHERE http_method = 'GET' AND url_path RLIKE r'\A/sessions/\d{1,18}\z'
 ), timed AS (
     SELECT a.attempt_id, answer, struct(received_at, response_id) AS place,
-           received_at <= timestampadd(SECOND, coalesce(connect_timeout, 300), started_at) AS in_time,
+           received_at <= timestampadd(SECOND, coalesce(connect_timeout, 300), started_at)
+               AS in_time,
            floor(timestampdiff(MICROSECOND, started_at, received_at) / 1000) AS wait_ms
     FROM connect_attempts a
-    LEFT JOIN polls p ON p.attempt_id = a.attempt_id AND answer.id = asked AND answer.state IS NOT NULL
+    LEFT JOIN polls p
+        ON p.attempt_id = a.attempt_id AND answer.id = asked AND answer.state IS NOT NULL
 ), decided AS (
     SELECT attempt_id, bool_and(in_time) AS all_in_time,
            min_by(struct(answer.*, wait_ms), place) FILTER (
-               WHERE in_time AND answer.state IN ('idle', 'dead', 'error', 'killed', 'shutting_down')
+               WHERE in_time
+                 AND answer.state IN ('idle', 'dead', 'error', 'killed', 'shutting_down')
            ) AS poll
     FROM timed
     GROUP BY attempt_id

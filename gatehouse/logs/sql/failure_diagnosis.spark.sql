@@ -11,6 +11,7 @@ WITH markers(cause, pattern, precedence) AS (
     FROM (SELECT session_id, posexplode(log_lines) FROM failed) JOIN markers ON col RLIKE pattern
     GROUP BY session_id
 )
-SELECT session_id, coalesce(best.cause, if(array_size(log_lines) > 0, 'unknown', 'no_log')) AS cause,
+SELECT session_id,
+       coalesce(best.cause, if(array_size(log_lines) > 0, 'unknown', 'no_log')) AS cause,
        best.pos + 1 AS evidence_no, best.col AS evidence, jar_path, queue_name
 FROM failed LEFT JOIN found USING (session_id) LEFT JOIN connect_attempts USING (attempt_id)

@@ -5,7 +5,8 @@ WITH answers AS (
     FROM gateway_responses
     WHERE url_path RLIKE r'\A/sessions/\d{1,18}\z'
 ), sessions AS (
-    SELECT session_id, count_if(http_method = 'DELETE' AND http_status = 200) > 0 AS is_disconnected,
+    SELECT session_id,
+           count_if(http_method = 'DELETE' AND http_status = 200) > 0 AS is_disconnected,
            max(struct(received_at, response_id, answer.*)) FILTER (
                WHERE http_method = 'GET' AND answer.id = session_id AND answer.state IS NOT NULL
            ) AS poll

@@ -7,7 +7,8 @@ WITH split AS (
 ), judged AS (
     SELECT *, CASE WHEN f._corrupt_record IS NOT NULL THEN 'bad_shape'
                    WHEN coalesce(f.id, '') NOT RLIKE r'\A\d{1,18}\z' THEN 'bad_id'
-                   WHEN f.day IS NOT NULL AND try_to_date(f.day, 'yyyy-MM-dd') IS NULL THEN 'bad_date'
+                   WHEN f.day IS NOT NULL AND try_to_date(f.day, 'yyyy-MM-dd') IS NULL
+                   THEN 'bad_date'
                    WHEN f.measure NOT RLIKE r'\A-?\d+(\.\d+)?\z' THEN 'bad_measure'
                    ELSE 'ok' END AS status,
            if(status = 'ok', f, NULL) AS ok
