@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.llm import language, toxicity, urls, warc
+from gatehouse.llm.chat import expand_replies
 from gatehouse.llm.exact_dedup import find_exact_duplicates
-from gatehouse.llm.fingerprints import fingerprint_groups
+from gatehouse.llm.fingerprints import fingerprint_documents
 from gatehouse.llm.mixing import Mix, allocate_copies, cyclic_weights
 from gatehouse.llm.packing import pack_documents
 from gatehouse.llm.simhash import find_near_duplicates
@@ -128,7 +129,25 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, toxicity_model(spark, data_dir))
 
 
-def source_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each source one fingerprint, to tell whether two copies of the corpus agree."""
-    docs = load(spark, data_dir, "documents")
-    return fingerprint_groups(docs, "source").withColumnRenamed("group", "source")
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document a fingerprint that ignores the order of its paragraphs."""
+    return fingerprint_documents(load(spark, data_dir, "documents"))
+
+
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each assistant reply of the conversations into a training example."""
+    return expand_replies(load(spark, data_dir, "conversations"))
+
+
+JOBS = (
+    archived_pages,
+    chat_examples,
+    document_fingerprints,
+    exact_duplicate_groups,
+    language_predictions,
+    near_duplicate_groups,
+    packed_pieces,
+    source_mix,
+    toxicity_scores,
+    url_verdicts,
+)

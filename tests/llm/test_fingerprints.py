@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatehouse.llm import fingerprints as fp
-from gatehouse.llm import jobs
 from gatehouse.plans.inspection import PlanReport
 from gatehouse.sources.dataset import load
 from gatehouse.sources.local import local_table
@@ -71,10 +70,10 @@ def test_likeness_estimates_the_shared_paragraphs(spark):
 
 
 def test_a_sources_fingerprint_is_that_of_all_its_paragraphs(spark, data_root):
-    data_dir = str(data_root / "sf0.001")
-    texts = load(spark, data_dir, "documents").groupBy("source").agg(F.collect_list("text"))
+    docs = load(spark, data_root / "sf0.001", "documents")
+    texts = docs.groupBy("source").agg(F.collect_list("text"))
     expected = [(source, plain_fingerprint("\n".join(own))) for source, own in texts.collect()]
-    assert_rows(jobs.source_fingerprints(spark, data_dir), expected)
+    assert_rows(fp.fingerprint_groups(docs, "source"), expected)
 
 
 def test_empty_table(spark):
