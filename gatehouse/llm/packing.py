@@ -34,7 +34,7 @@ from gatehouse.plans.workspace import materialize
 
 # Bins are numbered from ``partition << _BIN_BITS``.
 _BIN_BITS = 33
-_ENCODED_BYTES = 8 << 20
+_ENCODED_BYTES = 6 << 20
 _PIECE_SCHEMA = """
     doc_id long, piece int, start long, length long, ids binary,
     sequence_id long, offset long, is_open boolean"""
@@ -55,7 +55,7 @@ class Packing:
     capacity: int = 2048
     end_id: int = 0
     nearly_full: float = 0.99
-    window_ids: int = 1 << 23
+    window_ids: int = 1 << 22
     fan_in: int = 16
     open_bins: int = 256
 

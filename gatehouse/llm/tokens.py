@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 1_000_000
+# With a batch's new words this stays below 2**20, where Arrow's hash table would grow fourfold.
+CACHED_WORDS = 850_000
 
 _PROBE = "It's  a Test,\n\n\tof 12 345 ( wörter )! \u0301x\x0b\x0c\r end "
 _DIVIDER = "\x01"
@@ -39,6 +40,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. No text may be null."""
         encoded = self._by_word(texts) if self.by_word else self._whole(texts.to_pylist())
+        pa.default_memory_pool().release_unused()
         ids = encoded.values.to_numpy().astype(ID_TYPE, copy=False)
         return [ids[start:end] for start, end in pairwise(encoded.offsets.to_numpy())]
 
