@@ -29,6 +29,8 @@ LINES_PER_PART = 1_000_000
 
 _FIELD = '(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _RECORD = ",".join([_FIELD] * len(DELIVERY_SCHEMA))
+# The id is judged on the raw line, as the parser strips a byte order mark from a task's first.
+_LEADING_ID = r'\A("?)[0-9]{1,18}\1,'
 
 TYPE_FAMILIES = {"long": "integer", "decimal": "integer", "double": "number", "date": "date"}
 
@@ -85,7 +87,7 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
     status = (
         F.when(F.col("fields").isNull(), "bad_shape")
-        .when(F.col("fact_id").isNull() | ~matches("fact_id", "[0-9]{1,18}"), "bad_id")
+        .when(~line.rlike(_LEADING_ID), "bad_id")
         .when(F.col("fact_date").isNotNull() & iso_date("fact_date").isNull(), "bad_date")
         .when(~matches("measure", r"-?[0-9]+(?:\.[0-9]+)?"), "bad_measure")
         .otherwise("ok")
