@@ -22,13 +22,13 @@ class ResponseArchive(LiveTable):
     SOURCE = "gateway_responses"
     SCHEMA = """
         response_id bigint, attempt_id bigint, received_at timestamp_ntz, request_kind string,
-        session_id bigint, decode_status string, state string"""
+        session_id bigint, decode_status string, state string, day date"""
     KEY = ("day", "request_kind", "response_id")
     QUARANTINE_SCHEMA = "response_id bigint, received_at timestamp_ntz, raw_body string"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = Ledger(spark, f"{folder}/table", f"{self.SCHEMA}, day date", self.KEY)
+        self.table = Ledger(spark, f"{folder}/table", self.SCHEMA, self.KEY)
         self.quarantine = StoredTable(
             spark, f"{folder}/quarantine", self.QUARANTINE_SCHEMA, "response_id"
         )
