@@ -85,8 +85,14 @@ def drop_near_duplicates(
     """One unchanged row of each group: that with the least id, and once if it is repeated."""
     members = _members(docs, id_column, text_column, shingle_words, max_distance)
     leaders = members.groupBy("root").agg(F.min("place").alias("place"))
-    rows = boxed(docs, place=_place(id_column, text_column)).dropDuplicates(["place"])
-    return unboxed(rows.join(leaders, "place", "left_semi"))
+    # One aggregation does the work of a join and of dropping repeats, so texts are shuffled once.
+    places = (
+        boxed(docs, place=_place(id_column, text_column))
+        .unionByName(leaders, allowMissingColumns=True)
+        .groupBy("place")
+        .agg(F.first("row", ignorenulls=True).alias("row"), F.count("root").alias("groups_led"))
+    )
+    return unboxed(places.where("groups_led > 0"))
 
 
 def link_fingerprints(

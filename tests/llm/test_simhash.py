@@ -16,6 +16,7 @@ from gatehouse.llm.simhash import (
     simhash,
     table_masks,
 )
+from gatehouse.plans.inspection import PlanReport
 from gatehouse.sources.dataset import load
 from gatehouse.sources.local import local_table
 from tests.llm.support import ODD_DOCUMENTS, components, documents, with_clashing_columns
@@ -104,6 +105,8 @@ def test_odd_rows(spark):
     )
     kept, rows = drop_near_duplicates(docs), docs.collect()
     assert kept.dtypes == docs.dtypes
+    # One shuffle finds each group's leader, and one moves the texts.
+    assert PlanReport.of(kept).shuffles == 2
     assert_rows(kept, [rows[n] for n in (0, 3, 6, 7, 8, 9, 10)])
 
 
