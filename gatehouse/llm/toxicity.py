@@ -21,7 +21,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,6 +50,8 @@ _WORD = re.compile(r"[^\W\d_]+")
 _STEM_LETTERS = 5
 _SHORT_TEXT_WORDS = 100
 _LENGTH_DAMPING = 0.75
+_EXAMPLE_SCHEMA = "content long, labels array<boolean>, terms map<string, float>"
+_TEXTS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -126,9 +128,9 @@ def train_toxicity_model(
     """
     flags = F.array(*(F.count_if(F.col(name).cast("boolean")) > 0 for name in categories))
     texts = examples.groupBy(F.xxhash64("text").alias("content")).agg(
-        flags.alias("labels"), F.first("text").alias("text")
+        flags.alias("labels"), F.first(utf8("text")).alias("text")
     )
-    rows = materialize(texts.select("content", "labels", _term_values("text").alias("terms")))
+    rows = materialize(texts.mapInArrow(_with_terms, _EXAMPLE_SCHEMA))
     total, toxic = rows.agg(F.count("*"), F.count_if(F.array_contains("labels", True))).first()
     if total > max_examples:
         raise ValueError(f"{total:,} examples are more than max_examples: sample them first")
@@ -178,17 +180,17 @@ def _terms(text: bytes) -> tuple[list[str], float]:
     return words + stems, (1 + len(words) / _SHORT_TEXT_WORDS) ** -_LENGTH_DAMPING
 
 
-def _term_values(text: str) -> Column:
-    def values(one: bytes) -> dict[str, float]:
-        terms, scale = _terms(one)
-        return {term: count * scale for term, count in Counter(terms).items()}
-
-    @F.arrow_udf("map<string, float>")
-    def term_values(texts: pa.Array) -> pa.Array:
-        kind = pa.map_(pa.string(), pa.float32())
-        return pa.concat_arrays([pa.array([values(one.as_py())], kind) for one in texts])
-
-    return term_values(utf8(text))
+def _with_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``text`` by its terms' values. These are much larger, so few are made at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), _TEXTS_AT_ONCE):
+            some = batch.slice(start, _TEXTS_AT_ONCE)
+            values = [
+                {term: count * scale for term, count in Counter(terms).items()}
+                for terms, scale in map(_terms, some["text"].to_pylist())
+            ]
+            column = pa.array(values, pa.map_(pa.string(), pa.float32()))
+            yield some.drop_columns("text").append_column("terms", column)
 
 
 def _suspects(rows: DataFrame, total: int, toxic: int, most: int) -> list[str]:
