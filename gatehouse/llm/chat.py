@@ -90,7 +90,8 @@ def expand_replies(
         raise ValueError(f"segment_turns must be positive, got {segment_turns}")
     rows = turns.select(
         "conv_id",
-        nulls_last("turn", F.col("role"), F.xxhash64("text").alias("content")).alias("place"),
+        nulls_last("turn", F.col("role")).alias("place"),
+        F.xxhash64("text").alias("content"),
         F.col("role").eqNullSafe(target_role).alias("is_reply"),
         "text",
     )
@@ -133,7 +134,9 @@ def loss_text(template: ChatTemplate = ChatTemplate()) -> Column:
 
 def _segments(rows: DataFrame, template: ChatTemplate, segment_turns: int) -> DataFrame:
     """Per segment: its rendered ``turns``, its ``replies`` and the number of ``replies_before``."""
-    numbered = SplitWindow.fit(rows, "conv_id", "place").apply(
+    # Any hashes resemble those of the texts, so the cuts are chosen without reading a text.
+    alike = rows.withColumn("content", F.xxhash64(F.monotonically_increasing_id()))
+    numbered = SplitWindow.fit(alike, "conv_id", ["place", "content"]).apply(
         rows, number=row_number(), replies=running_count(F.col("is_reply"))
     )
     written = F.concat(
