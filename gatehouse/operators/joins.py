@@ -11,7 +11,8 @@ such keys itself.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from operator import eq
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,14 +73,19 @@ def balanced_join(
     null-safe comparison is partitioned by derived keys, so the join always has its own shuffle.
     """
     pairs = _key_pairs(left, right, by)
-    hidden = {name: f"_right_key_{index}" for index, name in enumerate(pairs.values())}
-    other = right.withColumnsRenamed(hidden)
     if not match_nulls:
-        other = _with_keys(other, hidden.values())
+        right = _with_keys(right, pairs.values())
         if how in ("inner", "left_semi"):
             left = _with_keys(left, pairs)
-    equal = [named(mine).eqNullSafe(F.col(hidden[theirs])) for mine, theirs in pairs.items()]
-    return left.join(other, equal, how).drop(*hidden.values())
+    return _join_on(left, right, pairs, how, lambda mine, theirs: mine.eqNullSafe(theirs))
+
+
+def _join_on(
+    left: DataFrame, right: DataFrame, pairs: Mapping[str, str], how: str, equal: Callable
+) -> DataFrame:
+    hidden = {name: f"_right_key_{index}" for index, name in enumerate(pairs.values())}
+    conditions = [equal(named(mine), F.col(hidden[theirs])) for mine, theirs in pairs.items()]
+    return left.join(right.withColumnsRenamed(hidden), conditions, how).drop(*hidden.values())
 
 
 def packed_key(keys: Iterable[str]) -> Column:
@@ -102,13 +108,15 @@ def grid_join(
     if how not in ("inner", "left"):
         raise ValueError(f"how must be inner or left, got {how!r}")
     pairs = _key_pairs(left, right, by)
+    if _compares_text_with_values(left, right, pairs):
+        return balanced_join(left, right, pairs, how)
     right = _with_keys(right, pairs.values())
     if sizes is None:
         sizes = _sampled_sizes(left, right, pairs)
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     grids = _grids(sizes, partitions)
-    if _compares_text_with_values(left, right, pairs) or grids.isEmpty():
-        return balanced_join(left, right, pairs, how)
+    if grids.isEmpty():
+        return _join_on(left, right, pairs, how, eq)
     grids = materialize(grids)
 
     def salted(rows: DataFrame, keys: Iterable[str], picked: str, copied: str) -> DataFrame:
@@ -134,9 +142,9 @@ def grid_join(
 
 def _sampled_sizes(left: DataFrame, right: DataFrame, pairs: Mapping[str, str]) -> DataFrame:
     rate = min(1.0, _SIGHTINGS / pairs_per_task(left.sparkSession) ** 0.5)
-    lefts = left.select(packed_key(pairs), F.lit(True).alias("is_left"))
-    rights = right.select(packed_key(pairs.values()), F.lit(False))
-    seen = lefts.union(rights).sample(rate, seed=0)
+    lefts = left.sample(rate, seed=0).select(packed_key(pairs), F.lit(True).alias("is_left"))
+    rights = right.sample(rate, seed=1).select(packed_key(pairs.values()), F.lit(False))
+    seen = lefts.union(rights)
     return seen.groupBy("_key").agg(
         (F.count_if("is_left") / rate).alias("left_rows"),
         (F.count_if(~F.col("is_left")) / rate).alias("right_rows"),
