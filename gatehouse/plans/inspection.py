@@ -8,10 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with. Finding it runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's limit for automatic broadcasts."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 @dataclass(frozen=True)

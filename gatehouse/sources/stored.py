@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, IntegralType, StructType
 
 from gatehouse.functions import as_names
 from gatehouse.operators.windows import bisect
+from gatehouse.plans.inspection import estimated_bytes
 from gatehouse.plans.storage import Location
 from gatehouse.plans.workspace import materialize
 from gatehouse.sources.local import local_table
@@ -110,8 +111,11 @@ class StoredTable:
         """Write ``rows`` in place of the small files, and commit them with the files ``kept``."""
         version = kept.version + 1
         part = f"part-{version:010d}-{uuid4().hex[:12]}"
-        self._reduce(rows).orderBy(*self._key).write.parquet(f"{self._root}/{part}")
         limit = int(self._spark.conf.get(SMALL_FILE_SETTING, str(SMALL_FILE_BYTES)))
+        reduced = self._reduce(rows)
+        # Rows that make only small files are rewritten by the next load, and need no range shuffle.
+        sort = reduced.orderBy if estimated_bytes(rows) > limit else reduced.sortWithinPartitions
+        sort(*self._key).write.parquet(f"{self._root}/{part}")
         sizes = {f"{part}/{name}": size for name, size in (self._root / part).file_sizes().items()}
         ranges = self._ranges(part, [name for name, size in sizes.items() if size > limit])
         small = [name for name, size in sizes.items() if size <= limit]
