@@ -9,6 +9,8 @@ Best fit leaves at most one bin half empty or emptier, and only such bins can mo
 few of a node's bins can still gain anything, and only the emptiest go on up, which bounds every
 group. The others are final as they are. Each level is written to the shared folder.
 
+A bin is never taken apart again, so documents that are sorted by length should be shuffled first.
+
 A null or empty text is one piece that holds only the end id. Every row is packed, so repeated
 rows and null ids give pieces of their own. Ties in length keep the input's order. An empty table
 gives no pieces, and other columns play no part.
