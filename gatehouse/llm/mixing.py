@@ -14,8 +14,9 @@ sorted in one task, and texts are shuffled only if the strata are too many to br
 hashes of the seed, id and text, so reruns and retried tasks agree.
 
 A document without words, null text included, is never taken. Null is a source like any other, and
-a source without a positive weight gets nothing. Rows equal in id and text tie, and are taken or
-left together. An empty table gives an empty result, and other columns play no part.
+a source without a positive weight gets nothing. Rows equal in id and text tie; where they do so at
+the cut, just as many are taken as fill the sample, the first that are read. An empty table gives
+an empty result, and other columns play no part.
 """
 
 from __future__ import annotations
@@ -184,7 +185,8 @@ def _pareto_rank() -> Column:
 def _cutoffs(units: DataFrame, strata: DataFrame) -> DataFrame:
     """The ``picks``-th lowest rank of each stratum: first its band of ranks, then the rank in it.
 
-    A stratum of n documents has sqrt(n) bands, and about that many documents in the one cut.
+    A stratum of n documents has sqrt(n) bands, and about that many documents in the one cut. If
+    more rows have that ``cutoff`` than can be picked, ``places_left`` says how many can.
     """
     rank = F.col("rank")
     ranked = (
@@ -192,9 +194,10 @@ def _cutoffs(units: DataFrame, strata: DataFrame) -> DataFrame:
         .withColumn("rank", _pareto_rank())
         .withColumn("band", F.floor(F.sqrt("docs") * rank / (1 + rank)))
     )
-    bands = materialize(_reaching_picks(ranked, "band"))
+    bands = materialize(_reaching_picks(ranked, "band").drop("count"))
     in_band = balanced_join(ranked.drop("picks"), bands, ["stratum", "band"])
-    return _reaching_picks(in_band, "rank").select("stratum", rank.alias("cutoff"))
+    places_left = F.nullif(F.col("picks"), F.col("count")).alias("places_left")
+    return _reaching_picks(in_band, "rank").select("stratum", rank.alias("cutoff"), places_left)
 
 
 def _reaching_picks(ranked: DataFrame, value: str) -> DataFrame:
@@ -202,11 +205,23 @@ def _reaching_picks(ranked: DataFrame, value: str) -> DataFrame:
     counts = ranked.groupBy("stratum", "picks", value).count()
     before = F.sum("count").over(Window.partitionBy("stratum").orderBy(value)) - F.col("count")
     still_open = counts.withColumn("picks", F.col("picks") - before)
-    return still_open.where(F.col("picks").between(1, F.col("count"))).drop("count")
+    return still_open.where(F.col("picks").between(1, F.col("count")))
 
 
 def _with_copies(units: DataFrame, plan: DataFrame) -> DataFrame:
-    picked = F.when(_pareto_rank() <= F.col("cutoff"), 1).otherwise(0)
     planned = balanced_join(_stratified(units), plan, "stratum", "left")
-    copies = F.when(F.col("size") > 0, F.col("whole") + picked).otherwise(0)
-    return planned.withColumn("copies", copies.cast("int"))
+    judged = planned.withColumn("is_picked", _pareto_rank() <= F.col("cutoff"))
+    if not plan.where("places_left IS NOT NULL").isEmpty():
+        judged = _break_ties(judged)
+    extra = F.when(F.col("is_picked"), 1).otherwise(0)
+    copies = F.when(F.col("size") > 0, F.col("whole") + extra).otherwise(0)
+    return judged.withColumn("copies", copies.cast("int"))
+
+
+def _break_ties(judged: DataFrame) -> DataFrame:
+    """Number the rows that compete for the places left, however many, and pick the first."""
+    competes = F.col("places_left").isNotNull() & _pareto_rank().eqNullSafe(F.col("cutoff"))
+    tied = materialize(judged.where(competes).withColumn("row_no", F.monotonically_increasing_id()))
+    numbered = SplitWindow.fit(tied, "stratum", "row_no").apply(tied, number=row_number())
+    settled = numbered.withColumn("is_picked", F.col("number") <= F.col("places_left"))
+    return judged.where(~competes).unionByName(settled.drop("row_no", "number"))

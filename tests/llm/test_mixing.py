@@ -65,6 +65,18 @@ def test_the_lowest_pareto_ranks_are_taken_however_the_rows_are_split(spark):
     assert_rows(mixed.select("doc_id"), [(row.doc_id,) for row in rows if row.copies])
 
 
+def test_repeated_rows_that_tie_at_the_cut_fill_just_the_places_left(spark):
+    others = [(n, "a b c d", None, "hot") for n in range(20)]
+    repeats = [(None, "w x y z", None, "hot")] * 280 + [(7, "w x", None, None)] * 600
+    docs = with_clashing_columns(documents(spark, others + repeats)).repartition(3)
+    mix = Mix({"hot": 1, None: 1}, share=1.25)
+    taken = allocate_copies(docs, mix).groupBy("source", "target").agg(F.sum("taken"), F.count("*"))
+    assert_rows(taken, [("hot", 1500.0, 1500, 300), (None, 1500.0, 1500, 600)])
+    mixed = mix_sources(docs, mix)
+    assert mixed.dtypes == docs.dtypes
+    assert_rows(mixed.groupBy("source").count(), [("hot", 375), (None, 750)])
+
+
 def test_the_excess_is_reshared_until_no_source_is_above_its_ceiling(spark):
     rows = [(10, 3.0), (110, 2.0), (300, 1.0), (0, 5.0), (80, 0.0)]
     sources = local_table(spark, rows, "source_size long, weight double")
