@@ -13,7 +13,7 @@ empty table gives an empty result, and other columns play no part.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -84,12 +84,9 @@ def train_language_model(
         utf8(text_column).alias("text"),
         (F.xxhash64(id_column, text_column) / 2.0**64 + 0.5).alias("draw"),
     )
-    sizes = collect(examples.groupBy("language").count(), MAX_LANGUAGES)
-    idf = _inverse_frequencies(examples, sum(size for _, size in sizes))
-
-    rates = [(language, examples_per_language / size) for language, size in sizes]
-    rates = local_table(docs.sparkSession, rates, "language string, rate double")
-    sample = examples.join(F.broadcast(rates), "language").where("draw <= rate")
+    sizes = dict(collect(examples.groupBy("language").count(), MAX_LANGUAGES))
+    idf = _inverse_frequencies(examples, sum(sizes.values()))
+    sample = sample_per_language(examples, sizes, examples_per_language)
 
     def cluster(group: pa.Table) -> pa.Table:
         texts = group.sort_by("draw")["text"].unique()[:examples_per_language]
@@ -112,6 +109,16 @@ def train_language_model(
     )
 
 
+def sample_per_language(examples: DataFrame, sizes: Mapping[str, int], wanted: int) -> DataFrame:
+    """About ``wanted`` rows of each ``language``, by their uniform ``draw`` and its size in rows.
+
+    The repeats of a row share its draw. They count once, so they cannot swell a language's sample.
+    """
+    rates = [(language, wanted / size) for language, size in sizes.items()]
+    rates = local_table(examples.sparkSession, rates, "language string, rate double")
+    return examples.join(F.broadcast(rates), "language").where("draw <= rate").distinct()
+
+
 def language_of(text: Column | str, model: LanguageModel) -> Column:
     """A struct: the ``nearest`` language, its cosine ``score``, and whether it is ``rejected``."""
 

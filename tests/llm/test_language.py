@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from gatehouse.llm import jobs
-from gatehouse.llm.language import identify_languages, train_language_model
+from gatehouse.llm.language import identify_languages, sample_per_language, train_language_model
 from gatehouse.plans.inspection import PlanReport
 from gatehouse.sources.dataset import load
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, with_clashing_columns
@@ -59,6 +59,11 @@ def test_the_model_does_not_depend_on_partitioning(spark):
     assert np.array_equal(first.centroids, second.centroids) and first.radii == second.radii
 
 
+def test_a_much_repeated_row_does_not_swell_the_sample(spark):
+    rows = spark.range(3000).selectExpr("'en' AS language", "IF(id < 2000, id / 2000, 0) AS draw")
+    assert sample_per_language(rows, {"en": 3000}, wanted=100).count() == 67
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_DOCUMENTS, (8, "12 + ½ → 3!", "fr")]))
     model = train_language_model(docs)
