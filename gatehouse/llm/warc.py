@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gatehouse.llm.columns import utf8
+from gatehouse.llm.raw_files import file_chunks, raw_lines
 from gatehouse.llm.warc_format import GZIP_WINDOW, Gap, Record, format_record, salvage
 from gatehouse.operators.joins import balanced_join
 from gatehouse.plans.storage import Location
@@ -102,11 +103,11 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     the records after them are recovered. ``offset`` and ``length`` give a row's place in its
     archive; all that lies inside a gzip member has that member's place.
 
-    A task holds one archive at a time, and Spark fails on an archive above 2 GB.
+    Each archive, of any size, streams through one task, which holds one member or record at a
+    time. A gap of several megabytes comes as consecutive rows.
     """
-    archives = spark.read.format("binaryFile").load(str(path)).select("path", "content")
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
-    return archives.mapInArrow(partial(_records, schema=schema), RECORD_SCHEMA)
+    return raw_lines(spark, path).mapInArrow(partial(_records, schema=schema), RECORD_SCHEMA)
 
 
 def quarantine(records: DataFrame) -> DataFrame:
@@ -169,14 +170,13 @@ def _member_less_last_zero(record: bytes, level: int) -> bytes:
 
 def _records(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    for batch in batches:
-        for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for found in salvage(content.as_py()):
-                rows.append(_row(archive, found))
-                held += len(rows[-1]["payload"]) + _HEADER_BYTES
-                if held >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, held = [], 0
+    for archive, chunks in file_chunks(batches):
+        for found in salvage(chunks):
+            rows.append(_row(archive, found))
+            held += len(rows[-1]["payload"]) + _HEADER_BYTES
+            if held >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, held = [], 0
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 

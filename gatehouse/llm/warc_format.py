@@ -6,16 +6,19 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 # Spark cannot hold a larger value.
-MAX_MEMBER_BYTES = (1 << 31) - 1024
+MAX_RECORD_BYTES = (1 << 31) - 1024
+MAX_HEADER_BYTES = 64 << 20
+GAP_BYTES = 4 << 20
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+_VERSION_BYTES = len(b"WARC/1.1\r\n")
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
@@ -44,6 +47,42 @@ class Gap(NamedTuple):
     content: bytes
 
 
+class _Window:
+    """The part of an archive that is in memory. Positions count from its ``offset``."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self._chunks = iter(chunks)
+        self.data, self.offset = bytearray(), 0
+
+    def reaches(self, end: int) -> bool:
+        """Read on up to ``end``, and tell whether the archive is that long."""
+        while len(self.data) < end and (chunk := next(self._chunks, None)) is not None:
+            self.data += chunk
+        return len(self.data) >= end
+
+    def read(self, start: int, length: int) -> bytes:
+        self.reaches(start + length)
+        return bytes(memoryview(self.data)[start : start + length])
+
+    def find(self, sought: bytes, start: int, end: int) -> int:
+        """Like ``bytes.find``, reading no further than it must."""
+        while (found := self.data.find(sought, start, end)) < 0 and len(self.data) < end:
+            start = max(start, len(self.data) - len(sought))
+            if not self.reaches(len(self.data) + 1):
+                break
+        return found
+
+    def advance(self, length: int) -> None:
+        del self.data[:length]
+        self.offset += length
+
+    def quarantine(self, length: int, reason: str) -> Gap:
+        """Advance past a gap."""
+        gap = Gap(self.offset, length, reason, self.read(0, length))
+        self.advance(length)
+        return gap
+
+
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with its length and block digest. Fields whose value is None are left out."""
     checks = {
@@ -54,74 +93,86 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def salvage(archive: bytes, gzipped: bool = True) -> Iterator[Record | Gap]:
+def salvage(
+    chunks: Iterable[bytes], gzipped: bool = True, gap_bytes: int = GAP_BYTES
+) -> Iterator[Record | Gap]:
     """All valid records of an archive, plain or in gzip members, and the gaps between them.
 
     After a failed check, reading goes on at the next gzip member or version line that passes all
-    checks. Every byte of the archive belongs to a record or a gap. With ``gzipped`` false, only
-    plain records count.
+    checks. Every byte of the archive belongs to a record or a gap, and a long gap comes in parts
+    of ``gap_bytes``. With ``gzipped`` false, only plain records count.
+
+    The archive may be cut into ``chunks`` anywhere. Only the member or record at hand is held.
     """
-    starts = _RECORD_START if gzipped else _VERSION_LINE
-    position = valid_until = 0
-    reason = None
-    while position < len(archive):
+    window, starts = _Window(chunks), _RECORD_START if gzipped else _VERSION_LINE
+    skipped, reason = 0, None
+    while window.reaches(skipped + 1):
         try:
-            is_member = gzipped and archive.startswith(_GZIP_MAGIC, position)
-            found, end = (_read_member if is_member else _read_record)(archive, position)
+            is_member = gzipped and window.read(skipped, len(_GZIP_MAGIC)) == _GZIP_MAGIC
+            found, length = (_read_member if is_member else _read_record)(window, skipped)
         except Damage as damage:
             reason = reason or str(damage)
-            candidate = starts.search(archive, position + 1)
-            position = candidate.start() if candidate else len(archive)
+            skipped = _next_start(window.data, starts, skipped + 1)
+            while skipped >= gap_bytes:
+                yield window.quarantine(gap_bytes, reason)
+                skipped -= gap_bytes
             continue
-        if reason:
-            yield Gap(valid_until, position - valid_until, reason, archive[valid_until:position])
+        if skipped:
+            yield window.quarantine(skipped, reason)
+        window.advance(length)
         yield from found
-        position = valid_until = end
-        reason = None
-    if reason:
-        yield Gap(valid_until, position - valid_until, reason, archive[valid_until:])
+        skipped, reason = 0, None
+    if skipped:
+        yield window.quarantine(skipped, reason)
+
+
+def _next_start(data: bytearray, starts: re.Pattern, position: int) -> int:
+    if candidate := starts.search(data, position):
+        return candidate.start()
+    # The last few bytes may begin a start that the next chunk completes.
+    return max(position, len(data) - _VERSION_BYTES)
 
 
-def _read_member(archive: bytes, start: int) -> tuple[Iterator[Record | Gap], int]:
-    """What one gzip member holds, each placed at the whole member, and where the member ends."""
-    inflater, content, end = zlib.decompressobj(GZIP_WINDOW), bytearray(), start
+def _read_member(window: _Window, start: int) -> tuple[Iterator[Record | Gap], int]:
+    """What one gzip member holds, each placed at the whole member, and the member's length."""
+    inflater, content = zlib.decompressobj(GZIP_WINDOW), []
+    length = inflated = 0
     while not inflater.eof:
-        if not (chunk := archive[end : end + _INFLATED_AT_ONCE]):
+        if not (chunk := window.read(start + length, _INFLATED_AT_ONCE)):
             raise Damage("truncated gzip member")
         try:
-            content += inflater.decompress(chunk)
+            content.append(inflater.decompress(chunk))
         except zlib.error as error:
             raise Damage("corrupt gzip member") from error
-        if len(content) > MAX_MEMBER_BYTES:
+        if (inflated := inflated + len(content[-1])) > MAX_RECORD_BYTES:
             raise Damage("oversized gzip member")
-        end += len(chunk) - len(inflater.unused_data)
-    found = salvage(bytes(content), gzipped=False)
-    return (item._replace(offset=start, length=end - start) for item in found), end
+        length += len(chunk) - len(inflater.unused_data)
+    offset, found = window.offset + start, salvage(content, gzipped=False)
+    return (item._replace(offset=offset, length=length) for item in found), length
 
 
-def _read_record(data: bytes, start: int) -> tuple[list[Record], int]:
-    if not (version := _VERSION_LINE.match(data, start)):
+def _read_record(window: _Window, start: int) -> tuple[list[Record], int]:
+    if not _VERSION_LINE.match(window.read(start, _VERSION_BYTES)):
         raise Damage("no version line")
-    if (header_end := data.find(_BLANK_LINE, start)) < 0:
+    if (header_end := window.find(_BLANK_LINE, start, start + MAX_HEADER_BYTES)) < 0:
         raise Damage("truncated header")
-    fields = _parse_fields(data[version.end() : header_end])
-    block_start = header_end + len(_BLANK_LINE)
-    block_end = block_start + int(fields["content-length"])
-    if not data.startswith(_BLANK_LINE, block_end):
+    fields = _parse_fields(window.data[start + _VERSION_BYTES : header_end])
+    block_start, size = header_end + len(_BLANK_LINE), int(fields["content-length"])
+    if size > MAX_RECORD_BYTES or window.read(block_start + size, len(_BLANK_LINE)) != _BLANK_LINE:
         raise Damage("wrong content length")
 
-    payload = block = data[block_start:block_end]
+    payload = block = window.read(block_start, size)
     if fields.get("content-type", "").startswith("application/http"):
         payload = block.partition(_BLANK_LINE)[2]
     if "warc-block-digest" in fields:
         _verify(block, fields["warc-block-digest"])
     elif fields["warc-type"] != "revisit" and "warc-truncated" not in fields:
         _verify(payload, fields.get("warc-payload-digest", ""))
-    end = block_end + len(_BLANK_LINE)
-    return [Record(start, end - start, fields, payload)], end
+    length = block_start + size + len(_BLANK_LINE) - start
+    return [Record(window.offset + start, length, fields, payload)], length
 
 
-def _parse_fields(header: bytes) -> dict[str, str]:
+def _parse_fields(header: bytearray) -> dict[str, str]:
     """A header's fields. The values of a repeated one are joined by commas."""
     fields: dict[str, str] = {}
     for line in re.sub(r"\r\n[ \t]+", " ", header.decode(errors="replace")).split("\r\n"):
