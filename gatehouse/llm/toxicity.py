@@ -5,9 +5,9 @@ the categories before it. In training, those probabilities are predicted out of
 model learns how far it can trust the earlier ones on texts that they have not seen. The last
 category decides whether a document is rejected.
 
-Terms are the words of the whole text in lower case, and the stems of longer words. They count less
-the longer the text is, so that a few slurs condemn a short text and chance matches do not condemn
-a long one.
+Terms are the words of the whole text in lower case, and a short and a long stem of each, by which
+unseen forms of a word are known. They count less the longer the text is, so that a few slurs
+condemn a short text and chance matches do not condemn a long one.
 
 A null or empty text has no terms. Neither it nor any text without a suspect term is rejected. A
 label row with a null id or last category teaches nothing, and other nulls count as false; labels
@@ -47,7 +47,7 @@ CATEGORY_CUES = {
 }
 
 _WORD = re.compile(r"[^\W\d_]+")
-_STEM_LETTERS = 5
+_STEM_LENGTHS = (3, 5)
 _SHORT_TEXT_WORDS = 100
 _LENGTH_DAMPING = 0.75
 _EXAMPLE_SCHEMA = "content long, labels array<boolean>, terms map<string, float>"
@@ -176,7 +176,7 @@ def drop_toxic(
 def _terms(text: bytes) -> tuple[list[str], float]:
     """Every occurrence of a term in a text, and the value of one occurrence."""
     words = _WORD.findall(text.decode(errors="replace").lower())
-    stems = [word[:_STEM_LETTERS] + "-" for word in words if len(word) > _STEM_LETTERS]
+    stems = [word[:cut] + "-" for cut in _STEM_LENGTHS for word in words if len(word) > cut]
     return words + stems, (1 + len(words) / _SHORT_TEXT_WORDS) ** -_LENGTH_DAMPING
 
 
