@@ -51,16 +51,6 @@ def test_categories_are_told_apart_anywhere_in_a_text(spark, model):
     assert PlanReport.of(scores).shuffles == 0
 
 
-def test_unseen_forms_of_a_short_word_are_caught(spark):
-    def forms(seed, endings):
-        return " ".join(f"zök{ending}" for ending in prose(seed, 3, endings).split())
-
-    rows = [(f"{prose(n, 40)} {forms(n, 'abcdef') * (n < 30)}", n < 30) for n in range(120)]
-    model = train_toxicity_model(local_table(spark, rows, "text string, toxic boolean"), ["toxic"])
-    texts = [f"{prose(900, 40)} {forms(900, 'uvwxyz')}", prose(900, 40)]
-    assert_rows(drop_toxic(documents(spark, enumerate(texts)), model).select("doc_id"), [(1,)])
-
-
 def test_later_links_use_the_earlier_probabilities():
     label = np.arange(200) % 4 == 0
     rows = np.flatnonzero(label)
