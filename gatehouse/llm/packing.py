@@ -190,8 +190,9 @@ def _merge_up(leaves: DataFrame, packing: Packing) -> DataFrame:
             }
         )
     )
-    last_node, levels = rising.agg(F.max("node")).first()[0], []
-    while last_node:
+    last_node, levels = rising.agg(F.max("node")).first()[0] or 0, []
+    # Even a single partition needs one level, in which the bins of its windows meet.
+    while last_node or not levels:
         last_node //= packing.fan_in
         siblings = rising.withColumn("node", F.expr(f"node DIV {packing.fan_in}")).groupBy("node")
         level = materialize(siblings.applyInArrow(lambda bins: _merge(bins, packing), _BIN_SCHEMA))

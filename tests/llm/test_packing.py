@@ -84,6 +84,12 @@ def test_underfull_bins_merge_up_the_tree(spark, definition):
     assert count_sequences(pieces, 16) == 3
 
 
+def test_the_windows_of_a_single_partition_are_merged_too(spark, definition):
+    docs = documents(spark, [(n, "a") for n in range(16)]).coalesce(1)
+    packing = Packing(capacity=16, window_ids=1)
+    assert count_sequences(pack_documents(docs, definition, packing).collect(), 16) == 2
+
+
 def test_bins_that_cannot_merge_all_stay(spark, definition):
     docs = documents(spark, [(n, "a b c d e") for n in range(60)]).repartition(4)
     packing = Packing(capacity=10, window_ids=256, open_bins=1)
