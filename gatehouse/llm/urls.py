@@ -4,6 +4,9 @@ Names like ``freecasinobets`` are split into words by Viterbi search under a uni
 multinomial naive Bayes model then scores the words. Both models are counted from all rows on the
 cluster; their sizes are fixed by ``lexicon_size`` and ``FEATURES``. Judging needs no shuffle.
 
+The models read percent escapes and punycode labels decoded, so that neither hides a word. Rules
+are matched against the URL as it is written.
+
 A null URL, or one without ``://``, has an empty host and path, fits no rule and is allowed, as is
 any URL without a word that the model knows. The work per URL is linear in its length. Each row is
 judged on its own, so repeated rows and null ids pass through. An empty table gives an empty
@@ -19,6 +22,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +46,8 @@ UNWANTED_WORDS = (
 )
 
 _LETTERS = r"\p{L}+"
+# A label of a domain name has at most 63 characters.
+_PUNYCODE_LABEL = regex.compile(r"(?<![^.])xn--([a-z0-9-]{1,59})(?![^.:/])", regex.IGNORECASE)
 _UNKNOWN_LETTER_COST = math.log(10)
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -128,7 +134,7 @@ def url_words(url: Column | str, lexicon: Lexicon) -> Column:
     def segmented(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         runs, segment = regex.compile(_LETTERS).findall, lru_cache(1 << 16)(lexicon.segment)
         for batch in batches:
-            names = (raw.as_py().decode(errors="replace").lower() for raw in batch)
+            names = map(_readable, batch.to_pylist())
             words = [[word for run in runs(name) for word in segment(run)] for name in names]
             yield pa.array(words, pa.list_(pa.string()))
 
@@ -206,6 +212,18 @@ def judge_urls(
     )
 
 
+def _readable(name: bytes) -> str:
+    """A host and path as a browser shows them, in lower case. Broken punycode stays as it is."""
+
+    def decoded(label: regex.Match) -> str:
+        try:
+            return label[1].encode().decode("punycode")
+        except UnicodeError:
+            return label[0]
+
+    return _PUNYCODE_LABEL.sub(decoded, unquote(name)).lower()
+
+
 def _longest_rule(rules: Iterable[Rule], host: str, path: str) -> Column:
     """The deciding ``rule`` and its ``verdict``, by one lookup per suffix of the host."""
     by_host = defaultdict(list)

@@ -63,6 +63,20 @@ def test_the_model_generalises_from_the_unwanted_words(spark):
     assert PlanReport.of(judged).shuffles == 0
 
 
+def test_escapes_hide_no_word_from_the_model(spark):
+    lexicon = Lexicon.of(dict.fromkeys([*WORDS, "glück"], 10))
+    model = train_url_model(pages(spark, ["x://glückcasino.test", "x://citynews.test"]), lexicon)
+    cases = [
+        ("x://test/%63%61%73%69%6E%6F", ["test", "casino"], "block"),
+        ("x://test/Gl%C3%BCck", ["test", "glück"], "block"),
+        ("x://XN--glckspin-75a.test", ["glück", "spin", "test"], "block"),
+        ("x://xn--9.test/%FFnews%", ["xn", "test", "news"], "allow"),
+    ]
+    judged = sorted(judge_urls(pages(spark, [case[0] for case in cases]), [], model).collect())
+    assert [(row.words, row.verdict) for row in judged] == [case[1:] for case in cases]
+    assert (judged[1].path, judged[2].host) == ("/Gl%C3%BCck", "xn--glckspin-75a.test")
+
+
 def test_rules_and_odd_rows(spark):
     long_host = "a." * 20_000 + "b" * 20_000 + ".net"
     cases = [
