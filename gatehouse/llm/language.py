@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.llm.columns import utf8
+from gatehouse.llm.slices import word_slices
 from gatehouse.sources.local import collect, local_table
 
 UNDETERMINED = "und"
@@ -39,6 +40,7 @@ _CLUSTERING_PASSES = 10
 _EXAMPLES_PER_CENTROID = 20
 
 SparseVector = tuple[np.ndarray, np.ndarray]
+_NOTHING: SparseVector = (np.empty(0, int), np.empty(0, int))
 
 
 @dataclass(frozen=True)
@@ -143,13 +145,31 @@ def identify_languages(
 
 def _ngram_counts(text: bytes) -> SparseVector:
     """The features of a text's n-grams, and how often each occurs. None if it has no letter."""
-    words = b" ".join(text.translate(_SEPARATORS).split()).decode(errors="replace").lower()
-    padded = f" {words} " if any(map(str.isalpha, words)) else ""
-    points = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
+    counts, before, has_letter = _NOTHING, "", False
+    for some in word_slices(text):
+        if words := b" ".join(some.translate(_SEPARATORS).split()).decode(errors="replace").lower():
+            padded = f"{before or ' '}{words} "
+            counts = _added(counts, np.unique(_ngrams(padded, len(before)), return_counts=True))
+            before = padded[1 - LONGEST_NGRAM :]
+            has_letter = has_letter or any(map(str.isalpha, words))
+    return counts if has_letter else _NOTHING
+
+
+def _ngrams(text: str, counted: int) -> np.ndarray:
+    """The feature of each n-gram that reaches past the first ``counted`` characters."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     hashes = [points * _MIXER]
     for more in range(1, LONGEST_NGRAM):
         hashes.append((hashes[-1][:-1] ^ points[more:]) * _MIXER)
-    return np.unique(np.concatenate(hashes) >> (32 - FEATURE_BITS), return_counts=True)
+    new = [found[max(0, counted - more) :] for more, found in enumerate(hashes)]
+    return np.concatenate(new) >> (32 - FEATURE_BITS)
+
+
+def _added(total: SparseVector, more: SparseVector) -> SparseVector:
+    if not len(total[0]):
+        return more
+    sums = np.bincount(*map(np.concatenate, zip(total, more)))
+    return np.flatnonzero(sums), sums[sums > 0]
 
 
 def _unit_vector(text: bytes, idf: np.ndarray) -> SparseVector:

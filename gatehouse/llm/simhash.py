@@ -18,9 +18,9 @@ play no part.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import combinations, islice, repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.llm.columns import boxed, nulls_last, unboxed, utf8
 from gatehouse.llm.hamming import BITS, pack, spanning_roots, unpack
+from gatehouse.llm.slices import word_slices
 from gatehouse.operators.graphs import connected_groups
 from gatehouse.operators.joins import balanced_join
 from gatehouse.plans.workspace import materialize
@@ -40,7 +41,6 @@ SEED = 42
 SLICE_ROWS = 8192
 
 _MEAN_BUCKET_ROWS = 2048
-_SHINGLES_AT_ONCE = 65_535
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -130,16 +130,26 @@ def table_masks(count: int, max_distance: int) -> list[int]:
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[i:] for i in range(min(shingle_words, len(words))))))
-    hashes = map(xxhash.xxh64_intdigest, shingles, repeat(SEED))
     votes, voters = np.zeros(BITS, np.int64), 0
-    while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), np.uint64)):
-        votes += unpack(some).sum(axis=0, dtype=np.uint16)
-        voters += len(some)
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
+        votes += unpack(hashes).sum(axis=0, dtype=np.min_scalar_type(len(hashes)))
+        voters += len(hashes)
     return pack(2 * votes > voters).item()
 
 
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """For each slice of a text, the shingles that end in it."""
+    words, total = [], 0
+    for some in word_slices(text):
+        new = some.lower().split()
+        words = words[max(0, len(words) + 1 - shingle_words) :] + new
+        total += len(new)
+        yield map(b" ".join, zip(*(words[i:] for i in range(shingle_words))))
+    if 0 < total < shingle_words:
+        yield [b" ".join(words)]
+
+
 def _place(id_column: str, text_column: str) -> Column:
     """Orders rows by id, and tells apart different texts under one id."""
     return nulls_last(id_column, F.xxhash64(text_column).alias("content"))

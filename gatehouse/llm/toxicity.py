@@ -21,7 +21,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.llm.chain import Link, SparseRows, fit_chain, predict_chain
 from gatehouse.llm.columns import or_empty, utf8
+from gatehouse.llm.slices import word_slices
 from gatehouse.plans.workspace import materialize
 from gatehouse.sources.local import local_table
 
@@ -66,11 +67,10 @@ class ToxicityModel:
         """One row per text and one column per category; zeros for a text with no known term."""
         rows, features, values = [], [], []
         for row, text in enumerate(texts):
-            terms, scale = _terms(text.as_py())
-            for term, count in Counter(filter(self.vocabulary.__contains__, terms)).items():
+            for term, value in _terms(text.as_py(), self.vocabulary.__contains__).items():
                 rows.append(row)
                 features.append(self.vocabulary[term])
-                values.append(count * scale)
+                values.append(value)
         found = SparseRows.of(rows, features, values, (len(texts), len(self.vocabulary)))
         has_terms = np.bincount(found.rows, minlength=len(texts)) > 0
         return predict_chain(self.links, found) * has_terms[:, None]
@@ -173,11 +173,16 @@ def drop_toxic(
     return docs.where(F.element_at(toxicity_of(text_column, model), -1) <= threshold)
 
 
-def _terms(text: bytes) -> tuple[list[str], float]:
-    """Every occurrence of a term in a text, and the value of one occurrence."""
-    words = _WORD.findall(text.decode(errors="replace").lower())
-    stems = [word[:_STEM_LETTERS] + "-" for word in words if len(word) > _STEM_LETTERS]
-    return words + stems, (1 + len(words) / _SHORT_TEXT_WORDS) ** -_LENGTH_DAMPING
+def _terms(text: bytes, is_wanted: Callable[[str], bool] | None = None) -> dict[str, float]:
+    """The terms of a text, or the wanted ones, each with its count damped by the text's length."""
+    counts, length = Counter(), 0
+    for some in word_slices(text):
+        words = _WORD.findall(some.decode(errors="replace").lower())
+        stems = [word[:_STEM_LETTERS] + "-" for word in words if len(word) > _STEM_LETTERS]
+        counts.update(filter(is_wanted, words + stems))
+        length += len(words)
+    scale = (1 + length / _SHORT_TEXT_WORDS) ** -_LENGTH_DAMPING
+    return {term: count * scale for term, count in counts.items()}
 
 
 def _with_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,10 +190,7 @@ def _with_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _TEXTS_AT_ONCE):
             some = batch.slice(start, _TEXTS_AT_ONCE)
-            values = [
-                {term: count * scale for term, count in Counter(terms).items()}
-                for terms, scale in map(_terms, some["text"].to_pylist())
-            ]
+            values = list(map(_terms, some["text"].to_pylist()))
             column = pa.array(values, pa.map_(pa.string(), pa.float32()))
             yield some.drop_columns("text").append_column("terms", column)
 
