Shuffle each merge of facts_upsert once

Symptom: facts_upsert wrote 379 MB and read 546 MB of shuffle for 18 MB of facts.
Evidence: Each large merge shuffled its rows by hash, which removed 2% of them, read that shuffle again to sample range bounds, and shuffled again by range (74 + 58 MB for the last month).
Fix: The table of current facts now shuffles by key range only, and picks the highest revision where the rows land. A load that repeats its keys is still reduced first, so a hot fact cannot crowd a task. Other stored tables keep their plans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 610 -> 473 s, shuffle 4.32 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 2.04 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2634 -> 1735 s, shuffle 27.32 -> 12.24 GB, spill 0.06 -> 0.00 GB, read 9.06 -> 11.94 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 872 -> 537 MB; with hot keys, at 1 GB of input CPU 591 -> 473 s, shuffle 4.23 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 2.02 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from gatehouse.operators.verbs import summarize
 # A frequent-items sketch with m counters is off by at most 3.5 / m of all rows.
 _SKETCH_ERROR_FACTOR = 3.5
 _SKETCH_MERGE_GROUPS = 512
+_REPEATS_SAMPLE_RATE = 0.01
 
 
 def profile(rows: DataFrame) -> DataFrame:
@@ -82,6 +84,18 @@ def far_from_mean(rows: DataFrame, by: str, measure: str, distance: float) -> Da
     )
 
 
+def has_few_repeats(rows: DataFrame, by: str | Iterable[str]) -> bool:
+    """Whether a row shares its key with fewer than two others on average.
+
+    If so, no key has more than about ``sqrt(2 * n)`` of the ``n`` rows. This is judged from a
+    sample, so let it choose a plan, never a result. Null is a key like any other.
+    """
+    seen = F.col("_seen").cast("double")
+    keys = summarize(rows.sample(_REPEATS_SAMPLE_RATE, seed=0), by, _seen=F.count("*"))
+    (others_seen,) = keys.agg(F.sum(seen * (seen - 1)) / F.sum(seen)).first()
+    return (others_seen or 0) / _REPEATS_SAMPLE_RATE < 2
+
+
 def frequent_values(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
     """The non-null values that fill at least ``share`` of a column, with ``count_estimate``.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StructType
 
 from gatehouse.functions import as_names
+from gatehouse.operators.statistics import has_few_repeats
 from gatehouse.operators.windows import bisect
 from gatehouse.plans.inspection import estimated_bytes
 from gatehouse.plans.storage import Location
@@ -67,7 +68,8 @@ class StoredTable:
         self._root = Location(spark, path)
         self._schema = schema
         self._columns = StructType.fromDDL(schema)
-        self._key = [self._comparable(name) for name in as_names(key)]
+        self._key_names = as_names(key)
+        self._key = [self._comparable(name) for name in self._key_names]
         self._combine = combine
 
     def files(self) -> list[str]:
@@ -96,26 +98,40 @@ class StoredTable:
             return False
         rows, touched = self._conform(rows), []
         if self._combine and commit.ranges:
-            rows = materialize(self._reduce(rows))
+            rows = self._staged(rows)
             touched = self._touched(commit, rows)
         for name in touched:
             del commit.ranges[name]
-        self._publish(commit, rows.union(self._scan([*touched, *commit.small])), loads)
+        self._publish(commit, rows, [*touched, *commit.small], loads)
         return True
 
     def start_over(self, rows: DataFrame, *loads: Load) -> None:
         """Make the table hold these loads and no others."""
-        self._publish(_Commit(self._latest().version), self._conform(rows), loads)
+        self._publish(_Commit(self._latest().version), self._conform(rows), [], loads)
+
+    def _staged(self, rows: DataFrame) -> DataFrame:
+        """A load in a form that is cheap to read more than once."""
+        return materialize(self._reduce(rows))
+
+    def _in_key_order(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """A load combined with stored rows, each partition holding one range of keys."""
+        return self._reduce(rows.union(stored)).orderBy(*self._key)
 
-    def _publish(self, kept: _Commit, rows: DataFrame, loads: Iterable[Load]) -> None:
-        """Write ``rows`` in place of the small files, and commit them with the files ``kept``."""
+    def _publish(
+        self, kept: _Commit, rows: DataFrame, replaced: list[str], loads: Iterable[Load]
+    ) -> None:
+        """Merge ``rows`` with the files ``replaced``, and commit that with the files ``kept``."""
         version = kept.version + 1
         part = f"part-{version:010d}-{uuid4().hex[:12]}"
         limit = int(self._spark.conf.get(SMALL_FILE_SETTING, str(SMALL_FILE_BYTES)))
-        reduced = self._reduce(rows)
+        stored = self._scan(replaced)
+        together = rows.union(stored)
         # Rows that make only small files are rewritten by the next load, and need no range shuffle.
-        sort = reduced.orderBy if estimated_bytes(rows) > limit else reduced.sortWithinPartitions
-        sort(*self._key).write.parquet(f"{self._root}/{part}")
+        if estimated_bytes(together) > limit:
+            merged = self._in_key_order(rows, stored)
+        else:
+            merged = self._reduce(together).sortWithinPartitions(*self._key)
+        merged.write.parquet(f"{self._root}/{part}")
         sizes = {f"{part}/{name}": size for name, size in (self._root / part).file_sizes().items()}
         ranges = self._ranges(part, [name for name, size in sizes.items() if size > limit])
         small = [name for name, size in sizes.items() if size <= limit]
@@ -184,3 +200,23 @@ class StoredTable:
             unused *= 2
         newest = bisect_left(range(unused), True, lo=unused // 2 + 1, key=is_unused) - 1
         return _Commit(**json.loads(self._commit_file(newest).read_text())) if newest else _Commit()
+
+
+class UpsertTable(StoredTable):
+    """A stored table for loads that are read from files and mostly bring each key once.
+
+    Reducing such a load ahead of the range shuffle would move every row again and save next to
+    nothing. So the rows are shuffled once, by range, and combined where they land. A load that
+    does repeat its keys is still reduced first, so that no key can crowd a task.
+
+    A load is read several times, and must give the same rows each time.
+    """
+
+    def _staged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _in_key_order(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        if not has_few_repeats(rows, self._key_names):
+            rows = materialize(self._reduce(rows))
+        by_range = rows.union(stored).repartitionByRange(*self._key_names)
+        return self._reduce(by_range).sortWithinPartitions(*self._key_names)

@@ -14,19 +14,19 @@ from gatehouse.registry import job
 from gatehouse.sources.dataset import SCHEMAS, data_files, load, load_files
 from gatehouse.sources.files import read_parquet
 from gatehouse.sources.local import collect
-from gatehouse.sources.stored import Load, StoredTable
+from gatehouse.sources.stored import Load, StoredTable, UpsertTable
 
 # A count and a mean in a form that can be added up.
 TALLY_SCHEMA = "total bigint, measured bigint, measure_sum double"
 
 
-def current_facts(spark: SparkSession, path: str) -> StoredTable:
+def current_facts(spark: SparkSession, path: str) -> UpsertTable:
     """The stored table that holds the highest revision of each fact, whatever the load order."""
 
     def highest_revisions(rows: DataFrame) -> DataFrame:
         return last_per_key(rows, "fact_id", "revision")
 
-    return StoredTable(spark, path, SCHEMAS["daily_facts"], "fact_id", highest_revisions)
+    return UpsertTable(spark, path, SCHEMAS["daily_facts"], "fact_id", highest_revisions)
 
 
 def monthly_loads(facts: DataFrame, merged: set[Load]) -> Iterator[tuple[Load, DataFrame]]:

@@ -2,6 +2,7 @@ from datetime import date
 from itertools import permutations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import gatehouse as gh
@@ -30,6 +31,19 @@ def one(spark):
     return lambda *keys: local_table(spark, [(key, 1) for key in keys], SCHEMA)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that are written as Parquet during a test, in order."""
+    found, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        found.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return found
+
+
 def fact(fact_id, revision=1, note=None, **values):
     return dict(fact_id=fact_id, revision=revision, extra=note, loaded_at=at(days=40)) | values
 
@@ -102,6 +116,45 @@ def test_upserts_give_one_table_in_any_order(spark, tmp_path):
         assert_rows(stored, [(1, 3, None), (2, 1, "only")])
 
 
+def test_an_upsert_shuffles_its_rows_once(spark, tmp_path, configure, written):
+    configure({SMALL_FILE_SETTING: "0"})
+    facts = current_facts(spark, tmp_path)
+    facts.merge(table(spark, "daily_facts", [fact(n) for n in range(500)]), Load("first"))
+    facts.merge(table(spark, "daily_facts", [fact(n, 2) for n in range(400, 900)]), Load("second"))
+    assert [PlanReport.of(rows).shuffles for rows in written] == [1, 1]
+    expected = [(n, 1 + (n >= 400)) for n in range(900)]
+    assert_rows(facts.read().select("fact_id", "revision"), expected)
+
+
+@pytest.mark.parametrize("hot", [7, None])
+def test_a_hot_fact_is_reduced_before_the_range_shuffle(spark, tmp_path, configure, written, hot):
+    configure({SMALL_FILE_SETTING: "0"})
+    others = [(n, 1) for n in range(100, 8100)]
+    rows = [fact(*pair) for pair in others] + [fact(hot, n) for n in range(1, 2001)]
+    facts = current_facts(spark, tmp_path)
+    facts.merge(table(spark, "daily_facts", rows), Load("first"))
+    assert spark.read.parquet(*written[-1].inputFiles()).count() == len(others) + 1
+    assert_rows(facts.read().select("fact_id", "revision"), [*others, (hot, 2000)])
+
+
+@pytest.mark.parametrize("small_file_bytes", ["0", "1000000"])
+def test_upserts_of_odd_rows(spark, tmp_path, configure, small_file_bytes):
+    configure({SMALL_FILE_SETTING: small_file_bytes, "spark.sql.files.maxRecordsPerFile": "2"})
+    loads = [
+        [],
+        [fact(None, 1, "no id"), fact(-5), fact(-1), fact(0, 1, "zero"), fact(3, None, "")] * 2,
+        [],
+        [fact(None, 2, None), fact(3, 1, "numbered"), fact(4, None, "")],
+        [fact(None, 1, "no id"), fact(-5, 2, "below"), fact(3, None, "")],
+    ]
+    facts = current_facts(spark, tmp_path)
+    for step, rows in enumerate(loads):
+        assert facts.merge(table(spark, "daily_facts", rows), Load("feed", step))
+    corrected = [(None, 2, None), (-5, 2, "below"), (3, 1, "numbered")]
+    unchanged = [(-1, 1, None), (0, 1, "zero"), (4, None, "")]
+    assert_rows(facts.read().select("fact_id", "revision", "extra"), corrected + unchanged)
+
+
 @pytest.mark.parametrize("direction", [1, -1])
 def test_deliveries_of_one_month_all_count_whatever_their_sizes(spark, tmp_path, direction):
     deliveries = [[fact(1), fact(2), fact(3)], [fact(1, 2), fact(4)], [fact(2, 2), fact(5)]]
