Leave untouched small files out of the merges of facts_upsert

Symptom: Each load of facts_upsert shuffled all earlier months again, so shuffle grew with the square of the number of loads while files were small.
Evidence: The four merges shuffled 18, 30, 44 and 58 MB for loads of equal size. Every file was under 8 MiB, had no key range and was rewritten into small files again.
Fix: The table of current facts records the range of every file written in key order. A load rewrites those it touches, and the other small ones only once they would fill a file per shuffle partition. Ranges of a one-column key are found without a sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 610 -> 473 s, shuffle 4.32 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 2.04 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2634 -> 1735 s, shuffle 27.32 -> 12.24 GB, spill 0.06 -> 0.00 GB, read 9.06 -> 11.94 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 872 -> 537 MB; with hot keys, at 1 GB of input CPU 591 -> 473 s, shuffle 4.23 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 2.02 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -34,12 +34,16 @@ class Load(NamedTuple):
 
 @dataclass
 class _Commit:
-    """The loads that are in, the least and greatest key of each file, and the small files."""
+    """The loads that are in, the least and greatest key of each file, and the small files.
+
+    The ``spared`` files are small too, but have a range, so that a load can leave them alone.
+    """
 
     version: int = 0
     last_steps: dict[str, int] = field(default_factory=dict)
     ranges: dict[str, list[list]] = field(default_factory=dict)
     small: list[str] = field(default_factory=list)
+    spared: list[str] = field(default_factory=list)
 
 
 class StoredTable:
@@ -56,6 +60,8 @@ class StoredTable:
     consistent view; a retention job may drop old files that :meth:`files` omits.
     """
 
+    _SPARES_SMALL_FILES = False
+
     def __init__(
         self,
         spark: SparkSession,
@@ -99,7 +105,7 @@ class StoredTable:
         rows, touched = self._conform(rows), []
         if self._combine and commit.ranges:
             rows = self._staged(rows)
-            touched = self._touched(commit, rows)
+            touched = self._to_rewrite(commit, rows)
         for name in touched:
             del commit.ranges[name]
         self._publish(commit, rows, [*touched, *commit.small], loads)
@@ -113,6 +119,10 @@ class StoredTable:
         """A load in a form that is cheap to read more than once."""
         return materialize(self._reduce(rows))
 
+    def _to_rewrite(self, commit: _Commit, rows: DataFrame) -> list[str]:
+        """Which of the files that have a range are merged with a load."""
+        return self._touched(commit, rows)
+
     def _in_key_order(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         """A load combined with stored rows, each partition holding one range of keys."""
         return self._reduce(rows.union(stored)).orderBy(*self._key)
@@ -123,26 +133,33 @@ class StoredTable:
         """Merge ``rows`` with the files ``replaced``, and commit that with the files ``kept``."""
         version = kept.version + 1
         part = f"part-{version:010d}-{uuid4().hex[:12]}"
-        limit = int(self._spark.conf.get(SMALL_FILE_SETTING, str(SMALL_FILE_BYTES)))
+        limit = self._small_file_bytes()
         stored = self._scan(replaced)
         together = rows.union(stored)
         # Rows that make only small files are rewritten by the next load, and need no range shuffle.
-        if estimated_bytes(together) > limit:
+        if by_range := estimated_bytes(together) > limit:
             merged = self._in_key_order(rows, stored)
         else:
             merged = self._reduce(together).sortWithinPartitions(*self._key)
         merged.write.parquet(f"{self._root}/{part}")
         sizes = {f"{part}/{name}": size for name, size in (self._root / part).file_sizes().items()}
-        ranges = self._ranges(part, [name for name, size in sizes.items() if size > limit])
-        small = [name for name, size in sizes.items() if size <= limit]
-        commit = _Commit(version, kept.last_steps | dict(loads), kept.ranges | ranges, small)
+        spare = by_range and self._SPARES_SMALL_FILES
+        lasting = [name for name, size in sizes.items() if spare or size > limit]
+        ranges = kept.ranges | self._ranges(part, lasting)
+        undersized = [name for name, size in sizes.items() if size <= limit]
+        small = [name for name in undersized if name not in ranges]
+        spared = [name for name in [*kept.spared, *undersized] if name in ranges]
+        commit = _Commit(version, kept.last_steps | dict(loads), ranges, small, spared)
         self._commit_file(version).publish_text(json.dumps(asdict(commit)))
 
+    def _small_file_bytes(self) -> int:
+        return int(self._spark.conf.get(SMALL_FILE_SETTING, str(SMALL_FILE_BYTES)))
+
     def _ranges(self, part: str, files: list[str]) -> dict[str, list[list]]:
         if not files:
             return {}
-        key = F.struct(*self._key)
-        extremes = self._scan(files).groupBy("_metadata.file_name").agg(F.min(key), F.max(key))
+        per_file = self._scan(files).groupBy("_metadata.file_name")
+        extremes = per_file.agg(self._extreme_key(F.min), self._extreme_key(F.max))
         return {f"{part}/{name}": [list(low), list(high)] for name, low, high in extremes.collect()}
 
     def _touched(self, commit: _Commit, rows: DataFrame) -> list[str]:
@@ -153,18 +170,26 @@ class StoredTable:
         """
         if not commit.ranges:
             return []
-        keys = rows.select(F.struct(*self._key).alias("key"))
-        kind = keys.schema["key"].dataType
+        key = F.struct(*self._key)
+        kind = rows.select(key).schema[0].dataType
         ends = sorted(end for both in commit.ranges.values() for end in both)
         listed = F.lit(json.dumps([dict(zip(kind.names, end)) for end in ends]))
-        stretch = bisect(F.from_json(listed, ArrayType(kind)), len(ends), F.col("key"))
-        found = sorted(list(key) for _, key in keys.groupBy(stretch).agg(F.min("key")).collect())
+        stretch = bisect(F.from_json(listed, ArrayType(kind)), len(ends), key)
+        per_stretch = rows.groupBy(stretch).agg(self._extreme_key(F.min))
+        found = sorted(list(least) for _, least in per_stretch.collect())
         return [
             name
             for name, (low, high) in commit.ranges.items()
             if bisect_left(found, low) < bisect_right(found, high)
         ]
 
+    def _extreme_key(self, pick: Callable[[Column], Column]) -> Column:
+        """A group's least or greatest key, as a struct.
+
+        Spark sorts all rows to aggregate structs, so a key of one column is wrapped afterwards.
+        """
+        return F.struct(pick(*self._key)) if len(self._key) == 1 else pick(F.struct(*self._key))
+
     def _comparable(self, name: str) -> Column:
         """A key column as a number or text without nulls, which Spark and Python order alike."""
         if isinstance(self._columns[name].dataType, IntegralType):
@@ -209,12 +234,25 @@ class UpsertTable(StoredTable):
     nothing. So the rows are shuffled once, by range, and combined where they land. A load that
     does repeat its keys is still reduced first, so that no key can crowd a task.
 
+    A range shuffle writes up to one file per shuffle partition, so rewriting its small files
+    mostly gives small files again. A load leaves those that it does not touch alone, until there
+    is enough to fill a file in every partition.
+
     A load is read several times, and must give the same rows each time.
     """
 
+    _SPARES_SMALL_FILES = True
+
     def _staged(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _to_rewrite(self, commit: _Commit, rows: DataFrame) -> list[str]:
+        touched = self._touched(commit, rows)
+        with_spared = sorted({*touched, *commit.spared})
+        partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        file_bytes = estimated_bytes(rows.union(self._scan(with_spared))) / partitions
+        return with_spared if file_bytes > self._small_file_bytes() else touched
+
     def _in_key_order(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         if not has_few_repeats(rows, self._key_names):
             rows = materialize(self._reduce(rows))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import gatehouse as gh
-from gatehouse.plans.inspection import PlanReport
+from gatehouse.plans.inspection import PlanReport, estimated_bytes
 from gatehouse.plans.storage import Location
+from gatehouse.plans.workspace import materialize
 from gatehouse.sources.local import local_table
 from gatehouse.sources.stored import SMALL_FILE_SETTING, Load, StoredTable
 from gatehouse.warehouse import loads as load_jobs
@@ -126,6 +127,32 @@ def test_an_upsert_shuffles_its_rows_once(spark, tmp_path, configure, written):
     assert_rows(facts.read().select("fact_id", "revision"), expected)
 
 
+def test_upserts_spare_small_files_until_they_would_fill_large_ones(spark, tmp_path, configure):
+    def noted(ids, revision):
+        rows = table(spark, "daily_facts", [fact(n, revision) for n in ids])
+        note = F.sha2(F.col("fact_id").cast("string"), 256)
+        return materialize(rows.withColumn("extra", note).coalesce(1))
+
+    first, second = noted(range(3000), 1), noted([0, *range(3000, 6000)], 2)
+    configure(
+        {
+            SMALL_FILE_SETTING: str(int(0.65 * estimated_bytes(first))),
+            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    facts = current_facts(spark, tmp_path)
+    facts.merge(first, Load("first"))
+    small = set(facts.files())
+    facts.merge(second, Load("second"))
+    assert len(small) == 4 and len(small & set(facts.files())) == 3
+
+    facts.merge(noted(range(6000, 9000), 3), Load("third"))
+    assert len(facts.files()) == 4 and small.isdisjoint(facts.files())
+    expected = [(0, 2), *((n, 1 + n // 3000) for n in range(1, 9000))]
+    assert_rows(facts.read().select("fact_id", "revision"), expected)
+
+
 @pytest.mark.parametrize("hot", [7, None])
 def test_a_hot_fact_is_reduced_before_the_range_shuffle(spark, tmp_path, configure, written, hot):
     configure({SMALL_FILE_SETTING: "0"})
