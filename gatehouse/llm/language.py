@@ -147,22 +147,36 @@ def _ngram_counts(text: bytes) -> SparseVector:
     """The features of a text's n-grams, and how often each occurs. None if it has no letter."""
     counts, before, has_letter = _NOTHING, "", False
     for some in word_slices(text):
-        if words := b" ".join(some.translate(_SEPARATORS).split()).decode(errors="replace").lower():
-            padded = f"{before or ' '}{words} "
-            counts = _added(counts, np.unique(_ngrams(padded, len(before)), return_counts=True))
-            before = padded[1 - LONGEST_NGRAM :]
+        if words := some.translate(_SEPARATORS).strip().decode(errors="replace").lower():
+            points = _single_spaced(f"{before or ' '}{words} ")
+            counts = _added(counts, _tally(_ngrams(points, len(before))))
+            before = "".join(map(chr, points[1 - LONGEST_NGRAM :].tolist()))
             has_letter = has_letter or any(map(str.isalpha, words))
     return counts if has_letter else _NOTHING
 
 
-def _ngrams(text: str, counted: int) -> np.ndarray:
-    """The feature of each n-gram that reaches past the first ``counted`` characters."""
+def _single_spaced(text: str) -> np.ndarray:
+    """A text's code points, without the spaces that follow another space."""
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    in_word = points != ord(" ")
+    return points[np.concatenate(([True], in_word[1:] | in_word[:-1]))]
+
+
+def _ngrams(points: np.ndarray, counted: int) -> np.ndarray:
+    """The feature of each n-gram that reaches past the first ``counted`` code points."""
     hashes = [points * _MIXER]
     for more in range(1, LONGEST_NGRAM):
         hashes.append((hashes[-1][:-1] ^ points[more:]) * _MIXER)
-    new = [found[max(0, counted - more) :] for more, found in enumerate(hashes)]
-    return np.concatenate(new) >> (32 - FEATURE_BITS)
+    new = np.concatenate([found[max(0, counted - more) :] for more, found in enumerate(hashes)])
+    new >>= 32 - FEATURE_BITS
+    return new
+
+
+def _tally(features: np.ndarray) -> SparseVector:
+    """What ``np.unique`` gives with counts, without its copies: ``features`` is sorted in place."""
+    features.sort()
+    (edges,) = np.concatenate(([True], features[1:] != features[:-1], [True])).nonzero()
+    return features[edges[:-1]].astype(np.intp), edges[1:] - edges[:-1]
 
 
 def _added(total: SparseVector, more: SparseVector) -> SparseVector:

@@ -1,14 +1,31 @@
+import re
+import tracemalloc
+from collections import Counter
+from unittest.mock import patch
+
 import numpy as np
 import pytest
-
-from gatehouse.llm import jobs
-from gatehouse.llm.language import identify_languages, sample_per_language, train_language_model
+from hypothesis import example, given
+from hypothesis import strategies as st
+
+from gatehouse.llm import jobs, slices
+from gatehouse.llm.language import (
+    _ngram_counts,
+    identify_languages,
+    sample_per_language,
+    train_language_model,
+)
 from gatehouse.plans.inspection import PlanReport
 from gatehouse.sources.dataset import load
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, with_clashing_columns
 
 # Made-up languages; the first is written in two scripts.
 SCRIPTS = [("two", "aeikmnt"), ("two", "абвгдежз"), ("one", "oulrsdw")]
+# These pieces of text and their broken UTF-8 are made up for the tests.
+FRAGMENTS = [
+    *map(str.encode, [" ", ", ", "\r\n", "\0", "42", "a", "Word", "ΟΣ", "İ", "\u00a0", "½", "😀"]),
+    *(b"\xc3", b"\xe2\x82", b"\xed\xa0\x80"),
+]
 
 
 def examples(spark):
@@ -16,6 +33,18 @@ def examples(spark):
     return documents(spark, rows)
 
 
+def counted_one_by_one(text):
+    words = b" ".join(re.findall(rb"[A-Za-z\x80-\xff]+", text)).decode(errors="replace").lower()
+    padded = f" {words} " if any(map(str.isalpha, words)) else ""
+    counts = Counter()
+    for start in range(len(padded)):
+        mixed = 0
+        for character in padded[start : start + 3]:
+            mixed = (mixed ^ ord(character)) * 0x9E3779B1 % 2**32
+            counts[mixed >> 17] += 1
+    return sorted(counts.items())
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return train_language_model(examples(spark))
@@ -51,6 +80,28 @@ def test_the_whole_text_counts(model):
     assert model.nearest(text.encode())[0] == "one"
 
 
+@given(st.lists(st.sampled_from(FRAGMENTS)).map(b"".join), st.sampled_from([1, 5, 1000]))
+@example(b"", 1000)
+@example(b" 1, 2 ", 1000)
+@example(b"  a  b,  c -- d  ", 5)
+def test_each_ngram_of_the_single_spaced_words_counts(text, slice_bytes):
+    with patch.object(slices, "SLICE_BYTES", slice_bytes):
+        assert list(zip(*_ngram_counts(text))) == counted_one_by_one(text)
+
+
+def test_counting_makes_no_object_per_word():
+    text = b"ab, cd ef " * 5000
+    _ngram_counts(text)
+    tracemalloc.start()
+    try:
+        _ngram_counts(text)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    # A character needs 4 bytes as a code point, 12 as three hashes and 12 as three features.
+    assert peak < 32 * len(text)
+
+
 def test_the_model_does_not_depend_on_partitioning(spark):
     first, second = (
         train_language_model(examples(spark).repartition(n), examples_per_language=50)
